@@ -10,13 +10,13 @@ only slices that exist. Heatmaps join the matched slices to the cube on the six
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripcube.config import DIMENSIONS, ENDPOINTS
 from tripcube.functions.labels import thousands_text
 from tripcube.functions.weather import canonical_weather_name
-from tripcube.operators.cube import clamp_cells, wrap_cells
+from tripcube.operators.cube import build_cube, clamp_cells, slice_summary, wrap_cells
 from tripcube.operators.grid import Grid
 from tripcube.session import maybe_broadcast
 
@@ -286,3 +286,62 @@ def selected_total(cube: DataFrame, selection: dict[str, object]) -> DataFrame:
     return cube.where(selection_predicate(selection)).agg(total.alias("total")).select(
         "total", thousands_text(F.col("total")).alias("total_text")
     )
+
+
+def top_cells(heatmaps: DataFrame, k: int = 10) -> DataFrame:
+    """The k busiest cells of each selection; ties to the smaller bin_lat, then bin_lon.
+
+    Each window partition is one selection's heatmap, bounded by the grid size.
+    """
+    w = Window.partitionBy("selection_id").orderBy(
+        F.col("weight").desc(), F.col("bin_lat").asc(), F.col("bin_lon").asc()
+    )
+    ranked = heatmaps.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.select("selection_id", "rank", "bin_lat", "bin_lon", "latitude", "longitude", "weight")
+
+
+def smooth_heatmaps(heatmaps: DataFrame, radius: int = 1) -> DataFrame:
+    """Spreads each cell's weight with the tent kernel (r+1-|di|)(r+1-|dj|)/(r+1)^4, unclipped.
+
+    The kernel sums to 1, so weight is conserved; sums are kept integral and divided last.
+    """
+    r = int(radius)
+    offsets = F.sequence(F.lit(-r), F.lit(r))
+    spread = heatmaps.select(
+        "selection_id", "bin_lat", "bin_lon", "weight", F.explode(offsets).alias("di")
+    ).select("*", F.explode(offsets).alias("dj"))
+    part = (
+        F.col("weight")
+        * (F.lit(r + 1) - F.abs(F.col("di")))
+        * (F.lit(r + 1) - F.abs(F.col("dj")))
+    )
+    summed = spread.groupBy(
+        "selection_id",
+        (F.col("bin_lat") + F.col("di")).cast("bigint").alias("bin_lat"),
+        (F.col("bin_lon") + F.col("dj")).cast("bigint").alias("bin_lon"),
+    ).agg(F.sum(part).alias("_units"))
+    return summed.where(F.col("_units") > 0).select(
+        "selection_id", "bin_lat", "bin_lon",
+        (F.col("_units") / F.lit(float((r + 1) ** 4))).alias("smoothed"),
+    )
+
+
+def sampled_selection_heatmaps(
+    selections: DataFrame, clean: DataFrame, grid: Grid, domains: dict[str, list],
+    fraction: float, seed: int,
+) -> DataFrame:
+    """Preview heatmaps: a cube over a Bernoulli sample of trips, weights scaled by 1/fraction.
+
+    Sampling is the point of this job: the sample cube is about ``fraction`` of the full one.
+    """
+    sample_cube = build_cube(clean.sample(fraction=fraction, seed=seed), grid)
+    slices = slice_summary(sample_cube)
+    matches = expand_selections(distinct_selections(selections), domains).join(
+        slices, list(DIMENSIONS), "inner"
+    )
+    cells = heatmap_cells(matches, sample_cube, grid, "clamp")
+    return with_centres(cells, grid).select(
+        "selection_id", "bin_lat", "bin_lon", "latitude", "longitude",
+        (F.col("weight") / F.lit(fraction)).alias("estimated_weight"),
+        F.col("weight").alias("sampled_points"),
+    )

@@ -8,11 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripcube.operators import analysis
+from tripcube.operators import quality
 from tripcube.operators import selection as sel_ops
 from tripcube.operators.cube import CUBE_COLUMNS
 from tripcube.operators.hourly import observation_weather_classes as classify_each
 from tripcube.operators.trips import CLEAN_COLUMNS, ENRICHED_COLUMNS
 from tripcube.plans.build import build_for
+from tripcube.session import stage
 from tripcube.sources import landed
 from tripcube.sources.trips import parse_trip_lines as parse_trips
 from tripcube.sources.weather import decode_weather_lines
@@ -126,4 +129,189 @@ def selected_points_total(spark: SparkSession, folder: str, selection: dict) ->
     return sel_ops.selected_total(build_for(spark, folder).cube, selection)
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"F", "DataFrame", "SparkSession"}]
+# -- data quality ---------------------------------------------------------------------------
+
+
+def quarantine_trip_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected trip lines with their first failing reason, written as a quarantine table."""
+    build = build_for(spark, folder)
+    return stage(quality.quarantine_trip_lines(build.facts), f"{build.work_dir}/trip_quarantine")
+
+
+def trip_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed trip lines per outcome: header, clean or each rejection reason."""
+    return quality.trip_reject_summary(spark, build_for(spark, folder).facts)
+
+
+def validate_weather_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Weather lines that cannot serve as an hourly observation, written as a quarantine table."""
+    build = build_for(spark, folder)
+    rejected = quality.validate_weather_lines(landed.weather_lines(spark, folder))
+    return stage(rejected, f"{build.work_dir}/weather_quarantine")
+
+
+def strict_input_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Report of every line a strict reader would fail on (use ``enforce_strict_inputs`` to fail)."""
+    return quality.strict_input_problems(
+        landed.trip_lines(spark, folder), landed.weather_lines(spark, folder)
+    )
+
+
+def duplicate_trip_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip lines delivered more than once."""
+    return quality.duplicate_trip_lines(landed.trip_lines(spark, folder))
+
+
+def late_trip_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips that landed in a later month's file than their pickup month."""
+    return quality.late_trip_lines(landed.trip_lines(spark, folder))
+
+
+def missing_weather_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Local hours with trips but no observation."""
+    return quality.missing_weather_hours(build_for(spark, folder).facts)
+
+
+def dst_trip_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips in daylight-saving gaps and overlaps, and how many still got weather."""
+    return quality.dst_trip_anomalies(build_for(spark, folder).facts)
+
+
+def observation_choice_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What the keep-first-per-hour rule kept and lost."""
+    build = build_for(spark, folder)
+    classes = observation_weather_classes(spark, folder)
+    return analysis.observation_choice_audit(classes, build.hourly, build.hourly_rows)
+
+
+def station_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports, hours covered and hourly choices per weather station."""
+    build = build_for(spark, folder)
+    return analysis.station_coverage(observation_weather_classes(spark, folder), build.hourly)
+
+
+# -- weather versus demand ------------------------------------------------------------------
+
+
+def hourly_trip_weather_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Every local hour with weather, with its trip and clean-trip counts."""
+    build = build_for(spark, folder)
+    return analysis.hourly_trip_weather_series(build.hourly, build.facts)
+
+
+def trips_per_hour_by_weather(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.trips_per_hour_by_weather(hourly_trip_weather_series(spark, folder))
+
+
+def trips_per_hour_by_temperature(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.trips_per_hour_by_temperature(hourly_trip_weather_series(spark, folder))
+
+
+def weather_trip_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.weather_trip_correlation(hourly_trip_weather_series(spark, folder))
+
+
+def weekday_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.weekday_hour_profile(build_for(spark, folder).facts)
+
+
+def trip_distance_haversine(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.trip_distance_haversine(build_for(spark, folder).facts)
+
+
+def distance_by_weather(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.distance_by_weather(build_for(spark, folder).facts)
+
+
+def distance_quantiles_by_weather(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.distance_quantiles_by_weather(build_for(spark, folder).facts)
+
+
+# -- cells ----------------------------------------------------------------------------------
+
+
+def _cube_and_grid(spark: SparkSession, folder: str):
+    build = build_for(spark, folder)
+    return build, build.cube, build.grid
+
+
+def od_cell_flows(spark: SparkSession, folder: str) -> DataFrame:
+    build = build_for(spark, folder)
+    return analysis.od_cell_flows(build.clean, build.grid)
+
+
+def top_cells_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    _, cube, grid = _cube_and_grid(spark, folder)
+    return analysis.top_cells_by_month(cube, grid)
+
+
+def wet_dry_cell_shift(spark: SparkSession, folder: str) -> DataFrame:
+    _, cube, grid = _cube_and_grid(spark, folder)
+    return analysis.wet_dry_cell_shift(cube, grid)
+
+
+def approx_heavy_cells(spark: SparkSession, folder: str) -> DataFrame:
+    _, cube, grid = _cube_and_grid(spark, folder)
+    return analysis.heavy_cells(cube, grid)
+
+
+def approx_distinct_cells_per_slice(spark: SparkSession, folder: str) -> DataFrame:
+    build = build_for(spark, folder)
+    return analysis.approx_distinct_cells_per_slice(build.clean, build.grid)
+
+
+def cube_consistency_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The cube's laws; raises when they do not hold."""
+    build = build_for(spark, folder)
+    n_clean = build.clean.count()
+    audit = analysis.cube_consistency_audit(build.cube, build.grid, n_clean)
+    row = audit.first()
+    if not row["laws_hold"]:
+        raise CubeLawError(f"cube laws do not hold: {row.asDict()}")
+    return spark.createDataFrame([row], audit.schema)
+
+
+class CubeLawError(RuntimeError):
+    """The cube does not hold twice the clean trips, or endpoints are unbalanced."""
+
+
+def label_facets(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.label_facets(build_for(spark, folder).slices)
+
+
+# -- selection log --------------------------------------------------------------------------
+
+
+def session_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.session_activity(landed.selections(spark, folder))
+
+
+def popular_selection_values(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.popular_selection_values(landed.selections(spark, folder))
+
+
+def selection_cell_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Each selection's heatmap as shares of its total."""
+    heat = selection_heatmaps(spark, folder)
+    totals = selection_totals(spark, folder).where(F.col("total") > 0)
+    return heat.join(totals, "selection_id").select(
+        "selection_id", "bin_lat", "bin_lon", (F.col("weight") / F.col("total")).alias("share")
+    )
+
+
+def selection_top_cells(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return sel_ops.top_cells(selection_heatmaps(spark, folder), k)
+
+
+def smooth_selection_heatmaps(spark: SparkSession, folder: str, radius: int = 1) -> DataFrame:
+    return sel_ops.smooth_heatmaps(selection_heatmaps(spark, folder), radius)
+
+
+def sampled_heatmap_estimate(
+    spark: SparkSession, folder: str, fraction: float = 0.1, seed: int = 7
+) -> DataFrame:
+    """Selection heatmaps estimated from a Bernoulli sample of the clean trips, scaled up."""
+    build, sels = _selection_inputs(spark, folder)
+    return sel_ops.sampled_selection_heatmaps(
+        sels, build.clean, build.grid, build.domains, fraction, seed
+    )
