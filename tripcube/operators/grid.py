@@ -45,7 +45,11 @@ class Grid:
     size_bin_longitude: float
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame([tuple(asdict(self).values())], GRID_SCHEMA)
+        """The one-row grid table (built from literals, no Python-side rows)."""
+        values = asdict(self)
+        return spark.range(1).select(
+            *[F.lit(values[f.name]).cast(f.dataType).alias(f.name) for f in GRID_SCHEMA.fields]
+        )
 
     def bin_lat(self, lat: Column) -> Column:
         return bin_index(lat, self.min_latitude, self.size_bin_latitude).cast("bigint")
@@ -101,9 +105,11 @@ def grid_from_extent(
     """Sizes the grid (in Spark, so the arithmetic is the engine's) and returns its eight scalars."""
     if min_latitude is None:
         return None
-    extent = spark.createDataFrame(
-        [(float(min_latitude), float(max_latitude), float(min_longitude), float(max_longitude))],
-        "min_latitude double, max_latitude double, min_longitude double, max_longitude double",
+    extent = spark.range(1).select(
+        F.lit(float(min_latitude)).alias("min_latitude"),
+        F.lit(float(max_latitude)).alias("max_latitude"),
+        F.lit(float(min_longitude)).alias("min_longitude"),
+        F.lit(float(max_longitude)).alias("max_longitude"),
     )
     row = grid_parameters(extent, cell_m).first()
     return Grid(**row.asDict()) if row is not None else None

@@ -119,8 +119,17 @@ class CubeBuild:
         if self.grid is None:
             return self.spark.createDataFrame([], cube_schema())
         counted = cube_ops.build_cube(self.clean, self.grid)
+        self.grid_frame().write.mode("overwrite").parquet(f"{self.work_dir}/grid")
         return stage(counted, f"{self.work_dir}/cube", partition_by=["endpoint", "month"])
 
+    @cached_property
+    def fixed_grid_cube(self) -> DataFrame:
+        """The cube on the grid fixed by the study box, written with that grid's row."""
+        grid = self.fixed_grid()
+        grid.to_frame(self.spark).write.mode("overwrite").parquet(f"{self.work_dir}/fixed_grid")
+        counted = cube_ops.build_cube(self.clean, grid)
+        return stage(counted, f"{self.work_dir}/fixed_grid_cube", partition_by=["endpoint", "month"])
+
     @cached_property
     def slices(self) -> DataFrame:
         return stage(cube_ops.slice_summary(self.cube), f"{self.work_dir}/slices")

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcube.operators import analysis
+from tripcube.operators import analysis, demand, regions
 from tripcube.operators import quality
 from tripcube.operators import selection as sel_ops
 from tripcube.operators.cube import CUBE_COLUMNS
@@ -64,6 +64,11 @@ def heatmap_cube(spark: SparkSession, folder: str) -> DataFrame:
     return build_for(spark, folder).cube.select(*CUBE_COLUMNS)
 
 
+def cube_on_fixed_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """The cube on the study-box grid, so cubes of different loads line up."""
+    return build_for(spark, folder).fixed_grid_cube.select(*CUBE_COLUMNS)
+
+
 def cube_slice_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Cells, points and largest cell count of each slice."""
     return build_for(spark, folder).slices
@@ -315,3 +320,14 @@ def sampled_heatmap_estimate(
     return sel_ops.sampled_selection_heatmaps(
         sels, build.clean, build.grid, build.domains, fraction, seed
     )
+
+
+def hotspot_regions(spark: SparkSession, folder: str) -> DataFrame:
+    """Busy pickup cells grouped into connected regions (eight-neighbour links)."""
+    build = build_for(spark, folder)
+    return regions.hotspot_regions(build.cube, build.grid, f"{build.work_dir}/hotspots")
+
+
+def hourly_demand_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares additive model of hourly trips on weather, temperature and calendar."""
+    return demand.fit_hourly_demand(hourly_trip_weather_series(spark, folder))
