@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tripcube.config import DIMENSIONS, ENDPOINTS
 from tripcube.functions.labels import thousands_text
 from tripcube.functions.weather import canonical_weather_name
-from tripcube.operators.cube import build_cube, clamp_cells, slice_summary, wrap_cells
+from tripcube.operators.cube import build_cube, clamp_cells, wrap_cells
 from tripcube.operators.grid import Grid
 from tripcube.session import maybe_broadcast
 
@@ -103,14 +103,83 @@ def with_centres(cells: DataFrame, grid: Grid) -> DataFrame:
     )
 
 
-def heatmap_cells(
-    matches: DataFrame, cube: DataFrame, grid: Grid, placement: str = "clamp",
-    group: tuple[str, ...] = ("selection_id",),
+# Stand-in value of a dimension the selection leaves open (never a real value).
+OPEN = {"month": -1, "weekday": -1, "hour_band": -1, "weather": "*", "temp_band": -1, "endpoint": "*"}
+
+
+def _restricts(dim: str) -> Column:
+    if dim == "endpoint":
+        return F.col("endpoint").isNotNull()
+    return F.coalesce(F.size(F.col(CHOICE_COLUMNS[dim])), F.lit(0)) > 0
+
+
+def _open_or_chosen(dim: str, domains: dict[str, list], split: bool) -> Column:
+    if split:
+        return _domain_array(domains[dim])
+    chosen = _chosen(dim, domains, free=False)
+    chosen = F.filter(chosen, lambda v: v.isNotNull())
+    return F.when(_restricts(dim), chosen).otherwise(F.array(F.lit(OPEN[dim])))
+
+
+def expand_open(
+    selections: DataFrame, domains: dict[str, list], keep: tuple[str, ...] = (),
+    split: tuple[str, ...] = (),
+) -> DataFrame:
+    """Admitted values per restricted dimension; an open dimension keeps one stand-in value.
+
+    ``pattern`` has bit i set when dimension i is restricted (always for ``split`` dimensions,
+    which are expanded over their values so results can be told apart by them).
+    """
+    pattern = sum(
+        (F.lit(1 << i) if d in split else F.when(_restricts(d), F.lit(1 << i)).otherwise(F.lit(0)))
+        for i, d in enumerate(DIMENSIONS)
+    )
+    df = selections.select(
+        "selection_id", *keep, pattern.alias("pattern"),
+        *[_open_or_chosen(d, domains, d in split).alias(f"_{d}") for d in DIMENSIONS],
+    )
+    for d in DIMENSIONS:
+        df = df.withColumn(d, F.explode(f"_{d}")).drop(f"_{d}")
+    return df
+
+
+def rolled_cells(cube: DataFrame, grid: Grid, placement: str, patterns: list[int]) -> DataFrame:
+    """The placed cube summed over the open dimensions of each restriction pattern.
+
+    One GROUPING SETS aggregate computes every roll-up the selections need; a selection then
+    joins only the rolled rows of its own pattern, so open dimensions cost nothing per
+    selection. Rolled rows are bounded by patterns x slices x grid cells.
+    """
+    placed = place_cells(cube, grid, placement)
+    sets = [
+        [d for i, d in enumerate(DIMENSIONS) if (p >> i) & 1] + ["bin_lat", "bin_lon"]
+        for p in patterns
+    ]
+    rolled = placed.groupingSets(sets, *DIMENSIONS, "bin_lat", "bin_lon").agg(
+        F.sum("n").alias("n"), *[F.grouping(d).alias(f"_g_{d}") for d in DIMENSIONS]
+    )
+    pattern = sum((1 - F.col(f"_g_{d}")) * F.lit(1 << i) for i, d in enumerate(DIMENSIONS))
+    return rolled.select(
+        pattern.cast("int").alias("pattern"),
+        *[F.coalesce(F.col(d), F.lit(OPEN[d])).alias(d) for d in DIMENSIONS],
+        "bin_lat", "bin_lon", "n",
+    )
+
+
+def selection_cells(
+    selections: DataFrame, cube: DataFrame, grid: Grid, domains: dict[str, list],
+    placement: str = "clamp", keep: tuple[str, ...] = (), split: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Summed counts per matched selection and placed cell, positive weights only."""
-    rows = matches.select(*group, *DIMENSIONS).join(cube, list(DIMENSIONS), "inner")
-    placed = place_cells(rows, grid, placement)
-    summed = placed.groupBy(*group, "bin_lat", "bin_lon").agg(F.sum("n").cast("bigint").alias("weight"))
+    """(selection_id, *keep, *split, bin_lat, bin_lon, weight) with weight > 0."""
+    expanded = expand_open(selections, domains, keep, split)
+    patterns = sorted(r["pattern"] for r in expanded.select("pattern").distinct().collect())
+    if not patterns:
+        patterns = [0]
+    rolled = rolled_cells(cube, grid, placement, patterns)
+    joined = expanded.join(rolled, ["pattern", *DIMENSIONS], "inner")
+    summed = joined.groupBy("selection_id", *keep, *split, "bin_lat", "bin_lon").agg(
+        F.sum("n").cast("bigint").alias("weight")
+    )
     return summed.where(F.col("weight") > 0)
 
 
@@ -119,8 +188,7 @@ def selection_heatmaps(
     domains: dict[str, list], grid: Grid, placement: str = "clamp",
 ) -> DataFrame:
     """One row per selection and cell: the summed trip points and the cell centre."""
-    matches = matched_slices(distinct_selections(selections), slices, n_slices, domains)
-    cells = heatmap_cells(matches, cube, grid, placement)
+    cells = selection_cells(distinct_selections(selections), cube, grid, domains, placement)
     return with_centres(cells, grid).select(
         "selection_id", "bin_lat", "bin_lon", "latitude", "longitude", "weight"
     )
@@ -214,12 +282,8 @@ def compare_panels(
     chosen = distinct_selections(selections).join(
         sides.select("selection_id").distinct(), "selection_id", "left_semi"
     )
-    matches = matched_slices(chosen, slices, n_slices, domains)
-    tagged = matches.join(sides, "selection_id", "inner")
-    cells = heatmap_cells(
-        tagged, cube, grid, "clamp",
-        group=("session_id", "left_selection_id", "right_selection_id", "side"),
-    )
+    per_selection = selection_cells(chosen, cube, grid, domains, "clamp")
+    cells = per_selection.join(sides, "selection_id", "inner")
     out = cells.groupBy("session_id", "left_selection_id", "right_selection_id", "bin_lat", "bin_lon").agg(
         F.sum(F.when(F.col("side") == "left", F.col("weight")).otherwise(0)).cast("bigint").alias("weight_left"),
         F.sum(F.when(F.col("side") == "right", F.col("weight")).otherwise(0)).cast("bigint").alias("weight_right"),
@@ -235,14 +299,12 @@ def selection_net_flow(
     domains: dict[str, list], grid: Grid,
 ) -> DataFrame:
     """Per selection and cell: dropoffs minus pickups under its time and weather filters."""
-    matches = matched_slices(
-        distinct_selections(selections), slices, n_slices, domains, free=("endpoint",)
+    cells = selection_cells(
+        distinct_selections(selections), cube, grid, domains, "clamp", split=("endpoint",)
     )
-    rows = matches.select("selection_id", *DIMENSIONS).join(cube, list(DIMENSIONS), "inner")
-    placed = clamp_cells(rows, grid)
-    out = placed.groupBy("selection_id", "bin_lat", "bin_lon").agg(
-        F.sum(F.when(F.col("endpoint") == ENDPOINTS[0], F.col("n")).otherwise(0)).cast("bigint").alias("pickups"),
-        F.sum(F.when(F.col("endpoint") == ENDPOINTS[1], F.col("n")).otherwise(0)).cast("bigint").alias("dropoffs"),
+    out = cells.groupBy("selection_id", "bin_lat", "bin_lon").agg(
+        F.sum(F.when(F.col("endpoint") == ENDPOINTS[0], F.col("weight")).otherwise(0)).cast("bigint").alias("pickups"),
+        F.sum(F.when(F.col("endpoint") == ENDPOINTS[1], F.col("weight")).otherwise(0)).cast("bigint").alias("dropoffs"),
     )
     out = out.where((F.col("pickups") > 0) | (F.col("dropoffs") > 0))
     return out.select(
@@ -335,11 +397,7 @@ def sampled_selection_heatmaps(
     Sampling is the point of this job: the sample cube is about ``fraction`` of the full one.
     """
     sample_cube = build_cube(clean.sample(fraction=fraction, seed=seed), grid)
-    slices = slice_summary(sample_cube)
-    matches = expand_selections(distinct_selections(selections), domains).join(
-        slices, list(DIMENSIONS), "inner"
-    )
-    cells = heatmap_cells(matches, sample_cube, grid, "clamp")
+    cells = selection_cells(distinct_selections(selections), sample_cube, grid, domains, "clamp")
     return with_centres(cells, grid).select(
         "selection_id", "bin_lat", "bin_lon", "latitude", "longitude",
         (F.col("weight") / F.lit(fraction)).alias("estimated_weight"),
