@@ -113,7 +113,9 @@ def _restricts(dim: str) -> Column:
     return F.coalesce(F.size(F.col(CHOICE_COLUMNS[dim])), F.lit(0)) > 0
 
 
-def _open_or_chosen(dim: str, domains: dict[str, list], split: bool) -> Column:
+def _open_or_chosen(dim: str, domains: dict[str, list], split: bool, ignore: bool) -> Column:
+    if ignore:
+        return F.array(F.lit(OPEN[dim]))
     if split:
         return _domain_array(domains[dim])
     chosen = _chosen(dim, domains, free=False)
@@ -123,27 +125,35 @@ def _open_or_chosen(dim: str, domains: dict[str, list], split: bool) -> Column:
 
 def expand_open(
     selections: DataFrame, domains: dict[str, list], keep: tuple[str, ...] = (),
-    split: tuple[str, ...] = (),
+    split: tuple[str, ...] = (), ignore: tuple[str, ...] = (),
 ) -> DataFrame:
     """Admitted values per restricted dimension; an open dimension keeps one stand-in value.
 
     ``pattern`` has bit i set when dimension i is restricted (always for ``split`` dimensions,
-    which are expanded over their values so results can be told apart by them).
+    which are expanded over their values so results can be told apart by them; never for
+    ``ignore`` dimensions, whose choice is disregarded).
     """
-    pattern = sum(
-        (F.lit(1 << i) if d in split else F.when(_restricts(d), F.lit(1 << i)).otherwise(F.lit(0)))
-        for i, d in enumerate(DIMENSIONS)
-    )
+
+    def bit(i: int, d: str) -> Column:
+        if d in ignore:
+            return F.lit(0)
+        if d in split:
+            return F.lit(1 << i)
+        return F.when(_restricts(d), F.lit(1 << i)).otherwise(F.lit(0))
+
+    pattern = sum(bit(i, d) for i, d in enumerate(DIMENSIONS))
     df = selections.select(
         "selection_id", *keep, pattern.alias("pattern"),
-        *[_open_or_chosen(d, domains, d in split).alias(f"_{d}") for d in DIMENSIONS],
+        *[_open_or_chosen(d, domains, d in split, d in ignore).alias(f"_{d}") for d in DIMENSIONS],
     )
     for d in DIMENSIONS:
         df = df.withColumn(d, F.explode(f"_{d}")).drop(f"_{d}")
     return df
 
 
-def rolled_cells(cube: DataFrame, grid: Grid, placement: str, patterns: list[int]) -> DataFrame:
+def rolled_cells(
+    cube: DataFrame, grid: Grid, placement: str, patterns: list[int], values: tuple[str, ...] = ("n",)
+) -> DataFrame:
     """The placed cube summed over the open dimensions of each restriction pattern.
 
     One GROUPING SETS aggregate computes every roll-up the selections need; a selection then
@@ -156,31 +166,39 @@ def rolled_cells(cube: DataFrame, grid: Grid, placement: str, patterns: list[int
         for p in patterns
     ]
     rolled = placed.groupingSets(sets, *DIMENSIONS, "bin_lat", "bin_lon").agg(
-        F.sum("n").alias("n"), *[F.grouping(d).alias(f"_g_{d}") for d in DIMENSIONS]
+        *[F.sum(v).alias(v) for v in values], *[F.grouping(d).alias(f"_g_{d}") for d in DIMENSIONS]
     )
     pattern = sum((1 - F.col(f"_g_{d}")) * F.lit(1 << i) for i, d in enumerate(DIMENSIONS))
     return rolled.select(
         pattern.cast("int").alias("pattern"),
         *[F.coalesce(F.col(d), F.lit(OPEN[d])).alias(d) for d in DIMENSIONS],
-        "bin_lat", "bin_lon", "n",
+        "bin_lat", "bin_lon", *values,
     )
 
 
 def selection_cells(
     selections: DataFrame, cube: DataFrame, grid: Grid, domains: dict[str, list],
     placement: str = "clamp", keep: tuple[str, ...] = (), split: tuple[str, ...] = (),
+    ignore: tuple[str, ...] = (), values: tuple[str, ...] = ("n",),
 ) -> DataFrame:
-    """(selection_id, *keep, *split, bin_lat, bin_lon, weight) with weight > 0."""
-    expanded = expand_open(selections, domains, keep, split)
+    """(selection_id, *keep, *split, bin_lat, bin_lon, sums of ``values``).
+
+    With the default single value the sum is named ``weight`` and only positive cells are kept.
+    """
+    expanded = expand_open(selections, domains, keep, split, ignore)
     patterns = sorted(r["pattern"] for r in expanded.select("pattern").distinct().collect())
     if not patterns:
         patterns = [0]
-    rolled = rolled_cells(cube, grid, placement, patterns)
+    rolled = rolled_cells(cube, grid, placement, patterns, values)
     joined = expanded.join(rolled, ["pattern", *DIMENSIONS], "inner")
-    summed = joined.groupBy("selection_id", *keep, *split, "bin_lat", "bin_lon").agg(
-        F.sum("n").cast("bigint").alias("weight")
+    if values == ("n",):
+        summed = joined.groupBy("selection_id", *keep, *split, "bin_lat", "bin_lon").agg(
+            F.sum("n").cast("bigint").alias("weight")
+        )
+        return summed.where(F.col("weight") > 0)
+    return joined.groupBy("selection_id", *keep, *split, "bin_lat", "bin_lon").agg(
+        *[F.sum(v).cast("bigint").alias(v) for v in values]
     )
-    return summed.where(F.col("weight") > 0)
 
 
 def selection_heatmaps(
@@ -299,12 +317,15 @@ def selection_net_flow(
     domains: dict[str, list], grid: Grid,
 ) -> DataFrame:
     """Per selection and cell: dropoffs minus pickups under its time and weather filters."""
-    cells = selection_cells(
-        distinct_selections(selections), cube, grid, domains, "clamp", split=("endpoint",)
+    by_endpoint = cube.select(
+        *[c for c in cube.columns if c not in ("endpoint", "n")],
+        F.lit(OPEN["endpoint"]).alias("endpoint"),
+        F.when(F.col("endpoint") == ENDPOINTS[0], F.col("n")).otherwise(0).alias("pickups"),
+        F.when(F.col("endpoint") == ENDPOINTS[1], F.col("n")).otherwise(0).alias("dropoffs"),
     )
-    out = cells.groupBy("selection_id", "bin_lat", "bin_lon").agg(
-        F.sum(F.when(F.col("endpoint") == ENDPOINTS[0], F.col("weight")).otherwise(0)).cast("bigint").alias("pickups"),
-        F.sum(F.when(F.col("endpoint") == ENDPOINTS[1], F.col("weight")).otherwise(0)).cast("bigint").alias("dropoffs"),
+    out = selection_cells(
+        distinct_selections(selections), by_endpoint, grid, domains, "clamp",
+        ignore=("endpoint",), values=("pickups", "dropoffs"),
     )
     out = out.where((F.col("pickups") > 0) | (F.col("dropoffs") > 0))
     return out.select(

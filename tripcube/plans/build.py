@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 from tripcube.config import CELL_M, DIMENSIONS, STUDY_BOX, TIME_ZONE, Box
 from tripcube.operators import cube as cube_ops
 from tripcube.operators.grid import GRID_SCHEMA, Grid, grid_from_box, grid_from_extent
-from tripcube.operators.hourly import hourly_weather
+from tripcube.functions.calendar import KEY
+from tripcube.operators.hourly import (
+    HOURLY_COLUMNS,
+    classify_observations,
+    first_per_hour,
+    local_hour_key,
+)
 from tripcube.operators.trips import (
     classify_trip_lines,
     clean_points,
@@ -59,12 +65,19 @@ class CubeBuild:
 
     # weather -----------------------------------------------------------------------------
     @cached_property
-    def observations(self) -> DataFrame:
-        return decode_weather_lines(self.weather_lines)
+    def observation_classes(self) -> DataFrame:
+        """Every timed report with its local hour key and classes, decoded once and staged.
+
+        Staging keeps the tokenizer out of filters Catalyst would otherwise re-derive per use.
+        """
+        keyed = classify_observations(local_hour_key(decode_weather_lines(self.weather_lines), self.tz))
+        return stage(keyed, f"{self.work_dir}/observations")
 
     @cached_property
     def hourly(self) -> DataFrame:
-        return stage(hourly_weather(self.observations, self.tz), f"{self.work_dir}/hourly_weather")
+        keep = [c for c in HOURLY_COLUMNS if c not in KEY]
+        hourly = first_per_hour(self.observation_classes, keep).select(*HOURLY_COLUMNS)
+        return stage(hourly, f"{self.work_dir}/hourly_weather")
 
     @cached_property
     def hourly_rows(self) -> int:

@@ -12,13 +12,12 @@ from tripcube.operators import analysis, demand, regions
 from tripcube.operators import quality
 from tripcube.operators import selection as sel_ops
 from tripcube.operators.cube import CUBE_COLUMNS
-from tripcube.operators.hourly import observation_weather_classes as classify_each
+from tripcube.operators.hourly import OBSERVATION_CLASS_COLUMNS
 from tripcube.operators.trips import CLEAN_COLUMNS, ENRICHED_COLUMNS
 from tripcube.plans.build import build_for
 from tripcube.session import stage
 from tripcube.sources import landed
 from tripcube.sources.trips import parse_trip_lines as parse_trips
-from tripcube.sources.weather import decode_weather_lines
 from tripcube.sources.weather import parse_weather_lines as parse_weather
 
 RAIN_DROPOFFS = {"endpoint": "dropoff", "weather": "Rain"}
@@ -41,7 +40,7 @@ def hourly_weather(spark: SparkSession, folder: str) -> DataFrame:
 
 def observation_weather_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every report classified by its own codes and keyed by local hour."""
-    return classify_each(decode_weather_lines(landed.weather_lines(spark, folder)))
+    return build_for(spark, folder).observation_classes.select(*OBSERVATION_CLASS_COLUMNS)
 
 
 def enriched_trips(spark: SparkSession, folder: str) -> DataFrame:
