@@ -188,12 +188,15 @@ def heavy_cells(cube: DataFrame, grid: Grid, threshold: float = 0.01) -> DataFra
     )
 
 
-def approx_distinct_cells_per_slice(clean: DataFrame, grid: Grid, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct cells per slice, straight from the clean trips."""
+def approx_distinct_cells_per_slice(clean: DataFrame, grid: Grid, lg_config_k: int = 14) -> DataFrame:
+    """Distinct-cell estimate per slice from an HLL sketch (Apache DataSketches), straight from
+    the clean trips. The sketch keeps exact coupons while a slice has few cells and switches to
+    HLL registers beyond that (relative error about 0.8% at lgConfigK 14); sketches merge, so
+    the aggregate is partial before the shuffle."""
     points = stack_endpoints(clean)
-    cell = F.struct(grid.bin_lat(F.col("lat")), grid.bin_lon(F.col("lon")))
+    cell = F.xxhash64(grid.bin_lat(F.col("lat")), grid.bin_lon(F.col("lon")))
     return points.groupBy(*DIMENSIONS).agg(
-        F.approx_count_distinct(F.xxhash64(cell), rsd).alias("approx_cells")
+        F.hll_sketch_estimate(F.hll_sketch_agg(cell, lg_config_k)).alias("approx_cells")
     )
 
 
