@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcube.functions.calendar import KEY
+from tripcube.functions.calendar import KEY, key_timestamp
 from tripcube.functions.parsing import whitespace_tokens
 from tripcube.operators.cube import nest_heatmaps, unnest_heatmaps
 from tripcube.plans.build import CubeBuild, build_for
 from tripcube.session import maybe_broadcast
 from tripcube.sources.cube_document import read_cube_document, write_cube_document
 from tripcube.sources.enriched_csv import enriched_line, read_enriched_csv, write_enriched_csv
-from tripcube.sources.trips import exact_timestamp, is_data_line, pickup_hour_key, with_trip_fields
+from tripcube.sources.trips import exact_timestamp, is_data_line, with_trip_fields
 
 
 def enriched_lines(build: CubeBuild) -> DataFrame:
@@ -22,15 +22,23 @@ def enriched_lines(build: CubeBuild) -> DataFrame:
     hour table with its tokens is broadcast to the trip scan when its row count allows.
     """
     trips = with_trip_fields(build.trip_lines.where(is_data_line(F.col("line"))))
-    keyed = trips.select(
-        "_fields", *pickup_hour_key(exact_timestamp(F.get("_fields", 1)))
-    ).where(F.col("year").isNotNull())
-    kept = build.hourly.select(*KEY, "source_file", "line_no")
+    # The hour is cut from the pickup text itself (cheap, and cheap to re-derive in the join
+    # filters Catalyst infers); the full field array is only built for the output line.
+    pickup = F.when(F.instr("line", ",") > 0, F.substring_index(F.substring_index("line", ",", 2), ",", -1))
+    pickup_hour = F.when(
+        exact_timestamp(pickup).isNotNull(),
+        F.concat(F.substring(pickup, 1, 13), F.lit(":00:00")).try_cast("timestamp_ntz"),
+    )
+    keyed = trips.select("_fields", pickup_hour.alias("_hour")).where(F.col("_hour").isNotNull())
+    kept = build.hourly.select(
+        key_timestamp(F.col("year"), F.col("month"), F.col("day"), F.col("hour")).alias("_hour"),
+        *KEY, "source_file", "line_no",
+    )
     tokens = build.weather_lines.select(
         "source_file", "line_no", whitespace_tokens(F.col("line")).alias("tokens")
     ).dropDuplicates(["source_file", "line_no"])
-    kept_tokens = kept.join(tokens, ["source_file", "line_no"], "inner").select(*KEY, "tokens")
-    joined = keyed.join(maybe_broadcast(kept_tokens, build.hourly_rows), list(KEY), "inner")
+    kept_tokens = kept.join(tokens, ["source_file", "line_no"], "inner").select("_hour", *KEY, "tokens")
+    joined = keyed.join(maybe_broadcast(kept_tokens, build.hourly_rows), "_hour", "inner")
     return joined.select(enriched_line(F.col("_fields"), F.col("tokens")).alias("value"))
 
 
