@@ -1,11 +1,12 @@
-"""Dashboard selections against the cube: matching slices, heatmaps, totals, facets.
+"""Dashboard selections against the cube: heatmaps, totals, facets, panels, net flow.
 
 A selection chooses values per dimension: OR within a dimension, AND across dimensions, and a
-NULL or empty choice means no restriction. Each distinct selection is expanded to the product
-of its chosen values (the dimension's values in the cube where nothing is chosen). That set is
-bounded by the product of the six small domains, so the expansion never grows with the trips;
-an equi-join with the slice table (bounded the same way, so it can be broadcast) then keeps
-only slices that exist. Heatmaps join the matched slices to the cube on the six keys.
+NULL or empty choice means no restriction. The dimensions a selection restricts form its
+pattern (one of 64). One GROUPING SETS aggregate rolls the cube (or the slice table) up over
+the open dimensions of every pattern in use; each selection is expanded only over the values it
+actually chose and equi-joined to the rolled rows of its pattern. Work per selection is thus
+bounded by its own choices times the grid, never by how many slices it happens to match, and
+no pair of selection and cube row is ever formed for an open dimension.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from tripcube.functions.labels import thousands_text
 from tripcube.functions.weather import canonical_weather_name
 from tripcube.operators.cube import build_cube, clamp_cells, wrap_cells
 from tripcube.operators.grid import Grid
-from tripcube.session import maybe_broadcast
 
 # Selection log list column for each dimension.
 CHOICE_COLUMNS = {
@@ -39,11 +39,9 @@ def _domain_array(values: list) -> Column:
     return F.array(*[F.lit(v) for v in values]) if values else F.array().cast("array<string>")
 
 
-def _chosen(dim: str, domains: dict[str, list], free: bool) -> Column:
+def _chosen(dim: str, domains: dict[str, list]) -> Column:
     """The values a selection admits for one dimension, without repeats."""
     domain = _domain_array(domains[dim])
-    if free:
-        return domain
     if dim == "endpoint":
         return F.when(F.col("endpoint").isNull(), domain).otherwise(F.array(F.col("endpoint")))
     raw = F.col(CHOICE_COLUMNS[dim])
@@ -53,39 +51,6 @@ def _chosen(dim: str, domains: dict[str, list], free: bool) -> Column:
     return F.when(F.coalesce(F.size(raw), F.lit(0)) > 0, F.array_distinct(raw)).otherwise(domain)
 
 
-def expand_selections(
-    selections: DataFrame,
-    domains: dict[str, list],
-    free: tuple[str, ...] = (),
-    keep: tuple[str, ...] = (),
-) -> DataFrame:
-    """(selection_id, *keep, six dimension values) for every admitted combination.
-
-    Dimensions named in ``free`` are left unrestricted (as for a facet's own dimension).
-    Unknown weather names become NULL and so match no slice.
-    """
-    df = selections.select(
-        "selection_id", *keep,
-        *[_chosen(d, domains, d in free).alias(f"_{d}") for d in DIMENSIONS],
-    )
-    for d in DIMENSIONS:
-        df = df.withColumn(d, F.explode(f"_{d}")).drop(f"_{d}")
-    return df
-
-
-def matched_slices(
-    selections: DataFrame,
-    slices: DataFrame,
-    n_slices: int,
-    domains: dict[str, list],
-    free: tuple[str, ...] = (),
-    keep: tuple[str, ...] = (),
-) -> DataFrame:
-    """(selection_id, *keep, six dimensions, n_cells, n_points, ...) of every slice a selection matches."""
-    expanded = expand_selections(selections, domains, free, keep)
-    return expanded.join(maybe_broadcast(slices, n_slices), list(DIMENSIONS), "inner")
-
-
 def place_cells(cube: DataFrame, grid: Grid, placement: str) -> DataFrame:
     if placement == "clamp":
         return clamp_cells(cube, grid)
@@ -118,7 +83,7 @@ def _open_or_chosen(dim: str, domains: dict[str, list], split: bool, ignore: boo
         return F.array(F.lit(OPEN[dim]))
     if split:
         return _domain_array(domains[dim])
-    chosen = _chosen(dim, domains, free=False)
+    chosen = _chosen(dim, domains)
     chosen = F.filter(chosen, lambda v: v.isNotNull())
     return F.when(_restricts(dim), chosen).otherwise(F.array(F.lit(OPEN[dim])))
 
@@ -201,9 +166,39 @@ def selection_cells(
     )
 
 
+def rolled_slices(slices: DataFrame, patterns: list[int]) -> DataFrame:
+    """Slice counts and points summed over the open dimensions of each pattern (GROUPING SETS)."""
+    sets = [[d for i, d in enumerate(DIMENSIONS) if (p >> i) & 1] for p in patterns]
+    rolled = slices.groupingSets(sets, *DIMENSIONS).agg(
+        F.count(F.lit(1)).alias("n_slices"),
+        F.sum("n_points").alias("n_points"),
+        *[F.grouping(d).alias(f"_g_{d}") for d in DIMENSIONS],
+    )
+    pattern = sum((1 - F.col(f"_g_{d}")) * F.lit(1 << i) for i, d in enumerate(DIMENSIONS))
+    return rolled.select(
+        pattern.cast("int").alias("pattern"),
+        *[F.coalesce(F.col(d), F.lit(OPEN[d])).alias(d) for d in DIMENSIONS],
+        "n_slices", "n_points",
+    )
+
+
+def slice_matches(
+    selections: DataFrame, slices: DataFrame, domains: dict[str, list],
+    split: tuple[str, ...] = (), ignore: tuple[str, ...] = (),
+) -> DataFrame:
+    """(selection_id, six dimensions, n_slices, n_points) of the matched rolled slices.
+
+    Rows per selection are bounded by the product of its own chosen values (and of the split
+    dimensions' values), not by the number of slices it matches.
+    """
+    expanded = expand_open(selections, domains, (), split, ignore)
+    patterns = sorted(r["pattern"] for r in expanded.select("pattern").distinct().collect()) or [0]
+    return expanded.join(rolled_slices(slices, patterns), ["pattern", *DIMENSIONS], "inner")
+
+
 def selection_heatmaps(
-    selections: DataFrame, cube: DataFrame, slices: DataFrame, n_slices: int,
-    domains: dict[str, list], grid: Grid, placement: str = "clamp",
+    selections: DataFrame, cube: DataFrame, domains: dict[str, list], grid: Grid,
+    placement: str = "clamp",
 ) -> DataFrame:
     """One row per selection and cell: the summed trip points and the cell centre."""
     cells = selection_cells(distinct_selections(selections), cube, grid, domains, placement)
@@ -213,15 +208,16 @@ def selection_heatmaps(
 
 
 def selection_totals(
-    selections: DataFrame, slices: DataFrame, n_slices: int, domains: dict[str, list]
+    selections: DataFrame, slices: DataFrame, domains: dict[str, list]
 ) -> DataFrame:
     """Selected trip points per selection (0 when nothing matches), with display text."""
-    distinct = distinct_selections(selections).select("selection_id")
-    matches = matched_slices(distinct_selections(selections), slices, n_slices, domains)
+    distinct = distinct_selections(selections)
+    matches = slice_matches(distinct, slices, domains)
     per_sel = matches.groupBy("selection_id").agg(
         F.sum("n_points").cast("bigint").alias("total"),
-        F.count(F.lit(1)).alias("n_slices"),
+        F.sum("n_slices").cast("bigint").alias("n_slices"),
     )
+    distinct = distinct.select("selection_id")
     joined = distinct.join(per_sel, "selection_id", "left")
     total = F.coalesce(F.col("total"), F.lit(0).cast("bigint"))
     return joined.select(
@@ -233,7 +229,7 @@ def selection_totals(
 
 
 def selection_facets(
-    selections: DataFrame, slices: DataFrame, n_slices: int, domains: dict[str, list]
+    selections: DataFrame, slices: DataFrame, domains: dict[str, list]
 ) -> DataFrame:
     """Bar-chart counts: per dimension value, slices and points passing every other filter.
 
@@ -243,9 +239,9 @@ def selection_facets(
     distinct = distinct_selections(selections)
     parts = []
     for d in DIMENSIONS:
-        matches = matched_slices(distinct, slices, n_slices, domains, free=(d,))
+        matches = slice_matches(distinct, slices, domains, split=(d,))
         counts = matches.groupBy("selection_id", F.col(d).cast("string").alias("value")).agg(
-            F.count(F.lit(1)).alias("n_slices"),
+            F.sum("n_slices").cast("bigint").alias("n_slices"),
             F.sum("n_points").cast("bigint").alias("n_points"),
         )
         values = [str(v) for v in domains[d]]
@@ -285,8 +281,7 @@ def latest_panels(selections: DataFrame) -> DataFrame:
 
 
 def compare_panels(
-    selections: DataFrame, cube: DataFrame, slices: DataFrame, n_slices: int,
-    domains: dict[str, list], grid: Grid,
+    selections: DataFrame, cube: DataFrame, domains: dict[str, list], grid: Grid
 ) -> DataFrame:
     """Left and right heatmap weights per session and cell, each panel with its own filters."""
     pairs = latest_panels(selections)
@@ -313,8 +308,7 @@ def compare_panels(
 
 
 def selection_net_flow(
-    selections: DataFrame, cube: DataFrame, slices: DataFrame, n_slices: int,
-    domains: dict[str, list], grid: Grid,
+    selections: DataFrame, cube: DataFrame, domains: dict[str, list], grid: Grid
 ) -> DataFrame:
     """Per selection and cell: dropoffs minus pickups under its time and weather filters."""
     by_endpoint = cube.select(

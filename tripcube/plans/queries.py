@@ -91,9 +91,7 @@ def _selection_inputs(spark: SparkSession, folder: str):
 def selection_heatmaps(spark: SparkSession, folder: str, placement: str = "clamp") -> DataFrame:
     """Every logged selection answered with its heatmap."""
     build, sels = _selection_inputs(spark, folder)
-    return sel_ops.selection_heatmaps(
-        sels, build.cube, build.slices, build.n_slices, build.domains, build.grid, placement
-    )
+    return sel_ops.selection_heatmaps(sels, build.cube, build.domains, build.grid, placement)
 
 
 def selection_heatmaps_wrapped(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,29 +102,25 @@ def selection_heatmaps_wrapped(spark: SparkSession, folder: str) -> DataFrame:
 def selection_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Selected trip points per logged selection, as a number and display text."""
     build, sels = _selection_inputs(spark, folder)
-    return sel_ops.selection_totals(sels, build.slices, build.n_slices, build.domains)
+    return sel_ops.selection_totals(sels, build.slices, build.domains)
 
 
 def selection_facets(spark: SparkSession, folder: str) -> DataFrame:
     """Bar-chart counts per selection, dimension and value."""
     build, sels = _selection_inputs(spark, folder)
-    return sel_ops.selection_facets(sels, build.slices, build.n_slices, build.domains)
+    return sel_ops.selection_facets(sels, build.slices, build.domains)
 
 
 def compare_panels(spark: SparkSession, folder: str) -> DataFrame:
     """The two latest panels of each session side by side on one grid."""
     build, sels = _selection_inputs(spark, folder)
-    return sel_ops.compare_panels(
-        sels, build.cube, build.slices, build.n_slices, build.domains, build.grid
-    )
+    return sel_ops.compare_panels(sels, build.cube, build.domains, build.grid)
 
 
 def selection_net_flow(spark: SparkSession, folder: str) -> DataFrame:
     """Dropoffs minus pickups per cell under each selection's time and weather filters."""
     build, sels = _selection_inputs(spark, folder)
-    return sel_ops.selection_net_flow(
-        sels, build.cube, build.slices, build.n_slices, build.domains, build.grid
-    )
+    return sel_ops.selection_net_flow(sels, build.cube, build.domains, build.grid)
 
 
 def selected_points_total(spark: SparkSession, folder: str, selection: dict) -> DataFrame:

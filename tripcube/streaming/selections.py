@@ -7,6 +7,7 @@ the state stays bounded however long the log grows.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -45,7 +46,7 @@ def dedupe_selection_stream(
 
 
 def selection_total_stream(
-    stream: DataFrame, slices: DataFrame, n_slices: int, domains: dict[str, list],
+    stream: DataFrame, slices: DataFrame, domains: dict[str, list],
     results_dir: str, checkpoint_dir: str, available_now: bool = True,
 ) -> StreamingQuery:
     """Answers each new request with its selected total against a fixed cube.
@@ -60,10 +61,9 @@ def selection_total_stream(
         try:
             earlier = spark.read.parquet(results_dir).where(F.col("batch") != batch_id)
             fresh = batch.join(earlier.select("selection_id"), "selection_id", "left_anti")
-        except Exception as err:  # no results yet
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-        totals = selection_totals(fresh, slices, n_slices, domains)
+        except AnalysisException:  # no earlier answers yet
+            pass
+        totals = selection_totals(fresh, slices, domains)
         totals.write.mode("overwrite").parquet(f"{results_dir}/batch={batch_id}")
 
     writer = deduplicated(stream).writeStream.foreachBatch(answer).option(
