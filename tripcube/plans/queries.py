@@ -95,7 +95,7 @@ def selection_heatmaps(spark: SparkSession, folder: str, placement: str = "clamp
 
 
 def selection_heatmaps_wrapped(spark: SparkSession, folder: str) -> DataFrame:
-    """Selection heatmaps with the row-major edge placement of the original dashboard."""
+    """Selection heatmaps with row-major wrap placement of far-edge cells (flat-array layout)."""
     return selection_heatmaps(spark, folder, placement="wrap")
 
 
