@@ -105,3 +105,38 @@ def test_approx_distinct_cells_close_to_exact(spark, sf001):
     errs = [abs(r.approx_cells - r.n_cells) / r.n_cells for r in joined]
     assert max(errs) <= 0.15
     assert sum(e <= 0.05 for e in errs) >= 0.95 * len(errs)
+
+
+def test_weather_transitions_equal_python_pairing(spark, sf001):
+    import datetime as dt
+
+    got = {(r.transition, r.hour_band): (r.n_hours, r.n_trips)
+           for r in jobs.weather_transition_demand(spark, sf001).collect()}
+    series = {dt.datetime(r.year, r.month, r.day, r.hour): r
+              for r in jobs.hourly_trip_weather_series(spark, sf001).collect()}
+    want = {}
+    for t, r in series.items():
+        prev = series.get(t - dt.timedelta(hours=1))
+        if prev is None:
+            continue
+        key = (f"{_state(prev.weather)}->{_state(r.weather)}", r.hour // 4)
+        h, n = want.get(key, (0, 0))
+        want[key] = (h + 1, n + r.n_trips)
+    assert got == want
+
+
+def test_quarantine_law(spark, sf001):
+    from tripcube.plans.build import build_for
+
+    quarantined = jobs.quarantine_trip_lines(spark, sf001).select("source_file", "line_no")
+    clean = jobs.clean_trip_points(spark, sf001).select("source_file", "line_no")
+    lines = spark.read.parquet(f"{sf001}/trip_lines.parquet")
+    headers = lines.where(F.col("line").startswith("VendorID")).select("source_file", "line_no")
+    every = quarantined.unionByName(clean).unionByName(headers)
+    assert every.count() == lines.count()
+    assert every.distinct().count() == lines.count()
+    assert build_for(spark, sf001).facts.count() == lines.count()
+
+
+def _state(weather: str) -> str:
+    return "dry" if weather == "NoPrecipitation" else "wet"

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripcube.config import DIMENSIONS
-from tripcube.functions.calendar import KEY, hour_band, weekday_of
+from tripcube.functions.calendar import KEY, hour_band, key_timestamp, weekday_of
 from tripcube.functions.labels import (
     hour_band_label,
     month_label,
@@ -326,3 +326,27 @@ def popular_selection_values(selections: DataFrame) -> DataFrame:
     return exploded.where(F.col("value").isNotNull()).groupBy("dimension", "value").agg(
         F.count(F.lit(1)).alias("n_selections")
     )
+
+
+def weather_transition_demand(series: DataFrame) -> DataFrame:
+    """Trips per hour by whether the previous local hour and this one had precipitation.
+
+    Each hour is paired with the hour before it through an equi-join on the shifted hour
+    timestamp (no window over the whole series, so no single-partition sort). Hours whose
+    previous hour has no weather row are left out. Transition is 'dry->dry', 'dry->wet',
+    'wet->dry' or 'wet->wet'; per time-of-day band: n_hours, n_trips, trips_per_hour.
+    """
+    hour_ts = key_timestamp(F.col("year"), F.col("month"), F.col("day"), F.col("hour"))
+    state = F.when(is_wet(F.col("weather")), F.lit("wet")).otherwise(F.lit("dry"))
+    now = series.select(hour_ts.alias("_t"), "hour", "n_trips", state.alias("_now"))
+    before = series.select(
+        (hour_ts + F.expr("INTERVAL 1 HOUR")).alias("_t"), state.alias("_before")
+    )
+    paired = now.join(before, "_t", "inner")
+    return _rates(
+        paired,
+        [
+            F.concat(F.col("_before"), F.lit("->"), F.col("_now")).alias("transition"),
+            hour_band(F.col("hour")).alias("hour_band"),
+        ],
+    )

@@ -209,6 +209,11 @@ def weather_trip_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.weather_trip_correlation(hourly_trip_weather_series(spark, folder))
 
 
+def weather_transition_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per hour when precipitation starts, stops, continues or stays away."""
+    return analysis.weather_transition_demand(hourly_trip_weather_series(spark, folder))
+
+
 def weekday_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.weekday_hour_profile(build_for(spark, folder).facts)
 
