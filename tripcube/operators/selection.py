@@ -234,32 +234,35 @@ def selection_facets(
     """Bar-chart counts: per dimension value, slices and points passing every other filter.
 
     Values the selection itself excludes stay, with their counts; values no passing slice has
-    get zeros. One expansion per dimension, each bounded by the slice domains.
+    get zeros. The six facet expansions (each with its own dimension spread over its values)
+    are unioned and answered by one roll-up of the slice table and one join.
     """
     distinct = distinct_selections(selections)
-    parts = []
-    for d in DIMENSIONS:
-        matches = slice_matches(distinct, slices, domains, split=(d,))
-        counts = matches.groupBy("selection_id", F.col(d).cast("string").alias("value")).agg(
-            F.sum("n_slices").cast("bigint").alias("n_slices"),
-            F.sum("n_points").cast("bigint").alias("n_points"),
-        )
-        values = [str(v) for v in domains[d]]
-        base = distinct.select(
-            "selection_id", F.explode(_domain_array(values)).alias("value")
-        )
-        filled = base.join(counts, ["selection_id", "value"], "left").select(
-            "selection_id",
-            F.lit(d).alias("dimension"),
-            "value",
-            F.coalesce("n_slices", F.lit(0).cast("bigint")).alias("n_slices"),
-            F.coalesce("n_points", F.lit(0).cast("bigint")).alias("n_points"),
-        )
-        parts.append(filled)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    expansions = [
+        expand_open(distinct, domains, split=(d,)).withColumn("dimension", F.lit(d))
+        .withColumn("value", F.col(d).cast("string"))
+        for d in DIMENSIONS
+    ]
+    expanded = expansions[0]
+    for e in expansions[1:]:
+        expanded = expanded.unionByName(e)
+    patterns = sorted(r["pattern"] for r in expanded.select("pattern").distinct().collect()) or [0]
+    matches = expanded.join(rolled_slices(slices, patterns), ["pattern", *DIMENSIONS], "inner")
+    counts = matches.groupBy("selection_id", "dimension", "value").agg(
+        F.sum("n_slices").cast("bigint").alias("n_slices"),
+        F.sum("n_points").cast("bigint").alias("n_points"),
+    )
+    pairs = F.array(*[
+        F.struct(F.lit(d).alias("dimension"), F.lit(str(v)).alias("value"))
+        for d in DIMENSIONS for v in domains[d]
+    ])
+    base = distinct.select("selection_id", F.inline(pairs))
+    zero = F.lit(0).cast("bigint")
+    return base.join(counts, ["selection_id", "dimension", "value"], "left").select(
+        "selection_id", "dimension", "value",
+        F.coalesce("n_slices", zero).alias("n_slices"),
+        F.coalesce("n_points", zero).alias("n_points"),
+    )
 
 
 def latest_panels(selections: DataFrame) -> DataFrame:
