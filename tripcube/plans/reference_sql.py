@@ -233,3 +233,70 @@ REFERENCE_SQL = {
     "selection_totals": SELECTION_TOTALS_SQL,
     "trip_reject_summary": TRIP_REJECT_SUMMARY_SQL,
 }
+
+_DECIMAL = r"'[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)'"
+_INTEGER = r"'[+-]?[0-9]+'"
+_TS = r"'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}'"
+
+PARSED_TRIP_LINES_SQL = f"""
+WITH s AS (
+  SELECT source_file, line_no, string_split(line, ',') AS f FROM trip_lines
+  WHERE line <> '' AND NOT starts_with(line, 'VendorID')
+)
+SELECT source_file, line_no,
+  CASE WHEN regexp_full_match(f[1], {_INTEGER}) THEN TRY_CAST(f[1] AS INTEGER) END AS vendor_id,
+  CASE WHEN regexp_full_match(f[2], {_TS}) THEN try_strptime(f[2], '%Y-%m-%d %H:%M:%S') END AS pickup_ts,
+  CASE WHEN regexp_full_match(f[3], {_TS}) THEN try_strptime(f[3], '%Y-%m-%d %H:%M:%S') END AS dropoff_ts,
+  CASE WHEN regexp_full_match(f[4], {_INTEGER}) THEN TRY_CAST(f[4] AS INTEGER) END AS passenger_count,
+  CASE WHEN regexp_full_match(f[5], {_DECIMAL}) THEN TRY_CAST(f[5] AS DOUBLE) END AS trip_distance,
+  CASE WHEN regexp_full_match(f[6], {_DECIMAL}) THEN TRY_CAST(f[6] AS DOUBLE) END AS pickup_lon,
+  CASE WHEN regexp_full_match(f[7], {_DECIMAL}) THEN TRY_CAST(f[7] AS DOUBLE) END AS pickup_lat,
+  CASE WHEN regexp_full_match(f[8], {_INTEGER}) THEN TRY_CAST(f[8] AS INTEGER) END AS rate_code_id,
+  nullif(f[9], '') AS store_and_fwd_flag,
+  CASE WHEN regexp_full_match(f[10], {_DECIMAL}) THEN TRY_CAST(f[10] AS DOUBLE) END AS dropoff_lon,
+  CASE WHEN regexp_full_match(f[11], {_DECIMAL}) THEN TRY_CAST(f[11] AS DOUBLE) END AS dropoff_lat,
+  CASE WHEN regexp_full_match(f[12], {_INTEGER}) THEN TRY_CAST(f[12] AS INTEGER) END AS payment_type,
+  CASE WHEN regexp_full_match(f[13], {_DECIMAL}) THEN TRY_CAST(f[13] AS DECIMAL(10, 2)) END AS fare_amount,
+  CASE WHEN regexp_full_match(f[19], {_DECIMAL}) THEN TRY_CAST(f[19] AS DECIMAL(10, 2)) END AS total_amount
+FROM s"""
+
+PARSED_WEATHER_LINES_SQL = "WITH " + OBSERVATIONS_CTE + f""",
+extra AS (
+  SELECT source_file, line_no,
+    CASE WHEN regexp_full_match(tok[23], {_INTEGER}) THEN TRY_CAST(tok[23] AS INTEGER) END AS dew_point_f,
+    CASE WHEN regexp_full_match(tok[29], {_DECIMAL}) THEN TRY_CAST(tok[29] AS DOUBLE) END AS pcp01
+  FROM obs_tokens
+)
+SELECT o.source_file, o.line_no, usaf, wban, obs_ts, mw1, mw2, mw3, mw4, aw1, aw2, aw3, aw4,
+  temp_f, dew_point_f, pcp01
+FROM observations o JOIN extra e ON o.source_file = e.source_file AND o.line_no = e.line_no"""
+
+DUPLICATE_TRIP_LINES_SQL = r"""
+WITH d AS (
+  SELECT * FROM trip_lines WHERE line <> '' AND NOT starts_with(line, 'VendorID')
+)
+SELECT line, CAST(count(*) AS BIGINT) AS copies, CAST(count(DISTINCT source_file) AS BIGINT) AS n_files,
+  arg_min(source_file, (loaded_at, source_file, line_no)) AS first_source_file,
+  arg_min(line_no, (loaded_at, source_file, line_no)) AS first_line_no
+FROM d GROUP BY line HAVING count(*) >= 2"""
+
+LATE_TRIP_LINES_SQL = f"""
+WITH p AS ({PARSED_TRIP_LINES_SQL}),
+m AS (
+  SELECT source_file, line_no, pickup_ts,
+    nullif(regexp_extract(source_file, 'yellow_tripdata_([0-9]{{4}}-[0-9]{{2}})', 1), '') AS file_month
+  FROM p WHERE pickup_ts IS NOT NULL
+)
+SELECT source_file, line_no, pickup_ts, file_month,
+  CAST(CAST(substr(file_month, 1, 4) AS INTEGER) * 12 + CAST(substr(file_month, 6, 2) AS INTEGER)
+       - (year(pickup_ts) * 12 + month(pickup_ts)) AS INTEGER) AS months_late
+FROM m
+WHERE CAST(substr(file_month, 1, 4) AS INTEGER) * 12 + CAST(substr(file_month, 6, 2) AS INTEGER)
+      - (year(pickup_ts) * 12 + month(pickup_ts)) >= 1"""
+
+REFERENCE_SQL.update({
+    "parse_trip_lines": PARSED_TRIP_LINES_SQL,
+    "parse_weather_lines": PARSED_WEATHER_LINES_SQL,
+    "duplicate_trip_lines": DUPLICATE_TRIP_LINES_SQL,
+    "late_trip_lines": LATE_TRIP_LINES_SQL,
+})
