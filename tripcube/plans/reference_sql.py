@@ -300,3 +300,59 @@ REFERENCE_SQL.update({
     "duplicate_trip_lines": DUPLICATE_TRIP_LINES_SQL,
     "late_trip_lines": LATE_TRIP_LINES_SQL,
 })
+
+VALIDATE_WEATHER_LINES_SQL = r"""
+WITH t AS (
+  SELECT source_file, line_no, line, regexp_extract_all(line, '[^ \t]+') AS tok FROM weather_lines
+),
+judged AS (
+  SELECT source_file, line_no, line, CASE
+    WHEN len(tok) < 3 THEN 'short'
+    WHEN NOT regexp_full_match(tok[3], '[0-9]{12}') OR try_strptime(tok[3], '%Y%m%d%H%M') IS NULL
+      THEN 'bad_time'
+    WHEN len(tok) < 22 OR NOT regexp_full_match(tok[22], '[+-]?[0-9]+') OR TRY_CAST(tok[22] AS INTEGER) IS NULL
+      THEN 'no_temperature'
+    END AS reason
+  FROM t WHERE coalesce(tok[1], '') <> 'USAF'
+)
+SELECT source_file, line_no, reason, line FROM judged WHERE reason IS NOT NULL"""
+
+OBSERVATION_CHOICE_AUDIT_SQL = "WITH " + HOURLY_CTE + r"""
+SELECT r.year, r.month, r.day, r.hour,
+  CAST(count(*) AS BIGINT) AS n_obs, CAST(count(DISTINCT r.usaf) AS BIGINT) AS n_stations,
+  h.usaf AS kept_usaf, h.obs_ts AS kept_obs_ts, h.temp_f IS NOT NULL AS kept_has_temp,
+  bool_or(r.temp_f IS NOT NULL) AS any_has_temp, bool_or(r.weather <> h.weather) AS weather_disagrees
+FROM obs_ranked r JOIN hourly h
+  ON r.year = h.year AND r.month = h.month AND r.day = h.day AND r.hour = h.hour
+GROUP BY r.year, r.month, r.day, r.hour, h.usaf, h.obs_ts, h.temp_f"""
+
+REFERENCE_SQL.update({
+    "validate_weather_lines": VALIDATE_WEATHER_LINES_SQL,
+    "observation_choice_audit": OBSERVATION_CHOICE_AUDIT_SQL,
+})
+
+HOURLY_TRIP_WEATHER_SERIES_SQL = "WITH " + ENRICHED_CTE + r""",
+per_hour AS (
+  SELECT year, month, day, hour, count(*) AS n_trips FROM enriched GROUP BY ALL
+),
+clean_keyed AS (
+  SELECT e.year, e.month, e.day, e.hour, count(*) AS n_clean
+  FROM enriched e JOIN clean c ON e.source_file = c.source_file AND e.line_no = c.line_no
+  GROUP BY ALL
+)
+SELECT h.year, h.month, h.day, h.hour, h.weather, h.temp_f,
+  CAST(coalesce(p.n_trips, 0) AS BIGINT) AS n_trips, CAST(coalesce(c.n_clean, 0) AS BIGINT) AS n_clean
+FROM hourly h
+LEFT JOIN per_hour p ON h.year = p.year AND h.month = p.month AND h.day = p.day AND h.hour = p.hour
+LEFT JOIN clean_keyed c ON h.year = c.year AND h.month = c.month AND h.day = c.day AND h.hour = c.hour"""
+
+WEEKDAY_HOUR_PROFILE_SQL = "WITH " + ENRICHED_CTE + r"""
+SELECT CAST(isodow(make_date(year, month, day)) - 1 AS INTEGER) AS weekday, hour,
+  CAST(count(*) AS BIGINT) AS n_trips,
+  CAST(count(*) FILTER (WHERE weather <> 'NoPrecipitation') AS BIGINT) AS n_wet
+FROM enriched GROUP BY ALL"""
+
+REFERENCE_SQL.update({
+    "hourly_trip_weather_series": HOURLY_TRIP_WEATHER_SERIES_SQL,
+    "weekday_hour_profile": WEEKDAY_HOUR_PROFILE_SQL,
+})
