@@ -30,7 +30,14 @@ PARSED_COLUMNS = (
 
 
 def with_tokens(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("_tokens", whitespace_tokens(F.col("line")))
+    """Adds the token array as ``_tokens``, computed exactly once per line.
+
+    The array is produced by a one-element ``explode``: filters on the tokens (and the
+    not-null filters Catalyst infers from joins on values decoded from them) then stay above
+    the generator instead of being pushed down with the tokenizer inlined into each of them,
+    which made the regular expression run many times per line.
+    """
+    return lines.select("*", F.explode(F.array(whitespace_tokens(F.col("line")))).alias("_tokens"))
 
 
 def is_weather_header(tokens: Column) -> Column:
