@@ -7,9 +7,11 @@ micro-batch. The hourly weather dimension is a static table joined to each batch
 Exactly-once output comes from two mechanisms:
 - appends go to Spark's file sink, whose commit log in the checkpoint makes a replayed batch
   overwrite nothing and add nothing;
-- running counts are merged per micro-batch into a ``VersionedTable`` whose ledger records the
-  batch ids already merged, so a batch replayed after a restart is skipped.
-Counting per batch and merging keeps no unbounded streaming state: the merged table is the state.
+- running counts are written per micro-batch as that batch's partial counts into its own
+  ``batch=<id>`` folder, overwritten when a batch is replayed after a restart; the current
+  table is the sum over batch folders (``read_counts``), which ``compact_counts`` can fold
+  into one folder at any time.
+Counting per batch keeps no unbounded streaming state, and a batch only writes its own delta.
 """
 
 from __future__ import annotations
@@ -21,10 +23,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripcube.config import STUDY_BOX, Box
 from tripcube.functions.calendar import truncate_to_hour
-from tripcube.operators.cube import CUBE_COLUMNS, CUBE_KEY, build_cube
+from tripcube.operators.cube import CUBE_COLUMNS, build_cube
 from tripcube.operators.grid import Grid
 from tripcube.operators.trips import ENRICHED_COLUMNS, classify_trip_lines, clean_points, enriched_trips
-from tripcube.plans.incremental import VersionedTable
 from tripcube.sources.trips import exact_timestamp, is_data_line, trip_fields
 
 
@@ -60,16 +61,23 @@ def enrich_trip_stream(
     return _run(writer, available_now)
 
 
-def merge_counts(
-    table: VersionedTable, delta: DataFrame, keys: list[str], input_id: str, count: str = "n"
-) -> None:
-    """Adds a batch's counts to the versioned table unless this batch was merged before."""
-    if input_id in table.merged_inputs():
-        return
-    current = table.read()
-    combined = delta if current is None else current.unionByName(delta.select(*current.columns))
-    merged = combined.groupBy(*keys).agg(F.sum(count).cast("bigint").alias(count))
-    table.commit(merged, [input_id])
+def write_batch_counts(delta: DataFrame, table_path: str, batch_id: int) -> None:
+    """Writes one micro-batch's partial counts; a replay of the batch overwrites the same folder."""
+    delta.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
+
+
+def read_counts(spark: SparkSession, table_path: str, keys: list[str], count: str = "n") -> DataFrame:
+    """The running counts: per key, the sum over every batch's partial counts."""
+    parts = spark.read.parquet(table_path)
+    return parts.groupBy(*keys).agg(F.sum(count).cast("bigint").alias(count))
+
+
+def compact_counts(
+    spark: SparkSession, table_path: str, compacted_path: str, keys: list[str], count: str = "n"
+) -> DataFrame:
+    """Folds all batch folders into one table (run between stream runs, not during one)."""
+    read_counts(spark, table_path, keys, count).write.mode("overwrite").parquet(compacted_path)
+    return spark.read.parquet(compacted_path)
 
 
 def cube_count_stream(
@@ -77,13 +85,10 @@ def cube_count_stream(
     checkpoint_dir: str, available_now: bool = True, box: Box = STUDY_BOX,
 ) -> StreamingQuery:
     """Keeps the fixed-grid cube table up to date: each micro-batch's counts are merged in."""
-    spark = lines.sparkSession
-    table = VersionedTable(spark, table_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         facts = classify_trip_lines(batch, hourly, hourly_rows, box)
-        delta = build_cube(clean_points(facts), grid).select(*CUBE_COLUMNS)
-        merge_counts(table, delta, list(CUBE_KEY), f"batch-{batch_id}")
+        write_batch_counts(build_cube(clean_points(facts), grid).select(*CUBE_COLUMNS), table_path, batch_id)
 
     writer = lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     return _run(writer, available_now)
@@ -102,11 +107,10 @@ def hourly_pickup_count_stream(
     lines: DataFrame, table_path: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
     """Trips per pickup hour, updated per micro-batch; late rows count in their own hour."""
-    table = VersionedTable(lines.sparkSession, table_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         delta = pickup_hours(batch).groupBy("pickup_hour").agg(F.count(F.lit(1)).alias("n_trips"))
-        merge_counts(table, delta, ["pickup_hour"], f"batch-{batch_id}", count="n_trips")
+        write_batch_counts(delta, table_path, batch_id)
 
     writer = lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     return _run(writer, available_now)
