@@ -89,7 +89,9 @@ class CubeBuild:
         observation = Observation("clean_extent")
         classified = classify_trip_lines(self.trip_lines, self.hourly, self.hourly_rows, self.box)
         observed = classified.observe(observation, *extent_aggregates())
-        staged = stage(observed, f"{self.work_dir}/trip_facts", partition_by=["outcome"])
+        # Not partitioned by outcome: a partitioned write sorts every task's rows by the
+        # partition column first, and nearly all rows are clean anyway.
+        staged = stage(observed, f"{self.work_dir}/trip_facts")
         self._extent = observation.get
         return staged
 
