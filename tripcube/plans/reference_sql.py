@@ -356,3 +356,50 @@ REFERENCE_SQL.update({
     "hourly_trip_weather_series": HOURLY_TRIP_WEATHER_SERIES_SQL,
     "weekday_hour_profile": WEEKDAY_HOUR_PROFILE_SQL,
 })
+
+CUBE_SLICE_SUMMARY_SQL = "WITH " + CUBE_CTE + r"""
+SELECT month, weekday, hour_band, weather, temp_band, endpoint,
+  CAST(count(*) AS BIGINT) AS n_cells, CAST(sum(n) AS BIGINT) AS n_points, CAST(max(n) AS BIGINT) AS max_cell_n
+FROM cube GROUP BY ALL"""
+
+OD_CELL_FLOWS_SQL = "WITH " + GRID_CTE + r"""
+SELECT
+  least(CAST(floor((pickup_lat - g.min_latitude) / g.size_bin_latitude) AS BIGINT), g.nbins_latitude - 1) AS from_lat,
+  least(CAST(floor((pickup_lon - g.min_longitude) / g.size_bin_longitude) AS BIGINT), g.nbins_longitude - 1) AS from_lon,
+  least(CAST(floor((dropoff_lat - g.min_latitude) / g.size_bin_latitude) AS BIGINT), g.nbins_latitude - 1) AS to_lat,
+  least(CAST(floor((dropoff_lon - g.min_longitude) / g.size_bin_longitude) AS BIGINT), g.nbins_longitude - 1) AS to_lon,
+  CAST(count(*) AS BIGINT) AS n_trips
+FROM clean, grid g GROUP BY ALL"""
+
+TOP_CELLS_BY_MONTH_SQL = "WITH " + CUBE_CTE + r""",
+w AS (
+  SELECT month, endpoint, least(bin_lat, g.nbins_latitude - 1) AS bin_lat,
+    least(bin_lon, g.nbins_longitude - 1) AS bin_lon, CAST(sum(n) AS BIGINT) AS weight
+  FROM cube, grid g GROUP BY ALL
+),
+r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY month, endpoint
+                                    ORDER BY weight DESC, bin_lat, bin_lon) AS INTEGER) AS rank
+  FROM w
+)
+SELECT month, endpoint, rank, bin_lat, bin_lon, weight FROM r WHERE rank <= 5"""
+
+TRIP_DISTANCE_HAVERSINE_SQL = "WITH " + TRIPS_CTE + r"""
+SELECT source_file, line_no,
+  6371000.0 * (2 * atan2(
+    sqrt(least(1.0, sin(radians(dropoff_lat - pickup_lat) / 2) * sin(radians(dropoff_lat - pickup_lat) / 2)
+      + cos(radians(pickup_lat)) * cos(radians(dropoff_lat))
+        * sin(radians(dropoff_lon - pickup_lon) / 2) * sin(radians(dropoff_lon - pickup_lon) / 2))),
+    sqrt(1 - least(1.0, sin(radians(dropoff_lat - pickup_lat) / 2) * sin(radians(dropoff_lat - pickup_lat) / 2)
+      + cos(radians(pickup_lat)) * cos(radians(dropoff_lat))
+        * sin(radians(dropoff_lon - pickup_lon) / 2) * sin(radians(dropoff_lon - pickup_lon) / 2))))) AS distance_m,
+  trip_distance
+FROM trips
+WHERE pickup_lat IS NOT NULL AND pickup_lon IS NOT NULL AND dropoff_lat IS NOT NULL AND dropoff_lon IS NOT NULL"""
+
+REFERENCE_SQL.update({
+    "cube_slice_summary": CUBE_SLICE_SUMMARY_SQL,
+    "od_cell_flows": OD_CELL_FLOWS_SQL,
+    "top_cells_by_month": TOP_CELLS_BY_MONTH_SQL,
+    "trip_distance_haversine": TRIP_DISTANCE_HAVERSINE_SQL,
+})
