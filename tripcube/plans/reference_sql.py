@@ -403,3 +403,24 @@ REFERENCE_SQL.update({
     "top_cells_by_month": TOP_CELLS_BY_MONTH_SQL,
     "trip_distance_haversine": TRIP_DISTANCE_HAVERSINE_SQL,
 })
+
+POPULAR_SELECTION_VALUES_SQL = r"""
+WITH sel AS (SELECT DISTINCT ON (selection_id) * FROM selections),
+classes(name) AS (
+  VALUES ('NoPrecipitation'), ('Drizzle'), ('Rain'), ('SolidPrecipitation'), ('ShoweryPrecipitation')
+),
+chosen AS (
+  SELECT DISTINCT selection_id, 'endpoint' AS dimension, endpoint AS value FROM sel WHERE endpoint IS NOT NULL
+  UNION ALL SELECT DISTINCT selection_id, 'month', CAST(unnest(months) AS VARCHAR) FROM sel
+  UNION ALL SELECT DISTINCT selection_id, 'weekday', CAST(unnest(weekdays) AS VARCHAR) FROM sel
+  UNION ALL SELECT DISTINCT selection_id, 'hour_band', CAST(unnest(hour_bands) AS VARCHAR) FROM sel
+  UNION ALL SELECT DISTINCT selection_id, 'temp_band', CAST(unnest(temp_bands) AS VARCHAR) FROM sel
+  UNION ALL
+  SELECT DISTINCT w.selection_id, 'weather', coalesce(c.name, w.trimmed)
+  FROM (SELECT selection_id, regexp_replace(unnest(weathers), '^\s+|\s+$', '', 'g') AS trimmed FROM sel) w
+  LEFT JOIN classes c ON lower(c.name) = lower(w.trimmed)
+)
+SELECT dimension, value, CAST(count(*) AS BIGINT) AS n_selections
+FROM chosen WHERE value IS NOT NULL GROUP BY ALL"""
+
+REFERENCE_SQL["popular_selection_values"] = POPULAR_SELECTION_VALUES_SQL
