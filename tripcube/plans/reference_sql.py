@@ -424,3 +424,27 @@ SELECT dimension, value, CAST(count(*) AS BIGINT) AS n_selections
 FROM chosen WHERE value IS NOT NULL GROUP BY ALL"""
 
 REFERENCE_SQL["popular_selection_values"] = POPULAR_SELECTION_VALUES_SQL
+
+SESSION_ACTIVITY_SQL = r"""
+WITH sel AS (SELECT DISTINCT ON (selection_id) * FROM selections),
+keyed AS (
+  SELECT *,
+    to_json({
+      'e': endpoint,
+      'm': list_sort(list_distinct(coalesce(months, []))),
+      'w': list_sort(list_distinct(coalesce(weekdays, []))),
+      'h': list_sort(list_distinct(coalesce(hour_bands, []))),
+      'x': list_sort(list_distinct(list_transform(coalesce(weathers, []),
+                       lambda v: lower(regexp_replace(v, '^\s+|\s+$', '', 'g'))))),
+      't': list_sort(list_distinct(coalesce(temp_bands, [])))
+    }) AS filters
+  FROM sel
+)
+SELECT session_id, CAST(count(*) AS BIGINT) AS n_requests,
+  CAST(count(*) FILTER (WHERE panel = 1) AS BIGINT) AS n_left,
+  CAST(count(*) FILTER (WHERE panel = 2) AS BIGINT) AS n_right,
+  min(requested_at) AS first_at, max(requested_at) AS last_at,
+  CAST(count(DISTINCT filters) AS BIGINT) AS n_distinct_filters
+FROM keyed GROUP BY session_id"""
+
+REFERENCE_SQL["session_activity"] = SESSION_ACTIVITY_SQL
