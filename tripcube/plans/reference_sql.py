@@ -448,3 +448,60 @@ SELECT session_id, CAST(count(*) AS BIGINT) AS n_requests,
 FROM keyed GROUP BY session_id"""
 
 REFERENCE_SQL["session_activity"] = SESSION_ACTIVITY_SQL
+
+STRICT_INPUT_CHECK_SQL = f"""
+WITH t AS (
+  SELECT source_file, line_no, string_split(line, ',') AS f FROM trip_lines
+  WHERE line <> '' AND NOT starts_with(line, 'VendorID')
+),
+trip_problems AS (
+  SELECT 'trip_lines' AS table_name, source_file, line_no, CASE
+    WHEN NOT coalesce(regexp_full_match(f[2], {_TS}), false) OR try_strptime(f[2], '%Y-%m-%d %H:%M:%S') IS NULL
+      THEN 'trip_time'
+    WHEN NOT coalesce(regexp_full_match(f[6], {_DECIMAL}), false) OR NOT coalesce(regexp_full_match(f[7], {_DECIMAL}), false)
+      OR NOT coalesce(regexp_full_match(f[10], {_DECIMAL}), false) OR NOT coalesce(regexp_full_match(f[11], {_DECIMAL}), false)
+      THEN 'trip_coordinate' END AS problem
+  FROM t
+),
+w AS (
+  SELECT source_file, line_no, regexp_extract_all(line, '[^ \\t]+') AS tok FROM weather_lines
+),
+weather_problems AS (
+  SELECT 'weather_lines' AS table_name, source_file, line_no, CASE
+    WHEN NOT coalesce(regexp_full_match(tok[3], '[0-9]{{12}}'), false) OR try_strptime(tok[3], '%Y%m%d%H%M') IS NULL
+      THEN 'weather_time'
+    WHEN len(list_filter([tok[13], tok[14], tok[15], tok[16], tok[17], tok[18], tok[19], tok[20], tok[22]],
+                         lambda x: x IS NOT NULL AND NOT starts_with(x, '*') AND NOT regexp_full_match(x, {_INTEGER}))) > 0
+      THEN 'weather_number' END AS problem
+  FROM w WHERE len(tok) >= 1 AND tok[1] <> 'USAF'
+)
+SELECT * FROM trip_problems WHERE problem IS NOT NULL
+UNION ALL
+SELECT * FROM weather_problems WHERE problem IS NOT NULL"""
+
+TRIPS_PER_HOUR_BY_WEATHER_SQL = "WITH series AS (" + HOURLY_TRIP_WEATHER_SERIES_SQL + r""")
+SELECT weather, CAST(floor(hour / 4) AS INTEGER) AS hour_band, CAST(count(*) AS BIGINT) AS n_hours,
+  CAST(sum(n_trips) AS BIGINT) AS n_trips, sum(n_trips) / count(*) AS trips_per_hour
+FROM series GROUP BY ALL"""
+
+DISTANCE_BY_WEATHER_SQL = "WITH " + ENRICHED_CTE + r""",
+d AS (
+  SELECT c.weather, e.trip_distance,
+    6371000.0 * (2 * atan2(
+      sqrt(least(1.0, sin(radians(c.dropoff_lat - c.pickup_lat) / 2) * sin(radians(c.dropoff_lat - c.pickup_lat) / 2)
+        + cos(radians(c.pickup_lat)) * cos(radians(c.dropoff_lat))
+          * sin(radians(c.dropoff_lon - c.pickup_lon) / 2) * sin(radians(c.dropoff_lon - c.pickup_lon) / 2))),
+      sqrt(1 - least(1.0, sin(radians(c.dropoff_lat - c.pickup_lat) / 2) * sin(radians(c.dropoff_lat - c.pickup_lat) / 2)
+        + cos(radians(c.pickup_lat)) * cos(radians(c.dropoff_lat))
+          * sin(radians(c.dropoff_lon - c.pickup_lon) / 2) * sin(radians(c.dropoff_lon - c.pickup_lon) / 2))))) AS distance_m
+  FROM clean c JOIN enriched e ON c.source_file = e.source_file AND c.line_no = e.line_no
+)
+SELECT weather, CAST(count(*) AS BIGINT) AS n_trips, avg(distance_m) AS mean_distance_m,
+  avg(trip_distance) AS mean_reported_miles
+FROM d GROUP BY weather"""
+
+REFERENCE_SQL.update({
+    "strict_input_check": STRICT_INPUT_CHECK_SQL,
+    "trips_per_hour_by_weather": TRIPS_PER_HOUR_BY_WEATHER_SQL,
+    "distance_by_weather": DISTANCE_BY_WEATHER_SQL,
+})
