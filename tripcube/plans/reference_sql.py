@@ -505,3 +505,39 @@ REFERENCE_SQL.update({
     "trips_per_hour_by_weather": TRIPS_PER_HOUR_BY_WEATHER_SQL,
     "distance_by_weather": DISTANCE_BY_WEATHER_SQL,
 })
+
+QUARANTINE_TRIP_LINES_SQL = TRIP_REJECT_SUMMARY_SQL.split("),\noutcomes(outcome) AS")[0].replace(
+    "  SELECT CASE\n    WHEN starts_with(t.line, 'VendorID') THEN 'header'",
+    "  SELECT t.source_file, t.line_no, t.line, CASE\n    WHEN starts_with(t.line, 'VendorID') THEN 'header'",
+) + r""")
+SELECT source_file, line_no, outcome AS reason, line FROM judged
+WHERE outcome NOT IN ('header', 'clean')"""
+
+SELECTION_HEATMAPS_SQL = "WITH " + CUBE_CTE + r""",
+sel AS (SELECT DISTINCT ON (selection_id) * FROM selections),
+matched AS (
+  SELECT s.selection_id, least(c.bin_lat, g.nbins_latitude - 1) AS bin_lat,
+    least(c.bin_lon, g.nbins_longitude - 1) AS bin_lon, c.n
+  FROM sel s JOIN cube c
+    ON (s.endpoint IS NULL OR s.endpoint = c.endpoint)
+   AND (coalesce(len(s.months), 0) = 0 OR list_contains(s.months, c.month))
+   AND (coalesce(len(s.weekdays), 0) = 0 OR list_contains(s.weekdays, c.weekday))
+   AND (coalesce(len(s.hour_bands), 0) = 0 OR list_contains(s.hour_bands, c.hour_band))
+   AND (coalesce(len(s.temp_bands), 0) = 0 OR list_contains(s.temp_bands, c.temp_band))
+   AND (coalesce(len(s.weathers), 0) = 0 OR list_contains(
+          list_transform(s.weathers, lambda w: lower(regexp_replace(w, '^\s+|\s+$', '', 'g'))), lower(c.weather)))
+  , grid g
+)
+SELECT m.selection_id, m.bin_lat, m.bin_lon,
+  (g.min_latitude + g.size_bin_latitude / 2) + g.size_bin_latitude * m.bin_lat AS latitude,
+  (g.min_longitude + g.size_bin_longitude / 2) + g.size_bin_longitude * m.bin_lon AS longitude,
+  CAST(sum(m.n) AS BIGINT) AS weight
+FROM matched m, grid g
+GROUP BY m.selection_id, m.bin_lat, m.bin_lon, g.min_latitude, g.size_bin_latitude,
+  g.min_longitude, g.size_bin_longitude
+HAVING sum(m.n) > 0"""
+
+REFERENCE_SQL.update({
+    "quarantine_trip_lines": QUARANTINE_TRIP_LINES_SQL,
+    "selection_heatmaps": SELECTION_HEATMAPS_SQL,
+})
