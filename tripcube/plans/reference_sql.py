@@ -541,3 +541,21 @@ REFERENCE_SQL.update({
     "quarantine_trip_lines": QUARANTINE_TRIP_LINES_SQL,
     "selection_heatmaps": SELECTION_HEATMAPS_SQL,
 })
+
+WET_DRY_CELL_SHIFT_SQL = "WITH " + CUBE_CTE + r""",
+cells AS (
+  SELECT endpoint, least(bin_lat, g.nbins_latitude - 1) AS bin_lat,
+    least(bin_lon, g.nbins_longitude - 1) AS bin_lon,
+    CAST(sum(CASE WHEN weather <> 'NoPrecipitation' THEN n ELSE 0 END) AS BIGINT) AS wet_n,
+    CAST(sum(CASE WHEN weather = 'NoPrecipitation' THEN n ELSE 0 END) AS BIGINT) AS dry_n
+  FROM cube, grid g GROUP BY ALL
+),
+totals AS (SELECT endpoint, sum(wet_n) AS wt, sum(dry_n) AS dt FROM cells GROUP BY endpoint)
+SELECT c.endpoint, bin_lat, bin_lon, wet_n, dry_n,
+  CASE WHEN wt > 0 THEN wet_n / wt ELSE 0.0 END AS share_wet,
+  CASE WHEN dt > 0 THEN dry_n / dt ELSE 0.0 END AS share_dry,
+  (CASE WHEN wt > 0 THEN wet_n / wt ELSE 0.0 END) - (CASE WHEN dt > 0 THEN dry_n / dt ELSE 0.0 END) AS shift
+FROM cells c JOIN totals t ON c.endpoint = t.endpoint
+WHERE wet_n + dry_n > 0"""
+
+REFERENCE_SQL["wet_dry_cell_shift"] = WET_DRY_CELL_SHIFT_SQL
