@@ -559,3 +559,19 @@ FROM cells c JOIN totals t ON c.endpoint = t.endpoint
 WHERE wet_n + dry_n > 0"""
 
 REFERENCE_SQL["wet_dry_cell_shift"] = WET_DRY_CELL_SHIFT_SQL
+
+MISSING_WEATHER_HOURS_SQL = "WITH " + HOURLY_CTE + "," + TRIPS_CTE + r""",
+lost AS (
+  SELECT CAST(year(t.pickup_ts) AS INTEGER) AS year, CAST(month(t.pickup_ts) AS INTEGER) AS month,
+    CAST(day(t.pickup_ts) AS INTEGER) AS day, CAST(hour(t.pickup_ts) AS INTEGER) AS hour
+  FROM trips t LEFT JOIN hourly h
+    ON year(t.pickup_ts) = h.year AND month(t.pickup_ts) = h.month
+   AND day(t.pickup_ts) = h.day AND hour(t.pickup_ts) = h.hour
+  WHERE t.pickup_ts IS NOT NULL AND h.line_no IS NULL
+)
+SELECT year, month, day, hour, CAST(count(*) AS BIGINT) AS n_trips,
+  timezone('America/New_York', timezone('America/New_York', make_timestamp(year, month, day, hour, 0, 0)))
+    <> make_timestamp(year, month, day, hour, 0, 0) AS in_dst_gap
+FROM lost GROUP BY year, month, day, hour"""
+
+REFERENCE_SQL["missing_weather_hours"] = MISSING_WEATHER_HOURS_SQL
