@@ -575,3 +575,26 @@ SELECT year, month, day, hour, CAST(count(*) AS BIGINT) AS n_trips,
 FROM lost GROUP BY year, month, day, hour"""
 
 REFERENCE_SQL["missing_weather_hours"] = MISSING_WEATHER_HOURS_SQL
+
+DST_TRIP_ANOMALIES_SQL = "WITH " + HOURLY_CTE + "," + TRIPS_CTE + r""",
+timed AS (
+  SELECT t.pickup_ts, h.line_no AS obs_line_no,
+    timezone('America/New_York', t.pickup_ts) AS u
+  FROM trips t LEFT JOIN hourly h
+    ON year(t.pickup_ts) = h.year AND month(t.pickup_ts) = h.month
+   AND day(t.pickup_ts) = h.day AND hour(t.pickup_ts) = h.hour
+  WHERE t.pickup_ts IS NOT NULL
+),
+flagged AS (
+  SELECT CAST(pickup_ts AS DATE) AS pickup_date, obs_line_no, CASE
+    WHEN timezone('America/New_York', u) <> pickup_ts THEN 'gap'
+    WHEN timezone('America/New_York', u + INTERVAL 1 HOUR) = pickup_ts
+      OR timezone('America/New_York', u - INTERVAL 1 HOUR) = pickup_ts THEN 'overlap'
+    END AS kind
+  FROM timed
+)
+SELECT pickup_date, kind, CAST(count(*) AS BIGINT) AS n_trips,
+  CAST(count(obs_line_no) AS BIGINT) AS n_enriched
+FROM flagged WHERE kind IS NOT NULL GROUP BY ALL"""
+
+REFERENCE_SQL["dst_trip_anomalies"] = DST_TRIP_ANOMALIES_SQL
