@@ -598,3 +598,18 @@ SELECT pickup_date, kind, CAST(count(*) AS BIGINT) AS n_trips,
 FROM flagged WHERE kind IS NOT NULL GROUP BY ALL"""
 
 REFERENCE_SQL["dst_trip_anomalies"] = DST_TRIP_ANOMALIES_SQL
+
+STATION_COVERAGE_SQL = "WITH " + HOURLY_CTE + r""",
+per_station AS (
+  SELECT usaf, CAST(count(*) AS BIGINT) AS n_reports,
+    CAST(count(DISTINCT (year, month, day, hour)) AS BIGINT) AS n_hours,
+    CAST(count(*) FILTER (WHERE temp_f IS NULL) AS BIGINT) AS n_no_temp,
+    min(obs_ts) AS first_obs_ts, max(obs_ts) AS last_obs_ts
+  FROM obs_ranked GROUP BY usaf
+),
+kept AS (SELECT usaf, count(*) AS n_kept FROM hourly GROUP BY usaf)
+SELECT p.usaf, n_reports, n_hours, CAST(coalesce(n_kept, 0) AS BIGINT) AS n_kept, n_no_temp,
+  first_obs_ts, last_obs_ts
+FROM per_station p LEFT JOIN kept k ON p.usaf = k.usaf"""
+
+REFERENCE_SQL["station_coverage"] = STATION_COVERAGE_SQL
