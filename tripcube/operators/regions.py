@@ -10,14 +10,14 @@ to the shared checkpoint folder, so lineage stays short and a lost executor cost
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripcube.operators.grid import Grid
 from tripcube.session import stage
 
-MAX_ROUNDS = 200
-
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -44,14 +44,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame, work_dir: str) -> DataFrame:
     """(node, component) with component = the smallest node id in the node's component."""
     current = stage(edges.select("u", "v").where(F.col("u") != F.col("v")).distinct(), f"{work_dir}/e0")
-    for i in range(1, MAX_ROUNDS + 1):
+    for i in count(1):
         nxt = stage(_small_star(_large_star(current)), f"{work_dir}/e{i}")
         changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
         current = nxt
         if changed == 0:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     label = current.groupBy("u").agg(F.min("v").alias("component"))
     return nodes.select(F.col("id").alias("u")).join(label, "u", "left").select(
         F.col("u").alias("id"), F.least(F.coalesce("component", "u"), F.col("u")).alias("component")
