@@ -203,25 +203,35 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     return LanguageModel(samples)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Adds lang_pred and score to `docs` (doc_id, text, and columns that stay)."""
+def identify_languages(docs: DataFrame, model: LanguageModel, names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """Adds the language and the confidence, under `names`, to `docs` (text, and columns that stay)."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = [c for c in docs.columns if c != "text"]
+    place = docs.columns.index("text")
 
     def run(batches):
         for batch in batches:
-            names, scores = shared.value.predict(batch.column(len(kept)).to_pylist())
+            found, scores = shared.value.predict(batch.column(place).to_pylist())
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[: len(kept)], pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                names=[*kept, "lang_pred", "score"],
+                [*batch.columns, pa.array(found, pa.string()), pa.array(scores, pa.float64())],
+                names=[*batch.schema.names, *names],
             )
 
-    schema = docs.select(*kept).schema.add("lang_pred", "string").add("score", "double")
-    return docs.select(*kept, F.col("text").cast("string")).mapInArrow(run, schema)
+    return docs.mapInArrow(run, docs.select("*").schema.add(names[0], "string").add(names[1], "double"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of all documents, learned from the labelled ones that are not held out."""
     docs = read_table(spark, folder, "documents").withColumn("held_out", held_out(F.col("doc_id")))
     model = learn_languages(docs.where("NOT held_out"))
-    return identify_languages(docs.select("doc_id", "held_out", "text"), model)
+    return identify_languages(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def keep_identified(docs: DataFrame) -> DataFrame:
+    """Rows of `docs` (doc_id, text, lang, ...) whose text has a language, with the predicted one as lang.
+
+    Learns from the rows' own labels, so a wrong label is put right. Rows whose text is NULL or has no
+    letter go.
+    """
+    model = learn_languages(docs.where(~held_out(F.col("doc_id"))))
+    found = identify_languages(docs, model, ("_language", "_confidence")).where(F.col("_language") != UNDETERMINED)
+    return found.select(*(F.col("_language").alias("lang") if c == "lang" else F.col(c) for c in docs.columns))

@@ -116,3 +116,27 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
         .join(sources.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
         .select("doc_id", "size", "source_size", "target", F.coalesce("mixed", F.lit(0)).cast("bigint").alias("taken"))
     )
+
+
+def repeat_to_targets(docs: DataFrame) -> DataFrame:
+    """Rows of `docs` (doc_id, text, source, ...) as often as the mix takes them, at most PASSES times.
+
+    Documents stay whole: one that the budget ends in counts if at least half of it is taken. Rows that
+    repeat a doc_id count as one document. Documents without words stay once.
+    """
+    work = new_work_dir(docs.sparkSession, "mix")
+    sized = docs.groupBy("doc_id").agg(F.min("source").alias("source"), F.sum(word_count(F.col("text"))).alias("size"))
+    listed = stage(sized.withColumn("row_id", F.monotonically_increasing_id()), f"{work}/sized")
+    mixed = stage(mix_sources(listed), f"{work}/mix")
+    times = (
+        mixed.groupBy("row_id")
+        .agg(F.sum("taken").alias("taken"), F.max("size").alias("size"))
+        .select("row_id", F.coalesce(F.round(F.try_divide("taken", "size")), F.lit(1)).cast("int").alias("_times"))
+        .where("_times > 0")
+    )
+    wanted = listed.join(times, "row_id").select(F.col("doc_id").alias("_of"), "_times")
+    return (
+        docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_of")))
+        .withColumn("_pass", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+        .select(*docs.columns)
+    )
