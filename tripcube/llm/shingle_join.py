@@ -131,30 +131,51 @@ def signatures(hashes: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
-def _describe(k: int, percent: int):
-    """Arrow batches of (doc_id, text) to set size, two set keys and the signatures."""
+def _key(hashes: np.ndarray) -> int:
+    return int(hashes.sum(dtype=np.uint64))
+
+
+def _describe(k: int):
+    """Arrow batches of (doc_id, text) to set size and two set keys."""
 
     def run(batches):
-        seen: set[int] = set()
         for batch in batches:
-            sizes, keys, checks, marks = [], [], [], []
+            sizes, keys, checks = [], [], []
             for text in batch.column(1).cast(pa.binary()).to_pylist():
                 hashes = shingle_hashes(text, k)
-                key = int(hashes.sum(dtype=np.uint64))
                 sizes.append(len(hashes))
-                keys.append(key)
-                checks.append(int(mix64(hashes ^ np.uint64(0x9E3779B97F4A7C15)).sum(dtype=np.uint64)))
-                # Copies within a task need their signatures only once.
-                marks.append(None if key in seen else signatures(hashes, percent).view(np.int64))
-                seen.add(key)
+                keys.append(_key(hashes))
+                checks.append(_key(mix64(hashes ^ np.uint64(0x9E3779B97F4A7C15))))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0), pa.array(sizes, pa.int64()),
                     pa.array(np.array(keys, np.uint64).view(np.int64)),
                     pa.array(np.array(checks, np.uint64).view(np.int64)),
-                    pa.array(marks, pa.list_(pa.int64())),
                 ],
-                names=["doc_id", "n_shingles", "set_key", "set_check", "signatures"],
+                names=["doc_id", "n_shingles", "set_key", "set_check"],
+            )
+
+    return run
+
+
+def _mark(k: int, percent: int):
+    """Arrow batches of texts to a row for each signature of each set that is new to the task."""
+
+    def run(batches):
+        seen: set[int] = set()
+        for batch in batches:
+            marks, keys = [np.zeros(0, np.uint64)], []
+            for text in batch.column(0).cast(pa.binary()).to_pylist():
+                hashes = shingle_hashes(text, k)
+                key = _key(hashes)
+                if key not in seen:
+                    seen.add(key)
+                    marks.append(signatures(hashes, percent))
+                    keys.append(key)
+            owners = np.repeat(np.array(keys, np.uint64), [len(m) for m in marks[1:]])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(marks).view(np.int64)), pa.array(owners.view(np.int64))],
+                names=["signature", "set_key"],
             )
 
     return run
@@ -238,8 +259,7 @@ def shingle_components(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFr
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     described = stage(
         texts.mapInArrow(
-            _describe(k, percent),
-            "doc_id long, n_shingles long, set_key long, set_check long, signatures array<long>",
+            _describe(k), "doc_id long, n_shingles long, set_key long, set_check long"
         ),
         f"{work}/sets",
     )
@@ -250,7 +270,7 @@ def shingle_components(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFr
         f"{work}/classes",
     )
     # Each set meets the first set that has the same signature.
-    marks = described.where("signatures IS NOT NULL").select(F.explode("signatures").alias("signature"), "set_key")
+    marks = texts.where("doc_id IS NOT NULL").select("text").mapInArrow(_mark(k, percent), "signature long, set_key long")
     by_signature = F.expr("first(set_key) OVER (PARTITION BY signature ORDER BY set_key "
                           "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)")
     met = stage(
