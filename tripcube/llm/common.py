@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 # Words are maximal runs of characters other than the ASCII blanks.
 WORD = "[^\\x20\\x09-\\x0D]+"
-ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,6 +21,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
 
 
+def held_out(doc_id: Column, folds: int) -> Column:
+    """Whether a document is kept from training: one in `folds`, by the checksum of its id."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % folds == 0, F.lit(False))
+
+
 def mix64(x: np.ndarray) -> np.ndarray:
     """Finalizer of SplitMix64: spreads every input bit over all 64 output bits."""
     x = x ^ (x >> np.uint64(30))

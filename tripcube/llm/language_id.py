@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from tripcube.llm.common import read_table
+from tripcube.llm.common import held_out, read_table
 
 # Bounds of the sample: documents of each language, and characters of their texts together.
 SAMPLE_DOCUMENTS = 400
@@ -32,18 +32,13 @@ WINDOW = 512
 # Characters parsed in step at a time.
 BLOCK = 4_000_000
 UNDETERMINED = "und"
-# Share of labelled documents held out: those with remainder 0.
+# One fold of the labelled documents is held out.
 FOLDS = 5
 
 _LETTER = re.compile(r"[^\W\d_]")
 OTHER, BLANK = 0, 1
 
 
-def held_out(doc_id, folds: int = FOLDS):
-    """Whether a document is kept from training, by the checksum of its id."""
-    return F.coalesce(F.crc32(doc_id.cast("string")) % folds == 0, F.lit(False))
-
-
 class Alphabet:
     """Codes for the letters of a sample: lower-cased, with every run of other characters as one blank."""
 
@@ -221,7 +216,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, names: tuple[str,
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of all documents, learned from the labelled ones that are not held out."""
-    docs = read_table(spark, folder, "documents").withColumn("held_out", held_out(F.col("doc_id")))
+    docs = read_table(spark, folder, "documents").withColumn("held_out", held_out(F.col("doc_id"), FOLDS))
     model = learn_languages(docs.where("NOT held_out"))
     return identify_languages(docs.select("doc_id", "held_out", "text"), model).drop("text")
 
@@ -232,6 +227,6 @@ def keep_identified(docs: DataFrame) -> DataFrame:
     Learns from the rows' own labels, so a wrong label is put right. Rows whose text is NULL or has no
     letter go.
     """
-    model = learn_languages(docs.where(~held_out(F.col("doc_id"))))
+    model = learn_languages(docs.where(~held_out(F.col("doc_id"), FOLDS)))
     found = identify_languages(docs, model, ("_language", "_confidence")).where(F.col("_language") != UNDETERMINED)
     return found.select(*(F.col("_language").alias("lang") if c == "lang" else F.col(c) for c in docs.columns))
