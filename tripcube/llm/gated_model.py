@@ -7,9 +7,12 @@ import numpy as np
 HIDDEN = 32
 # Steps of a window; the gradient doesn't reach further back.
 STEPS = 32
-# Texts that run in step.
+# Texts that run in step, and passages that do in training: fewer, for more updates from the same text.
 LANES = 512
-LEARNING_RATE = 0.01
+TRAIN_LANES = 32
+# Words of a passage in training.
+PASSAGE = 128
+LEARNING_RATE = 0.02
 
 
 class GatedModel:
@@ -90,15 +93,20 @@ class GatedModel:
                 back[at] += within @ p["word_out"][a:b]
         return log_p, back
 
+    def train(self, texts: list[np.ndarray]) -> None:
+        """Learns from the texts, passage by passage."""
+        self.run([t[i : i + PASSAGE] for t in texts for i in range(0, len(t), PASSAGE)], train=True)
+
     def run(self, texts: list[np.ndarray], train: bool = False) -> np.ndarray:
         """Natural log-probability of each whole text; with `train`, learns from each window after scoring it."""
+        width = TRAIN_LANES if train else LANES
         result = np.zeros(len(texts))
         sizes = np.array([len(t) for t in texts], np.int64)
         order = np.argsort(-sizes, kind="stable")
         moments = np.zeros((2, len(self.flat)), np.float32) if train else None
         updates = 0
-        for at in range(0, len(order), LANES):
-            lanes = order[at : at + LANES]
+        for at in range(0, len(order), width):
+            lanes = order[at : at + width]
             length = sizes[lanes]
             flat = np.concatenate([texts[i] for i in lanes] or [np.zeros(0, np.int64)])
             start = np.cumsum(length) - length

@@ -8,8 +8,8 @@ the word in it, with 0.1 added to every count so that new words have a share too
 Training goes in rounds. In each, every task trains the same model on its part of that round's
 documents, and the mean of the results, weighted by their words, starts the next round. The training
 documents are a fixed share of the corpus, so their number grows with it. The Spark driver holds the
-model, which has a fixed size, and the counts of the `LISTED` commonest words; all other counts are
-joined.
+model, which has a fixed size, and the counts of at most `LISTED` of the commonest words; all other
+counts are joined.
 
 An end mark closes each text and counts as a word. A NULL text is an end mark alone. Rows without a doc_id
 take part in training; rows that repeat a doc_id are scored each on its own.
@@ -23,6 +23,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tripcube.llm.common import held_out, read_table
@@ -117,7 +118,11 @@ class Lexicon:
 
 
 def build_lexicon(counts: DataFrame) -> Lexicon:
-    common = counts.orderBy(F.col("n").desc(), "word").limit(LISTED).collect()
+    # How many words occur how often tells the count from which on at most LISTED words remain.
+    often = counts.groupBy("n").agg(F.count(F.lit(1)).alias("words"))
+    above = F.sum("words").over(W.orderBy(F.col("n").desc()))
+    least = often.select("n", above.alias("above")).where(F.col("above") <= LISTED).agg(F.min("n")).first()[0]
+    common = sorted(counts.where(F.col("n") >= least).collect() if least else [], key=lambda r: (-r["n"], r["word"]))
     groups = counts.groupBy("word_group").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).collect()
     return Lexicon(
         [(bytes(r["word"]), r["word_group"], r["n"]) for r in common], {r["word_group"]: (r["n"], r["v"]) for r in groups}
@@ -140,7 +145,7 @@ def train_model(docs: DataFrame, lexicon: Lexicon) -> GatedModel:
             seen = 0
             for batch in batches:
                 texts = [words.value.encode(text_words(t))[0] for t in batch.column(0).cast(pa.binary()).to_pylist()]
-                own.run(texts, train=True)
+                own.train(texts)
                 seen += sum(map(len, texts))
             if seen:
                 parts = [own.flat[i : i + BLOCK] for i in range(0, len(own.flat), BLOCK)]
