@@ -91,7 +91,11 @@ def test_selection_log_deduplicated_across_files(spark, build):
     run()
     _land(day2, landing, "00002.parquet", 1_600_000_002)
     run()
+    # An entry that lands a week late, beside a repetition of an old one.
+    late = (4, 2, 1, t - dt.timedelta(days=7), "pickup", [], [], [], [], [])
+    _land(spark.createDataFrame([late, row], schema), landing, "00003.parquet", 1_600_000_003)
+    run()
     log = spark.read.parquet(f"{work}/log")
-    assert sorted(r.selection_id for r in log.collect()) == [1, 2, 3]
+    assert sorted(r.selection_id for r in log.collect()) == [1, 2, 3, 4]
     totals = {r.selection_id: r.total for r in spark.read.parquet(f"{work}/totals").collect()}
-    assert totals == {1: 2, 2: 10, 3: 5}
+    assert totals == {1: 2, 2: 10, 3: 5, 4: 5}

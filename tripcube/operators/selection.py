@@ -255,7 +255,7 @@ def selection_facets(
     pairs = F.array(*[
         F.struct(F.lit(d).alias("dimension"), F.lit(str(v)).alias("value"))
         for d in DIMENSIONS for v in domains[d]
-    ])
+    ]).cast("array<struct<dimension:string,value:string>>")
     base = distinct.select("selection_id", F.inline(pairs))
     zero = F.lit(0).cast("bigint")
     return base.join(counts, ["selection_id", "dimension", "value"], "left").select(

@@ -87,7 +87,8 @@ def classify_trip_lines(
     decoded = with_trip_fields(lines).select(
         "source_file", "line_no", "loaded_at", "line",
         F.size("_fields").alias("n_fields"),
-        *decoded_trip_columns(F.col("_fields")),
+        # A header line has no values, even if some of its fields would pass for them.
+        *decoded_trip_columns(F.when(~is_header(F.col("line")), F.col("_fields"))),
     )
     keyed = decoded.select("*", *pickup_hour_key(F.col("pickup_ts")))
     weather = hourly.select(

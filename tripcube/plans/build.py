@@ -30,7 +30,7 @@ from tripcube.operators.trips import (
     enriched_trips,
     extent_aggregates,
 )
-from tripcube.session import new_work_dir, spread_if_small, stage
+from tripcube.session import new_work_dir, stage
 from tripcube.sources import landed
 from tripcube.sources.weather import decode_weather_lines
 
@@ -54,8 +54,8 @@ class CubeBuild:
         grid: Grid | None = None,
     ) -> None:
         self.spark = spark
-        self.trip_lines = spread_if_small(trip_lines)
-        self.weather_lines = spread_if_small(weather_lines)
+        self.trip_lines = trip_lines
+        self.weather_lines = weather_lines
         self.work_dir = work_dir or new_work_dir(spark, "build")
         self.box = box
         self.tz = tz
@@ -124,6 +124,12 @@ class CubeBuild:
             e["max_longitude"], self.cell_m,
         )
 
+    @property
+    def cell_grid(self) -> Grid:
+        """The grid that cells are placed on. A load without clean trips has none of its own; its cube is
+        empty, and the grid of the study box stands in."""
+        return self.grid or self.fixed_grid()
+
     def grid_frame(self) -> DataFrame:
         if self.grid is None:
             return self.spark.createDataFrame([], GRID_SCHEMA)

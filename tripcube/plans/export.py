@@ -63,7 +63,7 @@ def enriched_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_document(build: CubeBuild, path: str | None = None) -> str:
     path = path or f"{build.work_dir}/cube_document"
-    write_cube_document(nest_heatmaps(build.cube), build.grid, path)
+    write_cube_document(nest_heatmaps(build.cube), build.cell_grid, path)
     return path
 
 

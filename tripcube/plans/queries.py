@@ -91,7 +91,7 @@ def _selection_inputs(spark: SparkSession, folder: str):
 def selection_heatmaps(spark: SparkSession, folder: str, placement: str = "clamp") -> DataFrame:
     """Every logged selection answered with its heatmap."""
     build, sels = _selection_inputs(spark, folder)
-    return sel_ops.selection_heatmaps(sels, build.cube, build.domains, build.grid, placement)
+    return sel_ops.selection_heatmaps(sels, build.cube, build.domains, build.cell_grid, placement)
 
 
 def selection_heatmaps_wrapped(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,13 +114,13 @@ def selection_facets(spark: SparkSession, folder: str) -> DataFrame:
 def compare_panels(spark: SparkSession, folder: str) -> DataFrame:
     """The two latest panels of each session side by side on one grid."""
     build, sels = _selection_inputs(spark, folder)
-    return sel_ops.compare_panels(sels, build.cube, build.domains, build.grid)
+    return sel_ops.compare_panels(sels, build.cube, build.domains, build.cell_grid)
 
 
 def selection_net_flow(spark: SparkSession, folder: str) -> DataFrame:
     """Dropoffs minus pickups per cell under each selection's time and weather filters."""
     build, sels = _selection_inputs(spark, folder)
-    return sel_ops.selection_net_flow(sels, build.cube, build.domains, build.grid)
+    return sel_ops.selection_net_flow(sels, build.cube, build.domains, build.cell_grid)
 
 
 def selected_points_total(spark: SparkSession, folder: str, selection: dict) -> DataFrame:
@@ -235,12 +235,12 @@ def distance_quantiles_by_weather(spark: SparkSession, folder: str) -> DataFrame
 
 def _cube_and_grid(spark: SparkSession, folder: str):
     build = build_for(spark, folder)
-    return build, build.cube, build.grid
+    return build, build.cube, build.cell_grid
 
 
 def od_cell_flows(spark: SparkSession, folder: str) -> DataFrame:
     build = build_for(spark, folder)
-    return analysis.od_cell_flows(build.clean, build.grid)
+    return analysis.od_cell_flows(build.clean, build.cell_grid)
 
 
 def top_cells_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -260,14 +260,14 @@ def approx_heavy_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_cells_per_slice(spark: SparkSession, folder: str) -> DataFrame:
     build = build_for(spark, folder)
-    return analysis.approx_distinct_cells_per_slice(build.clean, build.grid)
+    return analysis.approx_distinct_cells_per_slice(build.clean, build.cell_grid)
 
 
 def cube_consistency_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The cube's laws; raises when they do not hold."""
     build = build_for(spark, folder)
     n_clean = build.clean.count()
-    audit = analysis.cube_consistency_audit(build.cube, build.grid, n_clean)
+    audit = analysis.cube_consistency_audit(build.cube, build.cell_grid, n_clean)
     row = audit.first()
     if not row["laws_hold"]:
         raise CubeLawError(f"cube laws do not hold: {row.asDict()}")
@@ -316,14 +316,14 @@ def sampled_heatmap_estimate(
     """Selection heatmaps estimated from a Bernoulli sample of the clean trips, scaled up."""
     build, sels = _selection_inputs(spark, folder)
     return sel_ops.sampled_selection_heatmaps(
-        sels, build.clean, build.grid, build.domains, fraction, seed
+        sels, build.clean, build.cell_grid, build.domains, fraction, seed
     )
 
 
 def hotspot_regions(spark: SparkSession, folder: str) -> DataFrame:
     """Busy pickup cells grouped into connected regions (eight-neighbour links)."""
     build = build_for(spark, folder)
-    return regions.hotspot_regions(build.cube, build.grid, f"{build.work_dir}/hotspots")
+    return regions.hotspot_regions(build.cube, build.cell_grid, f"{build.work_dir}/hotspots")
 
 
 def hourly_demand_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,20 +40,3 @@ def stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> Da
 def maybe_broadcast(df: DataFrame, n_rows: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast hint only for a side whose row count is known to be small; otherwise shuffle."""
     return F.broadcast(df) if n_rows <= max_rows else df
-
-
-# Inputs up to this many rows are cheap to redistribute before heavy per-row parsing.
-SMALL_INPUT_ROWS = 5_000_000
-
-
-def spread_if_small(df: DataFrame, max_rows: int = SMALL_INPUT_ROWS) -> DataFrame:
-    """Round-robin repartitions a small input over the cluster's cores.
-
-    A small landed table is often one Parquet row group, which a scan hands to a single task;
-    the text parsing that follows would then run on one core. The row count comes from Parquet
-    footers, so the check is cheap; large inputs are already split by their row groups and are
-    returned unchanged (no shuffle of raw text at scale).
-    """
-    if df.count() > max_rows:
-        return df
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)

@@ -47,8 +47,8 @@ def write_enriched_csv(lines: DataFrame, path: str) -> None:
 
 
 def read_enriched_fields(spark: SparkSession, path: str) -> DataFrame:
-    """Every written line as its field array; no row is taken for a header."""
-    return spark.read.text(path).select(F.split("value", ",", -1).alias("f"))
+    """Every written line as its field array; no row is taken for a header, and a CR is part of its line."""
+    return spark.read.text(path, lineSep="\n").select(F.split("value", ",", -1).alias("f"))
 
 
 def read_enriched_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """Structured Streaming jobs over the dashboard's selection log.
 
-Repeated log entries are identical copies logged at the same moment, so de-duplication keeps
-state only within an event-time watermark on requested_at (``dropDuplicatesWithinWatermark``);
-the state stays bounded however long the log grows.
+An entry may be repeated at any time, so each micro-batch is held against what earlier batches have
+written: an entry counts once, however late it or its repetition lands. Each batch writes a folder of
+its own (``batch=<id>``), which a replay overwrites.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,61 +16,53 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripcube.operators.selection import selection_totals
 
-# How far behind the newest request a repeated log entry may still arrive.
-REPEAT_DELAY = "1 day"
-
 SELECTION_COLUMNS = (
     "selection_id", "session_id", "panel", "requested_at", "endpoint",
     "months", "weekdays", "hour_bands", "weathers", "temp_bands",
 )
 
 
-def deduplicated(stream: DataFrame, delay: str = REPEAT_DELAY) -> DataFrame:
-    """One row per selection_id, columns unchanged."""
-    timed = stream.withColumn("_event_time", F.col("requested_at").cast("timestamp"))
-    once = timed.withWatermark("_event_time", delay).dropDuplicatesWithinWatermark(["selection_id"])
-    return once.select(*SELECTION_COLUMNS)
+# Raised by a read of a folder that no batch has written to yet.
+NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
-def dedupe_selection_stream(
-    stream: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True
+def new_entries(batch: DataFrame, written_dir: str, batch_id: int) -> DataFrame:
+    """Rows of a batch, one for each selection_id, that no other batch has written."""
+    once = batch.dropDuplicates(["selection_id"])
+    try:
+        earlier = batch.sparkSession.read.parquet(written_dir).where(F.col("batch") != batch_id)
+    except AnalysisException as error:
+        if error.getCondition() not in NOTHING_WRITTEN:
+            raise
+        return once
+    return once.join(earlier.select("selection_id"), "selection_id", "left_anti")
+
+
+def _write_batches(
+    stream: DataFrame, make: Callable[[DataFrame], DataFrame], output_dir: str, checkpoint_dir: str, available_now: bool
 ) -> StreamingQuery:
-    """Appends each request once to a clean log table (file sink: exactly once)."""
-    writer = (
-        deduplicated(stream).writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint_dir)
-        .option("path", output_dir)
-        .outputMode("append")
-    )
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = make(new_entries(batch, output_dir, batch_id))
+        rows.write.mode("overwrite").parquet(f"{output_dir}/batch={batch_id}")
+
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
+def dedupe_selection_stream(
+    stream: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True
+) -> StreamingQuery:
+    """Appends each request once to a clean log table."""
+    return _write_batches(stream, lambda rows: rows.select(*SELECTION_COLUMNS), output_dir, checkpoint_dir, available_now)
+
+
 def selection_total_stream(
     stream: DataFrame, slices: DataFrame, domains: dict[str, list],
     results_dir: str, checkpoint_dir: str, available_now: bool = True,
 ) -> StreamingQuery:
-    """Answers each new request with its selected total against a fixed cube.
-
-    Each micro-batch writes its answers to its own ``batch=<id>`` folder (overwritten when a
-    batch is replayed) and skips ids answered by earlier batches.
-    """
-    spark = stream.sparkSession
-
-    def answer(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch
-        try:
-            earlier = spark.read.parquet(results_dir).where(F.col("batch") != batch_id)
-            fresh = batch.join(earlier.select("selection_id"), "selection_id", "left_anti")
-        except AnalysisException:  # no earlier answers yet
-            pass
-        totals = selection_totals(fresh, slices, domains)
-        totals.write.mode("overwrite").parquet(f"{results_dir}/batch={batch_id}")
-
-    writer = deduplicated(stream).writeStream.foreachBatch(answer).option(
-        "checkpointLocation", checkpoint_dir
+    """Answers each new request with its selected total against a fixed cube."""
+    return _write_batches(
+        stream, lambda rows: selection_totals(rows, slices, domains), results_dir, checkpoint_dir, available_now
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
