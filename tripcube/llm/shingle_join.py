@@ -29,6 +29,7 @@ from __future__ import annotations
 
 from functools import lru_cache
 from itertools import combinations
+from math import exp
 
 import numpy as np
 import pandas as pd
@@ -98,18 +99,34 @@ def _bands(size: int, percent: int) -> tuple[tuple[int, int], ...]:
     return own
 
 
-def _group_count(top: int, percent: int) -> tuple[int, int]:
-    """(groups with more than SPARE differing parts at most, groups of the partition) of a band."""
+@lru_cache(maxsize=4096)
+def _group_count(top: int, percent: int) -> int:
+    """Groups of the partition for a band of sets up to size `top`.
+
+    Linked sets differ in some of the parts, and others hold no shingle. There are as many groups as leave a
+    common signature in nearly every set; the sets without are found by `signatures`.
+    """
     differing = (100 - percent) * 2 * top // (100 + percent)
-    spoilt = differing // (SPARE + 1)
-    return spoilt, spoilt + 1 + (spoilt + 24) // 25 + (spoilt > 8)
+    # The smallest size at which linked sets can differ as much as the band allows.
+    size = top * 2 * percent / (100 + percent)
+    groups = differing // (SPARE + 1) + 1
+    while groups <= 2 * differing:
+        filled = 1 - exp(-size / (groups * PARTS))
+        useful = groups * (SPARE + 1)
+        if useful * filled - 2 * (useful * filled * (1 - filled)) ** 0.5 > differing:
+            break
+        groups += 1 + groups // 100
+    return groups
 
 
 def signatures(hashes: np.ndarray, percent: int) -> np.ndarray:
     """Signatures of a set: sets with a Jaccard similarity of percent/100 or more share one."""
     out = []
+    size = len(hashes)
     for band, top in _bands(len(hashes), percent) if len(hashes) else ():
-        spoilt, groups = _group_count(top, percent)
+        groups = _group_count(top, percent)
+        # Shingles in which a linked set of this band differs at most.
+        differing = (size + min(top, size * 100 // percent)) * (100 - percent) // (100 + percent)
         n_parts = groups * PARTS
         for level in range(LEVELS):
             keys = hashes if level == 0 else np.sort(mix64(hashes + np.uint64(level)))
@@ -120,7 +137,9 @@ def signatures(hashes: np.ndarray, percent: int) -> np.ndarray:
             filled = np.zeros(n_parts, bool)
             filled[part[first]] = True
             sums, filled = sums.reshape(groups, PARTS), filled.reshape(groups, PARTS)
-            enough = int((filled.sum(axis=1) > SPARE).sum()) > spoilt
+            # Shingles that it takes to spoil every signature: a group is lost when all its filled parts differ,
+            # or more than SPARE of them.
+            enough = int(np.minimum(filled.sum(axis=1), SPARE + 1).sum()) > differing
             tag = np.arange(groups, dtype=np.uint64) + np.uint64((band * LEVELS + level) << 32)
             for i, subset in enumerate(combinations(range(PARTS), PARTS - SPARE)):
                 own = mix64(sums[:, subset].sum(axis=1, dtype=np.uint64) + mix64(tag * np.uint64(PARTS * PARTS) + np.uint64(i)))
