@@ -101,12 +101,12 @@ def test_compare_and_smooth(spark, build):
         (2, 9, 2, t, "dropoff", [], [], [], [" rain "], []),
         (3, 9, 1, later, "pickup", [], [], [], ["RAIN"], []),
     ])
-    cmp_ = sel_ops.compare_panels(sels, build.cube, build.domains, build.grid)
+    cmp_ = sel_ops.compare_panels(sels, build.rollups, build.domains, build.grid)
     got = {(r.bin_lat, r.bin_lon): (r.weight_left, r.weight_right, r.left_selection_id)
            for r in cmp_.collect()}
     assert got == {(0, 0): (2, 0, 3), (1, 2): (0, 2, 3)}
 
-    heat = sel_ops.selection_heatmaps(sels, build.cube, build.domains, build.grid).where("selection_id = 2")
+    heat = sel_ops.selection_heatmaps(sels, build.rollups, build.domains, build.grid).where("selection_id = 2")
     smooth = _cells(sel_ops.smooth_heatmaps(heat, 1), "smoothed")
     assert smooth[(1, 2)] == 0.5  # weight 2 times the centre share 4/16
     assert smooth[(0, 2)] == 0.25 and smooth[(1, 1)] == 0.25

@@ -43,7 +43,7 @@ def brute_force_cells(sels, build, placement, ignore_endpoint=False):
 
 def test_heatmaps_equal_brute_force(setup):
     build, sels = setup
-    got = sel_ops.selection_heatmaps(sels, build.cube, build.domains, build.grid).select("selection_id", "bin_lat", "bin_lon", "weight")
+    got = sel_ops.selection_heatmaps(sels, build.rollups, build.domains, build.grid).select("selection_id", "bin_lat", "bin_lon", "weight")
     want = brute_force_cells(sels, build, "clamp").groupBy("selection_id", "bin_lat", "bin_lon").agg(
         F.sum("n").cast("bigint").alias("weight")).where("weight > 0")
     a, b = spark_rows(got), spark_rows(want.select(*got.columns))
@@ -52,7 +52,7 @@ def test_heatmaps_equal_brute_force(setup):
 
 def test_wrapped_heatmaps_equal_brute_force(setup):
     build, sels = setup
-    got = sel_ops.selection_heatmaps(sels, build.cube, build.domains, build.grid, "wrap").select("selection_id", "bin_lat", "bin_lon", "weight")
+    got = sel_ops.selection_heatmaps(sels, build.rollups, build.domains, build.grid, "wrap").select("selection_id", "bin_lat", "bin_lon", "weight")
     want = brute_force_cells(sels, build, "wrap").groupBy("selection_id", "bin_lat", "bin_lon").agg(
         F.sum("n").cast("bigint").alias("weight")).where("weight > 0")
     a, b = spark_rows(got), spark_rows(want.select(*got.columns))
@@ -61,7 +61,7 @@ def test_wrapped_heatmaps_equal_brute_force(setup):
 
 def test_net_flow_equals_brute_force(setup):
     build, sels = setup
-    got = sel_ops.selection_net_flow(sels, build.cube, build.domains, build.grid)
+    got = sel_ops.selection_net_flow(sels, build.rollups, build.domains, build.grid)
     pairs = brute_force_cells(sels, build, "clamp", ignore_endpoint=True)
     want = pairs.groupBy("selection_id", "bin_lat", "bin_lon").agg(
         F.sum(F.when(F.col("endpoint") == ENDPOINTS[0], F.col("n")).otherwise(0)).cast("bigint").alias("pickups"),

@@ -116,15 +116,18 @@ def enforce_strict_inputs(problems: DataFrame, report_path: str) -> DataFrame:
 
 
 def duplicate_trip_lines(trip_lines: DataFrame) -> DataFrame:
-    """Data lines delivered more than once (exact text), with copies, files and the first copy."""
-    data = trip_lines.where(is_data_line(F.col("line")))
-    first = F.min_by(
-        F.struct("source_file", "line_no"), F.struct("loaded_at", "source_file", "line_no")
-    )
-    grouped = data.groupBy("line").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.count_distinct("source_file").alias("n_files"),
-        first.alias("_first"),
+    """Data lines delivered more than once (exact text), with copies, files and the first copy.
+
+    Lines are counted by a 64-bit hash first; only those whose hash repeats are grouped by their text.
+    """
+    hashed = trip_lines.where(is_data_line(F.col("line"))).withColumn("_hash", F.xxhash64("line"))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_times")).where("_times > 1")
+    data = hashed.join(repeated, "_hash", "left_semi")
+    per_file = data.groupBy("line", "source_file").agg(
+        F.count(F.lit(1)).alias("copies"), F.min(F.struct("loaded_at", "source_file", "line_no")).alias("_first")
+    )
+    grouped = per_file.groupBy("line").agg(
+        F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("n_files"), F.min("_first").alias("_first")
     )
     return grouped.where(F.col("copies") >= 2).select(
         "line", "copies", "n_files",

@@ -2,8 +2,8 @@
 
 A selection chooses values per dimension: OR within a dimension, AND across dimensions, and a
 NULL or empty choice means no restriction. The dimensions a selection restricts form its
-pattern (one of 64). One GROUPING SETS aggregate rolls the cube (or the slice table) up over
-the open dimensions of every pattern in use; each selection is expanded only over the values it
+pattern (one of 64). The cube (or the slice table) is rolled up over the open dimensions of the
+patterns with GROUPING SETS; each selection is expanded only over the values it
 actually chose and equi-joined to the rolled rows of its pattern. Work per selection is thus
 bounded by its own choices times the grid, never by how many slices it happens to match, and
 no pair of selection and cube row is ever formed for an open dimension.
@@ -11,6 +11,8 @@ no pair of selection and cube row is ever formed for an open dimension.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,9 +80,7 @@ def _restricts(dim: str) -> Column:
     return F.coalesce(F.size(F.col(CHOICE_COLUMNS[dim])), F.lit(0)) > 0
 
 
-def _open_or_chosen(dim: str, domains: dict[str, list], split: bool, ignore: bool) -> Column:
-    if ignore:
-        return F.array(F.lit(OPEN[dim]))
+def _open_or_chosen(dim: str, domains: dict[str, list], split: bool) -> Column:
     if split:
         return _domain_array(domains[dim])
     chosen = _chosen(dim, domains)
@@ -89,80 +89,71 @@ def _open_or_chosen(dim: str, domains: dict[str, list], split: bool, ignore: boo
 
 
 def expand_open(
-    selections: DataFrame, domains: dict[str, list], keep: tuple[str, ...] = (),
-    split: tuple[str, ...] = (), ignore: tuple[str, ...] = (),
+    selections: DataFrame, domains: dict[str, list], split: tuple[str, ...] = ()
 ) -> DataFrame:
     """Admitted values per restricted dimension; an open dimension keeps one stand-in value.
 
     ``pattern`` has bit i set when dimension i is restricted (always for ``split`` dimensions,
-    which are expanded over their values so results can be told apart by them; never for
-    ``ignore`` dimensions, whose choice is disregarded).
+    which are expanded over their values so results can be told apart by them).
     """
 
     def bit(i: int, d: str) -> Column:
-        if d in ignore:
-            return F.lit(0)
         if d in split:
             return F.lit(1 << i)
         return F.when(_restricts(d), F.lit(1 << i)).otherwise(F.lit(0))
 
     pattern = sum(bit(i, d) for i, d in enumerate(DIMENSIONS))
     df = selections.select(
-        "selection_id", *keep, pattern.alias("pattern"),
-        *[_open_or_chosen(d, domains, d in split, d in ignore).alias(f"_{d}") for d in DIMENSIONS],
+        "selection_id", pattern.alias("pattern"),
+        *[_open_or_chosen(d, domains, d in split).alias(f"_{d}") for d in DIMENSIONS],
     )
     for d in DIMENSIONS:
         df = df.withColumn(d, F.explode(f"_{d}")).drop(f"_{d}")
     return df
 
 
-def rolled_cells(
-    cube: DataFrame, grid: Grid, placement: str, patterns: list[int], values: tuple[str, ...] = ("n",)
-) -> DataFrame:
-    """The placed cube summed over the open dimensions of each restriction pattern.
+def roll_up_cells(cube: DataFrame) -> DataFrame:
+    """The cube summed over the open dimensions of every pattern, in raw cells.
 
-    One GROUPING SETS aggregate computes every roll-up the selections need; a selection then
-    joins only the rolled rows of its own pattern, so open dimensions cost nothing per
-    selection. Rolled rows are bounded by patterns x slices x grid cells.
+    Two GROUPING SETS aggregates follow each other, three dimensions each: the second starts from the
+    sums of the first, so no row of the cube is copied for all 64 patterns. A selection then joins only
+    the rows of its own pattern. Rows are bounded by patterns x slices x grid cells.
     """
-    placed = place_cells(cube, grid, placement)
-    sets = [
-        [d for i, d in enumerate(DIMENSIONS) if (p >> i) & 1] + ["bin_lat", "bin_lon"]
-        for p in patterns
+    rolled = cube.select(*DIMENSIONS, "bin_lat", "bin_lon", "n")
+    for part in (DIMENSIONS[:3], DIMENSIONS[3:]):
+        fixed = [c for c in (*DIMENSIONS, "bin_lat", "bin_lon") if c not in part]
+        sets = [[*fixed, *kept] for size in range(len(part) + 1) for kept in combinations(part, size)]
+        summed = rolled.groupingSets(sets, *DIMENSIONS, "bin_lat", "bin_lon").agg(F.sum("n").alias("n"))
+        rolled = summed.withColumns({d: F.coalesce(d, F.lit(OPEN[d])) for d in part})
+    pattern = sum(F.when(F.col(d) != OPEN[d], 1 << i).otherwise(0) for i, d in enumerate(DIMENSIONS))
+    return rolled.withColumn("pattern", pattern)
+
+
+def distinct_filters(selections: DataFrame, domains: dict[str, list]) -> DataFrame:
+    """(selection_id, answered_by): the smallest selection_id that asks for the same."""
+    admitted = [
+        F.when(_restricts(d), F.sort_array(_chosen(d, domains))).alias(d) for d in DIMENSIONS
     ]
-    rolled = placed.groupingSets(sets, *DIMENSIONS, "bin_lat", "bin_lon").agg(
-        *[F.sum(v).alias(v) for v in values], *[F.grouping(d).alias(f"_g_{d}") for d in DIMENSIONS]
-    )
-    pattern = sum((1 - F.col(f"_g_{d}")) * F.lit(1 << i) for i, d in enumerate(DIMENSIONS))
-    return rolled.select(
-        pattern.cast("int").alias("pattern"),
-        *[F.coalesce(F.col(d), F.lit(OPEN[d])).alias(d) for d in DIMENSIONS],
-        "bin_lat", "bin_lon", *values,
+    return selections.select(
+        "selection_id", F.min("selection_id").over(Window.partitionBy(*admitted)).alias("answered_by")
     )
 
 
 def selection_cells(
-    selections: DataFrame, cube: DataFrame, grid: Grid, domains: dict[str, list],
-    placement: str = "clamp", keep: tuple[str, ...] = (), split: tuple[str, ...] = (),
-    ignore: tuple[str, ...] = (), values: tuple[str, ...] = ("n",),
+    selections: DataFrame, rollups: DataFrame, grid: Grid, domains: dict[str, list], placement: str = "clamp",
 ) -> DataFrame:
-    """(selection_id, *keep, *split, bin_lat, bin_lon, sums of ``values``).
+    """(selection_id, bin_lat, bin_lon, weight) of cells with points, from the roll-ups of a cube.
 
-    With the default single value the sum is named ``weight`` and only positive cells are kept.
+    Each distinct filter is answered once; selections that repeat it get a copy of the answer.
     """
-    expanded = expand_open(selections, domains, keep, split, ignore)
-    patterns = sorted(r["pattern"] for r in expanded.select("pattern").distinct().collect())
-    if not patterns:
-        patterns = [0]
-    rolled = rolled_cells(cube, grid, placement, patterns, values)
-    joined = expanded.join(rolled, ["pattern", *DIMENSIONS], "inner")
-    if values == ("n",):
-        summed = joined.groupBy("selection_id", *keep, *split, "bin_lat", "bin_lon").agg(
-            F.sum("n").cast("bigint").alias("weight")
-        )
-        return summed.where(F.col("weight") > 0)
-    return joined.groupBy("selection_id", *keep, *split, "bin_lat", "bin_lon").agg(
-        *[F.sum(v).cast("bigint").alias(v) for v in values]
+    filters = distinct_filters(selections, domains)
+    asked = selections.join(filters.where("selection_id = answered_by"), "selection_id", "left_semi")
+    joined = expand_open(asked, domains).join(place_cells(rollups, grid, placement), ["pattern", *DIMENSIONS])
+    answers = joined.groupBy(F.col("selection_id").alias("answered_by"), "bin_lat", "bin_lon").agg(
+        F.sum("n").cast("bigint").alias("weight")
+    )
+    return filters.join(answers.where("weight > 0"), "answered_by").select(
+        "selection_id", "bin_lat", "bin_lon", "weight"
     )
 
 
@@ -183,25 +174,24 @@ def rolled_slices(slices: DataFrame, patterns: list[int]) -> DataFrame:
 
 
 def slice_matches(
-    selections: DataFrame, slices: DataFrame, domains: dict[str, list],
-    split: tuple[str, ...] = (), ignore: tuple[str, ...] = (),
+    selections: DataFrame, slices: DataFrame, domains: dict[str, list]
 ) -> DataFrame:
     """(selection_id, six dimensions, n_slices, n_points) of the matched rolled slices.
 
-    Rows per selection are bounded by the product of its own chosen values (and of the split
-    dimensions' values), not by the number of slices it matches.
+    Rows per selection are bounded by the product of its own chosen values, not by the number of
+    slices it matches.
     """
-    expanded = expand_open(selections, domains, (), split, ignore)
+    expanded = expand_open(selections, domains)
     patterns = sorted(r["pattern"] for r in expanded.select("pattern").distinct().collect()) or [0]
     return expanded.join(rolled_slices(slices, patterns), ["pattern", *DIMENSIONS], "inner")
 
 
 def selection_heatmaps(
-    selections: DataFrame, cube: DataFrame, domains: dict[str, list], grid: Grid,
+    selections: DataFrame, rollups: DataFrame, domains: dict[str, list], grid: Grid,
     placement: str = "clamp",
 ) -> DataFrame:
     """One row per selection and cell: the summed trip points and the cell centre."""
-    cells = selection_cells(distinct_selections(selections), cube, grid, domains, placement)
+    cells = selection_cells(distinct_selections(selections), rollups, grid, domains, placement)
     return with_centres(cells, grid).select(
         "selection_id", "bin_lat", "bin_lon", "latitude", "longitude", "weight"
     )
@@ -284,7 +274,7 @@ def latest_panels(selections: DataFrame) -> DataFrame:
 
 
 def compare_panels(
-    selections: DataFrame, cube: DataFrame, domains: dict[str, list], grid: Grid
+    selections: DataFrame, rollups: DataFrame, domains: dict[str, list], grid: Grid
 ) -> DataFrame:
     """Left and right heatmap weights per session and cell, each panel with its own filters."""
     pairs = latest_panels(selections)
@@ -298,7 +288,7 @@ def compare_panels(
     chosen = distinct_selections(selections).join(
         sides.select("selection_id").distinct(), "selection_id", "left_semi"
     )
-    per_selection = selection_cells(chosen, cube, grid, domains, "clamp")
+    per_selection = selection_cells(chosen, rollups, grid, domains)
     cells = per_selection.join(sides, "selection_id", "inner")
     out = cells.groupBy("session_id", "left_selection_id", "right_selection_id", "bin_lat", "bin_lon").agg(
         F.sum(F.when(F.col("side") == "left", F.col("weight")).otherwise(0)).cast("bigint").alias("weight_left"),
@@ -311,21 +301,26 @@ def compare_panels(
 
 
 def selection_net_flow(
-    selections: DataFrame, cube: DataFrame, domains: dict[str, list], grid: Grid
+    selections: DataFrame, rollups: DataFrame, domains: dict[str, list], grid: Grid
 ) -> DataFrame:
     """Per selection and cell: dropoffs minus pickups under its time and weather filters."""
-    by_endpoint = cube.select(
-        *[c for c in cube.columns if c not in ("endpoint", "n")],
-        F.lit(OPEN["endpoint"]).alias("endpoint"),
-        F.when(F.col("endpoint") == ENDPOINTS[0], F.col("n")).otherwise(0).alias("pickups"),
-        F.when(F.col("endpoint") == ENDPOINTS[1], F.col("n")).otherwise(0).alias("dropoffs"),
+    either = selections.withColumn("endpoint", F.lit(None).cast("string"))
+    # Roll-ups that tell the endpoints apart, with both counts in one row.
+    bit = 1 << DIMENSIONS.index("endpoint")
+    counts = [F.sum(F.when(F.col("endpoint") == e, F.col("n")).otherwise(0)).alias(f"{e}s") for e in ENDPOINTS]
+    others = [d for d in DIMENSIONS if d != "endpoint"]
+    both = (
+        place_cells(rollups.where(F.col("endpoint") != OPEN["endpoint"]), grid, "clamp")
+        .groupBy((F.col("pattern") - bit).alias("pattern"), *others, "bin_lat", "bin_lon").agg(*counts)
     )
-    out = selection_cells(
-        distinct_selections(selections), by_endpoint, grid, domains, "clamp",
-        ignore=("endpoint",), values=("pickups", "dropoffs"),
+    filters = distinct_filters(distinct_selections(either), domains)
+    asked = distinct_selections(either).join(filters.where("selection_id = answered_by"), "selection_id", "left_semi")
+    answers = (
+        expand_open(asked, domains).join(both, ["pattern", *others])
+        .groupBy(F.col("selection_id").alias("answered_by"), "bin_lat", "bin_lon")
+        .agg(F.sum("pickups").cast("bigint").alias("pickups"), F.sum("dropoffs").cast("bigint").alias("dropoffs"))
     )
-    out = out.where((F.col("pickups") > 0) | (F.col("dropoffs") > 0))
-    return out.select(
+    return filters.join(answers, "answered_by").where("pickups > 0 OR dropoffs > 0").select(
         "selection_id", "bin_lat", "bin_lon", "pickups", "dropoffs",
         (F.col("dropoffs") - F.col("pickups")).alias("net"),
     )
@@ -415,7 +410,7 @@ def sampled_selection_heatmaps(
     Sampling is the point of this job: the sample cube is about ``fraction`` of the full one.
     """
     sample_cube = build_cube(clean.sample(fraction=fraction, seed=seed), grid)
-    cells = selection_cells(distinct_selections(selections), sample_cube, grid, domains, "clamp")
+    cells = selection_cells(distinct_selections(selections), roll_up_cells(sample_cube), grid, domains)
     return with_centres(cells, grid).select(
         "selection_id", "bin_lat", "bin_lon", "latitude", "longitude",
         (F.col("weight") / F.lit(fraction)).alias("estimated_weight"),

@@ -9,6 +9,7 @@ is counted from the compact facts with map-side partial aggregation.
 from __future__ import annotations
 
 import threading
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,6 +25,7 @@ from tripcube.operators.hourly import (
     first_per_hour,
     local_hour_key,
 )
+from tripcube.operators.selection import roll_up_cells
 from tripcube.operators.trips import (
     classify_trip_lines,
     clean_points,
@@ -63,6 +65,10 @@ class CubeBuild:
         self._given_grid = grid
         self._extent: dict | None = None
 
+    def new_path(self, name: str) -> str:
+        """A folder for one call's output: results of earlier calls stay readable."""
+        return f"{self.work_dir}/{name}-{uuid.uuid4().hex[:12]}"
+
     # weather -----------------------------------------------------------------------------
     @cached_property
     def observation_classes(self) -> DataFrame:
@@ -151,6 +157,12 @@ class CubeBuild:
         counted = cube_ops.build_cube(self.clean, grid)
         return stage(counted, f"{self.work_dir}/fixed_grid_cube", partition_by=["endpoint", "month"])
 
+    @cached_property
+    def rollups(self) -> DataFrame:
+        """The cube summed over every choice of open dimensions: what selections are answered from."""
+        rolled = roll_up_cells(self.cube).sortWithinPartitions("pattern")
+        return stage(rolled, f"{self.work_dir}/rollups")
+
     @cached_property
     def slices(self) -> DataFrame:
         return stage(cube_ops.slice_summary(self.cube), f"{self.work_dir}/slices")
@@ -178,18 +190,19 @@ def cube_schema() -> str:
     )
 
 
-_BUILDS: dict[tuple[int, str], CubeBuild] = {}
+_BUILDS: dict[tuple[str, str], tuple[tuple, CubeBuild]] = {}
 _LOCK = threading.Lock()
 
 
 def build_for(spark: SparkSession, folder: str) -> CubeBuild:
-    """The staged build of the landed tables in ``folder``, shared by queries of one session."""
-    key = (id(spark), folder.rstrip("/"))
+    """The staged build of the landed tables in ``folder``, shared by queries of one application.
+
+    A build is replaced once more trip or weather lines have landed.
+    """
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
     with _LOCK:
-        build = _BUILDS.get(key)
-        if build is None:
-            build = CubeBuild(
-                spark, landed.trip_lines(spark, folder), landed.weather_lines(spark, folder)
-            )
-            _BUILDS[key] = build
-        return build
+        state = tuple(landed.table_state(spark, folder, t) for t in (landed.TRIP_LINES, landed.WEATHER_LINES))
+        if key not in _BUILDS or _BUILDS[key][0] != state:
+            lines = landed.trip_lines(spark, folder), landed.weather_lines(spark, folder)
+            _BUILDS[key] = state, CubeBuild(spark, *lines)
+        return _BUILDS[key][1]

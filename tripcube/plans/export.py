@@ -43,7 +43,7 @@ def enriched_lines(build: CubeBuild) -> DataFrame:
 
 
 def write_enriched(build: CubeBuild, path: str | None = None) -> str:
-    path = path or f"{build.work_dir}/enriched_csv"
+    path = path or build.new_path("enriched_csv")
     write_enriched_csv(enriched_lines(build), path)
     return path
 
@@ -58,11 +58,11 @@ def enrich_trips_with_weather(spark: SparkSession, folder: str) -> DataFrame:
 def enriched_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the enriched part files and reads every line back by position."""
     build = build_for(spark, folder)
-    return read_enriched_csv(spark, write_enriched(build, f"{build.work_dir}/enriched_roundtrip"))
+    return read_enriched_csv(spark, write_enriched(build, build.new_path("enriched_roundtrip")))
 
 
 def write_document(build: CubeBuild, path: str | None = None) -> str:
-    path = path or f"{build.work_dir}/cube_document"
+    path = path or build.new_path("cube_document")
     write_cube_document(nest_heatmaps(build.cube), build.cell_grid, path)
     return path
 
@@ -77,7 +77,7 @@ def export_cube_document(spark: SparkSession, folder: str) -> DataFrame:
 def load_cube_document(spark: SparkSession, folder: str) -> DataFrame:
     """Reads a written cube document back into the long cube table."""
     build = build_for(spark, folder)
-    slices, _ = read_cube_document(spark, write_document(build, f"{build.work_dir}/cube_document_load"))
+    slices, _ = read_cube_document(spark, write_document(build, build.new_path("cube_document_load")))
     return unnest_heatmaps(slices)
 
 

@@ -1,17 +1,13 @@
-"""Re-runnable merges into versioned tables: late weather, late trip files, enrichment backfill.
+"""Re-runnable merges into tables that grow: late weather, late trip files, enrichment backfill.
 
-A versioned table is a folder of ``v=<k>`` Parquet snapshots plus a ``ledger`` of the inputs
-merged into each snapshot. A merge writes snapshot k+1 first and the ledger entry for k+1 last;
-the ledger entry is the commit. A re-run reads the ledger, skips inputs already merged and
-resumes from the last committed snapshot, so a crash between the two writes loses nothing and
-a repeated run adds nothing.
+A merge writes the rows it adds as a part of their own and its input files into a ledger last; the
+ledger entry is the commit. A re-run finds its files in the ledger and adds nothing, a crash between
+the two writes leaves a part that no reader sees and the next merge overwrites, and no merge rewrites
+what earlier ones have added. File names stay in tables; only version numbers reach the Spark driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,193 +17,130 @@ from tripcube.operators.cube import CUBE_COLUMNS, CUBE_KEY, build_cube
 from tripcube.operators.grid import Grid
 from tripcube.operators.hourly import HOURLY_COLUMNS, hourly_weather
 from tripcube.operators.trips import ENRICHED_COLUMNS, classify_trip_lines, clean_points, enriched_trips
+from tripcube.plans.build import build_for
+from tripcube.session import read_if_written, stage
+from tripcube.sources import landed
 from tripcube.sources.weather import decode_weather_lines
 
 
-class VersionedTable:
-    """Snapshots ``{path}/v=<k>`` with a ledger ``{path}/ledger/v=<k>`` of merged input ids."""
+class MergedTable:
+    """Parts ``{path}/parts/v=<k>`` with a ledger ``{path}/ledger/v=<k>`` of the files merged into each."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _ledger(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.path}/ledger")
-        except AnalysisException:  # no commit yet: the folder does not exist
-            return None
-
     def version(self) -> int:
-        ledger = self._ledger()
-        if ledger is None:
-            return 0
-        row = ledger.agg(F.max("v").alias("v")).first()
-        return int(row["v"]) if row["v"] is not None else 0
-
-    def merged_inputs(self) -> set[str]:
-        """Ids of the inputs merged so far (file names or batch ids: a small list)."""
-        ledger = self._ledger()
-        if ledger is None:
-            return set()
-        v = self.version()
-        return {r["input_id"] for r in ledger.where(F.col("v") == v).select("input_id").collect()}
+        """Number of the last committed merge; 0 before the first."""
+        ledger = read_if_written(self.spark, f"{self.path}/ledger")
+        return 0 if ledger is None else ledger.agg(F.max("v")).first()[0] or 0
 
     def read(self) -> DataFrame | None:
-        v = self.version()
-        return self.spark.read.parquet(f"{self.path}/v={v}") if v else None
-
-    def commit(self, snapshot: DataFrame, inputs: Iterable[str]) -> int:
-        v = self.version() + 1
-        snapshot.write.mode("overwrite").parquet(f"{self.path}/v={v}")
-        ids = sorted(self.merged_inputs() | set(inputs))
-        entry = self.spark.range(1).select(
-            F.explode(F.array(*[F.lit(i) for i in ids]).cast("array<string>")).alias("input_id")
-        ).withColumn("v", F.lit(v))
-        entry.write.mode("overwrite").parquet(f"{self.path}/ledger/v={v}")
-        return v
-
-
-# -- hourly weather ----------------------------------------------------------------------------
-
-
-def upsert_hourly_weather(
-    table: VersionedTable, weather_lines: DataFrame, delivery_id: str, tz: str = TIME_ZONE
-) -> DataFrame:
-    """Merges one weather delivery: keys already present keep their row; new keys get their
-    first line of the delivery. Earlier deliveries land first, so this equals keeping the first
-    line of all deliveries together."""
-    if delivery_id in table.merged_inputs():
-        return table.read()
-    candidates = hourly_weather(decode_weather_lines(weather_lines), tz)
+        """All rows that committed merges have added."""
+        version = self.version()
+        if not version:
+            return None
+        return self.spark.read.parquet(f"{self.path}/parts").where(F.col("v") <= version).drop("v")
+
+    def new_lines(self, lines: DataFrame) -> DataFrame:
+        """Landed lines of the files that no merge has seen."""
+        ledger = read_if_written(self.spark, f"{self.path}/ledger")
+        return lines if ledger is None else lines.join(ledger.select("source_file"), "source_file", "left_anti")
+
+    def add(self, rows: DataFrame, new_lines: DataFrame) -> None:
+        """Commits the rows made from new lines, with the names of their files."""
+        version = self.version() + 1
+        files = stage(new_lines.select("source_file").distinct(), f"{self.path}/files/v={version}")
+        if files.isEmpty():
+            return
+        rows.write.mode("overwrite").parquet(f"{self.path}/parts/v={version}")
+        files.write.mode("overwrite").parquet(f"{self.path}/ledger/v={version}")
+
+
+def upsert_hourly_weather(table: MergedTable, weather_lines: DataFrame, tz: str = TIME_ZONE) -> DataFrame:
+    """Adds the hours that files not yet merged bring.
+
+    Hours already present keep their row, others get their first line. Files merge in landing order, so
+    this equals keeping the first line of all files together.
+    """
+    fresh = table.new_lines(weather_lines)
+    hours = hourly_weather(decode_weather_lines(fresh), tz).select(*HOURLY_COLUMNS)
     current = table.read()
-    if current is None:
-        merged = candidates
-    else:
-        fresh = candidates.join(current.select(*KEY), list(KEY), "left_anti")
-        merged = current.unionByName(fresh.select(*HOURLY_COLUMNS))
-    table.commit(merged, [delivery_id])
-    return table.read()
-
-
-def replay_weather_deliveries(
-    spark: SparkSession, weather_lines: DataFrame, path: str, tz: str = TIME_ZONE
-) -> VersionedTable:
-    """Builds the hourly table delivery by delivery (one landed file each, in landing order)."""
-    table = VersionedTable(spark, path)
-    files = weather_lines.groupBy("source_file").agg(F.min("loaded_at").alias("t")).orderBy("t", "source_file")
-    for row in files.collect():  # one row per landed file
-        delivery = weather_lines.where(F.col("source_file") == row["source_file"])
-        upsert_hourly_weather(table, delivery, row["source_file"], tz)
-    return table
-
-
-# -- fixed-grid cube -------------------------------------------------------------------------
-
-
-def fixed_grid_counts(
-    trip_lines: DataFrame, hourly: DataFrame, hourly_rows: int, grid: Grid, box: Box = STUDY_BOX
-) -> DataFrame:
-    facts = classify_trip_lines(trip_lines, hourly, hourly_rows, box)
-    return build_cube(clean_points(facts), grid)
+    table.add(hours if current is None else hours.join(current.select(*KEY), list(KEY), "left_anti"), fresh)
+    return table.read().select(*HOURLY_COLUMNS)
 
 
 def merge_files_into_cube(
-    table: VersionedTable, trip_lines: DataFrame, hourly: DataFrame, hourly_rows: int, grid: Grid,
-) -> DataFrame:
-    """Adds the counts of trip files not yet merged: n is summed for existing keys, new keys are
-    inserted, and the merged file names go into the ledger so a re-run adds nothing."""
-    done = table.merged_inputs()
-    files = [r["source_file"] for r in trip_lines.select("source_file").distinct().collect()]
-    new_files = sorted(set(files) - done)
-    if not new_files:
-        return table.read()
-    delta = fixed_grid_counts(
-        trip_lines.where(F.col("source_file").isin(*new_files)), hourly, hourly_rows, grid
-    )
-    current = table.read()
-    combined = delta if current is None else current.unionByName(delta)
-    merged = combined.groupBy(*CUBE_KEY).agg(F.sum("n").cast("bigint").alias("n")).select(*CUBE_COLUMNS)
-    table.commit(merged, new_files)
-    return table.read()
-
-
-# -- enrichment backfill ---------------------------------------------------------------------
-
-
-def backfill_enriched(
-    enriched_path: str, trip_lines: DataFrame, hourly_before: DataFrame, hourly_after: DataFrame,
-    hourly_rows: int, box: Box = STUDY_BOX,
+    table: MergedTable, trip_lines: DataFrame, hourly: DataFrame, hourly_rows: int, grid: Grid, box: Box = STUDY_BOX
 ) -> DataFrame:
-    """Appends the trips whose hour key gained an observation; existing rows are left alone
-    and a trip already present is never written again."""
-    spark = trip_lines.sparkSession
-    gained = hourly_after.join(hourly_before.select(*KEY), list(KEY), "left_anti")
-    facts = classify_trip_lines(trip_lines, gained, hourly_rows, box)
-    candidates = enriched_trips(facts)
-    existing = spark.read.parquet(enriched_path)
-    fresh = candidates.join(existing.select("source_file", "line_no"), ["source_file", "line_no"], "left_anti")
-    fresh.select(*ENRICHED_COLUMNS).write.mode("append").parquet(enriched_path)
-    return spark.read.parquet(enriched_path)
+    """Adds the counts of trip files not yet merged; a cell's count is the sum over all merges."""
+    fresh = table.new_lines(trip_lines)
+    facts = classify_trip_lines(fresh, hourly, hourly_rows, box)
+    table.add(build_cube(clean_points(facts), grid).select(*CUBE_COLUMNS), fresh)
+    return table.read().groupBy(*CUBE_KEY).agg(F.sum("n").cast("bigint").alias("n")).select(*CUBE_COLUMNS)
 
 
 def write_enriched_table(
     trip_lines: DataFrame, hourly: DataFrame, hourly_rows: int, path: str, box: Box = STUDY_BOX
 ) -> DataFrame:
-    facts = classify_trip_lines(trip_lines, hourly, hourly_rows, box)
-    enriched_trips(facts).write.mode("overwrite").parquet(path)
-    return trip_lines.sparkSession.read.parquet(path)
+    """Writes the enriched trips, and beside them the trips whose hour has no observation yet."""
+    facts = stage(classify_trip_lines(trip_lines, hourly, hourly_rows, box).select(*ENRICHED_COLUMNS, "pickup_ts"), f"{path}/timed")
+    enriched_trips(facts).write.mode("overwrite").parquet(f"{path}/enriched")
+    waiting = facts.where("pickup_ts IS NOT NULL AND obs_line_no IS NULL")
+    waiting.select("source_file", "line_no", *KEY).write.mode("overwrite").parquet(f"{path}/waiting")
+    return trip_lines.sparkSession.read.parquet(f"{path}/enriched")
 
 
-# -- jobs over a folder of landed tables ---------------------------------------------------------
+def backfill_enriched(spark: SparkSession, path: str, hourly: DataFrame) -> DataFrame:
+    """Appends the waiting trips whose hour has an observation by now; no trip is written twice."""
+    observed = hourly.select(*KEY, F.col("source_file").alias("obs_source_file"), F.col("line_no").alias("obs_line_no"))
+    gained = spark.read.parquet(f"{path}/waiting").join(observed, list(KEY))
+    present = spark.read.parquet(f"{path}/enriched").select("source_file", "line_no")
+    fresh = gained.join(present, ["source_file", "line_no"], "left_anti").select(*ENRICHED_COLUMNS)
+    fresh.write.mode("append").parquet(f"{path}/enriched")
+    return spark.read.parquet(f"{path}/enriched")
+
+
+# -- jobs over a folder of landed tables: each merge runs once more at the end, and adds nothing ----
 
 # Trip files that landed before this time form the initial cube; later files are merged in.
 FIRST_LOAD_BEFORE = "2015-07-01 00:00:00"
 
 
-def hourly_weather_by_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """The hourly table built from the first weather file and upserted with each later one;
-    the replay runs twice to show that a re-run changes nothing."""
-    from tripcube.plans.build import build_for
-    from tripcube.sources import landed
+def first_delivery(lines: DataFrame) -> DataFrame:
+    """The lines of the file that landed first."""
+    first = lines.agg(F.min(F.struct("loaded_at", "source_file"))["source_file"]).first()[0]
+    return lines.where(F.col("source_file") == first)
+
 
-    path = f"{build_for(spark, folder).work_dir}/hourly_by_delivery"
+def hourly_weather_by_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly table built from the first weather file, then filled up by the later ones."""
     lines = landed.weather_lines(spark, folder)
-    replay_weather_deliveries(spark, lines, path)
-    table = replay_weather_deliveries(spark, lines, path)
+    table = MergedTable(spark, build_for(spark, folder).new_path("hourly_by_delivery"))
+    for delivered in (first_delivery(lines), lines, lines):
+        upsert_hourly_weather(table, delivered)
     return table.read().select(*HOURLY_COLUMNS)
 
 
 def cube_by_file_merges(spark: SparkSession, folder: str) -> DataFrame:
-    """The fixed-grid cube created from early trip files, then merged with later ones (twice)."""
-    from tripcube.plans.build import build_for
-    from tripcube.sources import landed
-
+    """The fixed-grid cube created from early trip files, then merged with later ones."""
     build = build_for(spark, folder)
-    table = VersionedTable(spark, f"{build.work_dir}/cube_by_file_merges")
+    table = MergedTable(spark, build.new_path("cube_by_file_merges"))
     lines = landed.trip_lines(spark, folder)
     early = lines.where(F.col("loaded_at") < F.lit(FIRST_LOAD_BEFORE).cast("timestamp_ntz"))
-    grid = build.fixed_grid()
-    merge_files_into_cube(table, early, build.hourly, build.hourly_rows, grid)
-    merge_files_into_cube(table, lines, build.hourly, build.hourly_rows, grid)
-    merge_files_into_cube(table, lines, build.hourly, build.hourly_rows, grid)
-    return table.read().select(*CUBE_COLUMNS)
+    for delivered in (early, lines):
+        merge_files_into_cube(table, delivered, build.hourly, build.hourly_rows, build.fixed_grid())
+    return merge_files_into_cube(table, lines, build.hourly, build.hourly_rows, build.fixed_grid())
 
 
 def enriched_with_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Enriched trips first joined to the earliest weather file only, then backfilled after
-    the later weather deliveries were upserted (the backfill also runs twice)."""
-    from tripcube.plans.build import build_for
-    from tripcube.sources import landed
-
+    """Trips enriched from the first weather file only, then backfilled once the later ones are in."""
     build = build_for(spark, folder)
     weather = landed.weather_lines(spark, folder)
-    trips = landed.trip_lines(spark, folder)
-    table = VersionedTable(spark, f"{build.work_dir}/backfill_hourly")
-    first = weather.groupBy("source_file").agg(F.min("loaded_at").alias("t")).orderBy("t", "source_file").first()
-    upsert_hourly_weather(table, weather.where(F.col("source_file") == first["source_file"]), first["source_file"])
-    before = table.read()
-    path = f"{build.work_dir}/enriched_backfilled"
-    write_enriched_table(trips, before, build.hourly_rows, path)
-    after = replay_weather_deliveries(spark, weather, table.path).read()
-    backfill_enriched(path, trips, before, after, build.hourly_rows)
-    return backfill_enriched(path, trips, before, after, build.hourly_rows).select(*ENRICHED_COLUMNS)
+    path = build.new_path("enriched_backfilled")
+    table = MergedTable(spark, f"{path}/hourly")
+    before = upsert_hourly_weather(table, first_delivery(weather))
+    write_enriched_table(landed.trip_lines(spark, folder), before, build.hourly_rows, path)
+    after = upsert_hourly_weather(table, weather)
+    backfill_enriched(spark, path, after)
+    return backfill_enriched(spark, path, after).select(*ENRICHED_COLUMNS)

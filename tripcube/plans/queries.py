@@ -91,7 +91,7 @@ def _selection_inputs(spark: SparkSession, folder: str):
 def selection_heatmaps(spark: SparkSession, folder: str, placement: str = "clamp") -> DataFrame:
     """Every logged selection answered with its heatmap."""
     build, sels = _selection_inputs(spark, folder)
-    return sel_ops.selection_heatmaps(sels, build.cube, build.domains, build.cell_grid, placement)
+    return sel_ops.selection_heatmaps(sels, build.rollups, build.domains, build.cell_grid, placement)
 
 
 def selection_heatmaps_wrapped(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,13 +114,13 @@ def selection_facets(spark: SparkSession, folder: str) -> DataFrame:
 def compare_panels(spark: SparkSession, folder: str) -> DataFrame:
     """The two latest panels of each session side by side on one grid."""
     build, sels = _selection_inputs(spark, folder)
-    return sel_ops.compare_panels(sels, build.cube, build.domains, build.cell_grid)
+    return sel_ops.compare_panels(sels, build.rollups, build.domains, build.cell_grid)
 
 
 def selection_net_flow(spark: SparkSession, folder: str) -> DataFrame:
     """Dropoffs minus pickups per cell under each selection's time and weather filters."""
     build, sels = _selection_inputs(spark, folder)
-    return sel_ops.selection_net_flow(sels, build.cube, build.domains, build.cell_grid)
+    return sel_ops.selection_net_flow(sels, build.rollups, build.domains, build.cell_grid)
 
 
 def selected_points_total(spark: SparkSession, folder: str, selection: dict) -> DataFrame:
@@ -133,7 +133,7 @@ def selected_points_total(spark: SparkSession, folder: str, selection: dict) ->
 def quarantine_trip_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected trip lines with their first failing reason, written as a quarantine table."""
     build = build_for(spark, folder)
-    return stage(quality.quarantine_trip_lines(build.facts), f"{build.work_dir}/trip_quarantine")
+    return stage(quality.quarantine_trip_lines(build.facts), build.new_path("trip_quarantine"))
 
 
 def trip_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,7 +145,7 @@ def validate_weather_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Weather lines that cannot serve as an hourly observation, written as a quarantine table."""
     build = build_for(spark, folder)
     rejected = quality.validate_weather_lines(landed.weather_lines(spark, folder))
-    return stage(rejected, f"{build.work_dir}/weather_quarantine")
+    return stage(rejected, build.new_path("weather_quarantine"))
 
 
 def strict_input_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -323,7 +323,7 @@ def sampled_heatmap_estimate(
 def hotspot_regions(spark: SparkSession, folder: str) -> DataFrame:
     """Busy pickup cells grouped into connected regions (eight-neighbour links)."""
     build = build_for(spark, folder)
-    return regions.hotspot_regions(build.cube, build.cell_grid, f"{build.work_dir}/hotspots")
+    return regions.hotspot_regions(build.cube, build.cell_grid, build.new_path("hotspots"))
 
 
 def hourly_demand_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def table_state(spark: SparkSession, folder: str, name: str) -> tuple[int, int, int]:
+    """Files, bytes and modification time of a landed table: another value once more has landed."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    content = files.getContentSummary(path)
+    return content.getFileCount(), content.getLength(), files.getFileStatus(path).getModificationTime()
+
+
 def trip_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, TRIP_LINES)
 

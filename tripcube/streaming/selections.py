@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripcube.operators.selection import selection_totals
+from tripcube.session import read_if_written
 
 SELECTION_COLUMNS = (
     "selection_id", "session_id", "panel", "requested_at", "endpoint",
@@ -22,28 +22,22 @@ SELECTION_COLUMNS = (
 )
 
 
-# Raised by a read of a folder that no batch has written to yet.
-NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
-
-
 def new_entries(batch: DataFrame, written_dir: str, batch_id: int) -> DataFrame:
     """Rows of a batch, one for each selection_id, that no other batch has written."""
     once = batch.dropDuplicates(["selection_id"])
-    try:
-        earlier = batch.sparkSession.read.parquet(written_dir).where(F.col("batch") != batch_id)
-    except AnalysisException as error:
-        if error.getCondition() not in NOTHING_WRITTEN:
-            raise
+    written = read_if_written(batch.sparkSession, written_dir)
+    if written is None:
         return once
-    return once.join(earlier.select("selection_id"), "selection_id", "left_anti")
+    return once.join(written.where(F.col("batch") != batch_id).select("selection_id"), "selection_id", "left_anti")
 
 
 def _write_batches(
     stream: DataFrame, make: Callable[[DataFrame], DataFrame], output_dir: str, checkpoint_dir: str, available_now: bool
 ) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = make(new_entries(batch, output_dir, batch_id))
-        rows.write.mode("overwrite").parquet(f"{output_dir}/batch={batch_id}")
+        entries = new_entries(batch, output_dir, batch_id).persist()
+        make(entries).write.mode("overwrite").parquet(f"{output_dir}/batch={batch_id}")
+        entries.unpersist()
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     if available_now:
