@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -25,7 +26,7 @@ def test_trip_classification_broadcasts_weather_and_never_shuffles_trips(spark,
     build = build_for(spark, sf001)
     plan = _plan(classify_trip_lines(build.trip_lines, build.hourly, build.hourly_rows))
     assert "BroadcastHashJoin" in plan
-    assert "SortMergeJoin" not in plan
+    assert not re.search(r"(?<!Broadcast)Exchange", plan)
 
 
 @pytest.mark.parametrize("name", [
