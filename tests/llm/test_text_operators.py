@@ -110,6 +110,28 @@ def test_network_probabilities_sum_to_one_and_improve():
     assert np.exp(model.run(all_next) - model.run([start])[0]).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_every_document_trains_the_network(spark):
+    docs = spark.createDataFrame([(i, f"a b c a b d{i}") for i in range(4)], "doc_id long, text string")
+    lexicon = language_model.build_lexicon(language_model.count_words(docs))
+    start = gated_model.GatedModel(lexicon.frequency, lexicon.words, language_model.GROUPS, language_model.CLASSES)
+    for i in range(4):
+        assert (language_model.train_model(docs.where(F.col("doc_id") == i), lexicon).flat != start.flat).any()
+
+
+def test_training_carries_the_state_through_a_text(monkeypatch):
+    model = gated_model.GatedModel(np.arange(12, 0, -1.0), 9, 3, 3)
+    states = []
+    through_time = model._through_time
+
+    def watch(p, grad, steps, backs):
+        states.append(steps[0][1].copy())
+        through_time(p, grad, steps, backs)
+
+    monkeypatch.setattr(model, "_through_time", watch)
+    model.train([np.arange(400) % 12])
+    assert len(states) == -(-400 // gated_model.STEPS) and not states[0].any() and all(s.any() for s in states[1:])
+
+
 def test_document_scores_count_like_plain_python(spark, tmp_path, odd):
     odd.write.parquet(f"{tmp_path}/documents.parquet")
     rows = language_model.document_scores(spark, str(tmp_path)).collect()

@@ -7,11 +7,9 @@ import numpy as np
 HIDDEN = 32
 # Steps of a window; the gradient doesn't reach further back.
 STEPS = 32
-# Texts that run in step, and passages that do in training: fewer, for more updates from the same text.
+# Texts that run in step, and those that do in training: fewer, for more updates from the same text.
 LANES = 512
 TRAIN_LANES = 32
-# Words of a passage in training.
-PASSAGE = 128
 LEARNING_RATE = 0.02
 
 
@@ -94,8 +92,8 @@ class GatedModel:
         return log_p, back
 
     def train(self, texts: list[np.ndarray]) -> None:
-        """Learns from the texts, passage by passage."""
-        self.run([t[i : i + PASSAGE] for t in texts for i in range(0, len(t), PASSAGE)], train=True)
+        """Learns from the whole texts, window by window; each text keeps its state to its end."""
+        self.run(texts, train=True)
 
     def run(self, texts: list[np.ndarray], train: bool = False) -> np.ndarray:
         """Natural log-probability of each whole text; with `train`, learns from each window after scoring it."""
@@ -105,7 +103,11 @@ class GatedModel:
         order = np.argsort(-sizes, kind="stable")
         moments = np.zeros((2, len(self.flat)), np.float32) if train else None
         updates = 0
-        for at in range(0, len(order), width):
+        starts = np.arange(0, len(order), width)
+        if train:
+            # Long and short texts take turns, so that the last updates don't come from short ones alone.
+            np.random.default_rng(len(order)).shuffle(starts)
+        for at in starts.tolist():
             lanes = order[at : at + width]
             length = sizes[lanes]
             flat = np.concatenate([texts[i] for i in lanes] or [np.zeros(0, np.int64)])
@@ -144,11 +146,13 @@ class GatedModel:
                 if train:
                     self._through_time(p, grad, steps, [back[a:b] for a, b in zip(cuts[:-1], cuts[1:])])
                     updates += 1
-                    self._update(grad_flat / len(log_p), moments, updates)
+                    # Each word weighs the same, however few texts are still running.
+                    self._update(grad_flat / len(log_p), moments, updates, len(log_p) / (TRAIN_LANES * STEPS))
         return result
 
     def _through_time(self, p, grad, steps, backs) -> None:
         carried = np.zeros((0, HIDDEN), np.float32)
+        into_x, into_u = [], []
         for (before, old, u_new, keep, reset, new), back in zip(reversed(steps), reversed(backs)):
             d = back.astype(np.float32)
             d[: len(carried)] += carried
@@ -158,16 +162,20 @@ class GatedModel:
             )
             d_x = np.concatenate((d_gates, d_new), axis=1)
             d_u = np.concatenate((d_gates, d_new * reset), axis=1)
-            grad["recur"] += old.T @ d_u
-            grad["input"] += p["embed"][before].T @ d_x
-            grad["gate_bias"] += d_x.sum(axis=0)
-            np.add.at(grad["embed"], before, d_x @ p["input"].T)
+            into_x.append(d_x)
+            into_u.append(d_u)
             carried = d * keep + d_u @ p["recur"].T
+        before, old = (np.concatenate([step[i] for step in reversed(steps)]) for i in (0, 1))
+        d_x = np.concatenate(into_x)
+        grad["recur"] += old.T @ np.concatenate(into_u)
+        grad["input"] += p["embed"][before].T @ d_x
+        grad["gate_bias"] += d_x.sum(axis=0)
+        np.add.at(grad["embed"], before, d_x @ p["input"].T)
 
-    def _update(self, gradient, moments, updates: int) -> None:
-        """One step of Adam."""
+    def _update(self, gradient, moments, updates: int, share: float) -> None:
+        """One step of Adam, shortened to `share`."""
         first, second = moments
         first += 0.1 * (gradient - first)
         second += 0.01 * (gradient * gradient - second)
-        scale = LEARNING_RATE * (1 - 0.99**updates) ** 0.5 / (1 - 0.9**updates)
+        scale = share * LEARNING_RATE * (1 - 0.99**updates) ** 0.5 / (1 - 0.9**updates)
         self.flat -= scale * first / (np.sqrt(second) + 1e-8)

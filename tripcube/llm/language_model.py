@@ -5,11 +5,10 @@ gated recurrent network with a class-factored output; the others fall into `GROU
 their ending. The network predicts such a class from the text so far, and the counts give the share of
 the word in it, with 0.1 added to every count so that new words have a share too.
 
-Training goes in rounds. In each, every task trains the same model on its part of that round's
-documents, and the mean of the results, weighted by their words, starts the next round. The training
-documents are a fixed share of the corpus, so their number grows with it. The Spark driver holds the
-model, which has a fixed size, and the counts of at most `LISTED` of the commonest words; all other
-counts are joined.
+Training goes in rounds, and every training document takes part in one of them. In each, every task
+trains the same model on its part of that round's documents, and the mean of the results, weighted by
+their words, starts the next round. The Spark driver holds the model, which has a fixed size, and the
+counts of at most `LISTED` of the commonest words; all other counts are joined.
 
 An end mark closes each text and counts as a word. A NULL text is an end mark alone. Rows without a doc_id
 take part in training; rows that repeat a doc_id are scored each on its own.
@@ -37,8 +36,7 @@ LISTED = 100_000
 SMOOTHING = 0.1
 # No word holds a blank, so this one marks the end.
 END = b"\n"
-# One document in TRAIN_FOLDS trains the network in each of the rounds.
-TRAIN_FOLDS = 64
+# Rounds of training, each on its own part of the documents.
 ROUNDS = 4
 HELD_OUT_FOLDS = 10
 # Distinct words that a task counts before it passes the counts on.
@@ -130,11 +128,11 @@ def build_lexicon(counts: DataFrame) -> Lexicon:
 
 
 def train_model(docs: DataFrame, lexicon: Lexicon) -> GatedModel:
-    """Network trained on a fixed share of `docs`, by averaging in rounds."""
+    """Network trained on all of `docs`, by averaging in rounds."""
     spark = docs.sparkSession
     model = GatedModel(lexicon.frequency, lexicon.words, GROUPS, CLASSES)
     words = spark.sparkContext.broadcast(lexicon)
-    fold = F.pmod(F.xxhash64("doc_id", F.lit("training")), F.lit(TRAIN_FOLDS))
+    fold = F.pmod(F.xxhash64("doc_id", F.lit("training")), F.lit(ROUNDS))
     for number in range(ROUNDS):
         start = spark.sparkContext.broadcast(model)
 
