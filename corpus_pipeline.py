@@ -1,7 +1,7 @@
 """Prepares a text corpus for training: language, near duplicates, source mix, packed sequences.
 
 Each stage takes all documents that the one before kept, written as Parquet, and returns documents
-with the same columns; the last returns the pieces of the training sequences.
+with the same columns; the last returns the pieces of the training sequences with their token ids.
 """
 
 from __future__ import annotations

@@ -253,6 +253,15 @@ def test_packed_pieces_cover_each_document(spark, odd):
     assert packing.pack_documents(odd.limit(0)).count() == 0
 
 
+def test_packed_pieces_hold_the_ids_of_each_document(spark, odd):
+    path = packing.tokenizer_path(packing.VOCABULARY)
+    found = defaultdict(list)
+    for r in packing.pack_documents(odd.where("doc_id <> 5")).orderBy("doc_id", "start").collect():
+        assert len(r.ids) == r.length
+        found[r.doc_id] += r.ids
+    assert found == {i: [*packing.token_ids(path, text or ""), packing.END_ID] for i, text, *_ in ODD if i != 5}
+
+
 def test_ids_equal_the_tokenizers_library():
     path = packing.tokenizer_path(packing.VOCABULARY)
     slow = packing.load_tokenizer(f"{os.path.splitext(path)[0]}.json")

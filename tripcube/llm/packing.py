@@ -4,7 +4,8 @@ Each document is tokenized once. Overlong ones are cut into full windows; what r
 document is packed, longest first, into the window with the least room that still holds it. A
 segment tree over the possible remaining capacities finds that window in a few steps. Pieces are
 packed in groups of bounded size, so that no task sees them all; with thousands of pieces in each
-group, only its last few windows have room left.
+group, only its last few windows have room left. Packing looks at lengths alone; the ids join their
+places afterwards.
 """
 
 from __future__ import annotations
@@ -12,18 +13,17 @@ from __future__ import annotations
 import base64
 import os
 import re
-import zlib
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripcube.llm.common import read_table, sorted_groups
+from tripcube.llm.common import sorted_groups
 from tripcube.session import new_work_dir, stage
 
 WINDOW = 2048
@@ -125,37 +125,38 @@ def _pieces(path: str, window: int):
     def run(batches):
         for batch in batches:
             rows: list[tuple] = []
+            whole, ends = [np.zeros(0, np.int32)], [0]
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 ids = token_ids(path, text or "")
                 ids.append(END_ID)
-                data = np.array(ids, "<u4").tobytes()
+                whole.append(np.array(ids, np.int32))
                 for start in range(0, len(ids), window):
-                    piece = data[4 * start : 4 * (start + window)]
-                    rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), len(ids)))
-            columns = zip(*rows) if rows else [[]] * 5
+                    length = min(window, len(ids) - start)
+                    rows.append((doc_id, start, length, len(ids)))
+                    ends.append(ends[-1] + length)
+            columns = zip(*rows) if rows else [[]] * 4
+            pieces = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(whole)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, pa.int64()) for c in columns], names=["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+                [*(pa.array(c, pa.int64()) for c in columns), pieces], names=["doc_id", "start", "length", "doc_tokens", "ids"]
             )
 
     return run
 
 
 def _pack(window: int):
-    """Batches of pieces, sorted by group, to the same with their sequence and offset."""
+    """Batches of (pack_group, piece_id, length), sorted by group, to each piece's sequence and offset."""
 
     def run(batches):
         for group in sorted_groups(batches, ["pack_group"]):
             at, offset = best_fit_decreasing(group["length"].to_numpy(), window)
-            packed = group.drop(columns="pack_group")
-            packed["sequence_id"] = (group["pack_group"].to_numpy().astype(np.int64) << 32) + at
-            packed["offset"] = offset
-            yield packed
+            sequence = (group["pack_group"].to_numpy().astype(np.int64) << 32) + at
+            yield pd.DataFrame({"of": group["piece_id"].to_numpy(), "sequence_id": sequence, "offset": offset})
 
     return run
 
 
 def pack_documents(docs: DataFrame, vocabulary: str | None = None, window: int = WINDOW) -> DataFrame:
-    """Pieces of all `docs` (doc_id, text) with the sequence and the offset in it that they are packed at.
+    """Pieces of all `docs` (doc_id, text): their ids, and the sequence and the offset in it that they are packed at.
 
     A NULL text counts as empty: it leaves its end id alone. Rows that repeat a doc_id are packed as
     documents of their own.
@@ -164,23 +165,19 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, window: int =
     path = vocabulary or tokenizer_path(VOCABULARY)
     pieces = stage(
         docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
-            _pieces(path, window), "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
-        ),
+            _pieces(path, window), "doc_id long, start long, length long, doc_tokens long, ids array<int>"
+        ).withColumn("piece_id", F.monotonically_increasing_id()),
         f"{new_work_dir(spark, 'packing')}/pieces",
     )
     groups = pieces.count() // GROUP_PIECES + 1
     group = F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups))
-    return (
-        pieces.withColumn("pack_group", group)
+    placed = (
+        pieces.select(group.alias("pack_group"), "doc_id", "start", "piece_id", "length")
         .repartition("pack_group")
-        .sortWithinPartitions("pack_group", "doc_id", "start", "ids_crc32")
-        .mapInPandas(
-            _pack(window),
-            "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long",
-        )
+        .sortWithinPartitions("pack_group", "doc_id", "start", "piece_id")
+        .select("pack_group", "piece_id", "length")
+        .mapInPandas(_pack(window), "of long, sequence_id long, offset long")
+    )
+    return pieces.join(placed, F.col("piece_id") == F.col("of")).select(
+        "doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"
     )
-
-
-def pack_all_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into sequences of at most 2048 tokens."""
-    return pack_documents(read_table(spark, folder, "documents"))
