@@ -55,18 +55,22 @@ def test_signatures_meet_for_every_similar_pair():
 
 
 def brute_components(rows, k, percent):
+    """Component and number of links of each document."""
     sets = {}
     for doc_id, text in rows:
         w = (text or "").lower().split()
         sets[doc_id] = {tuple(w[i : i + k]) for i in range(max(1, len(w) - k + 1))} if w else set()
     label = {i: i for i in sets}
+    links = dict.fromkeys(sets, 0)
     for a in sorted(sets):
         for b in sets:
             both = len(sets[a] & sets[b])
-            if a < b and both and 100 * both >= percent * len(sets[a] | sets[b]) and label[a] != label[b]:
+            if a < b and both and 100 * both >= percent * len(sets[a] | sets[b]):
+                links[a] += 1
+                links[b] += 1
                 low, high = sorted((label[a], label[b]))
                 label = {i: low if x == high else x for i, x in label.items()}
-    return label
+    return {i: (label[i], links[i]) for i in sets}
 
 
 def test_shingle_components_equal_brute_force(spark, monkeypatch):
@@ -83,7 +87,7 @@ def test_shingle_components_equal_brute_force(spark, monkeypatch):
     want = brute_components(rows, 4, 85)
     for tile in (2048, 10):
         monkeypatch.setattr(shingle_join, "TILE_SETS", tile)
-        got = {r.doc_id: r.component_id for r in shingle_join.shingle_components(docs, 4, 85).collect()}
+        got = {r.doc_id: (r.component_id, r.n_links) for r in shingle_join.shingle_components(docs, 4, 85).collect()}
         assert got == want
 
 

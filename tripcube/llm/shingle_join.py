@@ -17,9 +17,10 @@ Kaushik, "Efficient Exact Set-Similarity Joins", VLDB 2006):
   groups repeat the scheme with another partition of the domain.
 
 Sets with a common signature are not paired with each other. Each signature's smallest set is its
-pivot, all sets that meet a pivot are compared together in one task, by exact intersection
-sizes, and only the links that join separate components leave the task. A pivot with very many
-sets is cut into tiles, and each pair of tiles is compared in a task of its own.
+pivot, and all sets that meet a pivot are compared together in one task, by exact intersection
+sizes. Two sets that share several pivots are compared at the smallest, so every link counts once.
+What leaves the task is a row for each set, with its number of links and its component there. A pivot
+with very many sets is cut into tiles, and each pair of tiles is compared in a task of its own.
 
 NULL texts and texts without words have an empty set and link with nothing; exact copies form one
 class whatever their number.
@@ -201,31 +202,25 @@ def _mark(k: int, percent: int):
 
 
 def _sets(k: int):
-    """Arrow batches of (rep, set_key, text) to the packed shingle hashes of each text."""
+    """Arrow batches of (rep, set_key, copies, text) to the packed shingle hashes of each text."""
 
     def run(batches):
         for batch in batches:
-            packed = [shingle_hashes(t, k).tobytes() for t in batch.column(2).cast(pa.binary()).to_pylist()]
+            packed = [shingle_hashes(t, k).tobytes() for t in batch.column(3).cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(packed, pa.binary())],
-                names=["rep", "set_key", "hashes"],
+                [*batch.columns[:3], pa.array(packed, pa.binary())],
+                names=["rep", "set_key", "copies", "hashes"],
             )
 
     return run
 
 
-def link_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that span the components of the sets' similarity graph, as index pairs."""
+def _bit_rows(sets: list[np.ndarray]) -> np.ndarray:
+    """A row of bits for each set, with a bit for each element that several sets hold."""
     n = len(sets)
-    sizes = np.array([len(s) for s in sets], np.int64)
-    if n == 2:
-        small, large = sorted(sets, key=len)
-        at = np.minimum(np.searchsorted(large, small), len(large) - 1)
-        common = int((large[at] == small).sum())
-        return [(0, 1)] if 100 * common >= percent * (int(sizes.sum()) - common) else []
-    owner = np.repeat(np.arange(n), sizes)
+    owner = np.repeat(np.arange(n), [len(s) for s in sets])
     _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    # Shingles of one set alone never count towards an intersection.
+    # Elements of one set alone never count towards an intersection.
     shared = times > 1
     place = np.cumsum(shared) - 1
     kept = shared[column]
@@ -233,43 +228,69 @@ def link_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     bits = np.zeros((n, width * 8), np.uint8)
     spot = place[column[kept]]
     np.bitwise_or.at(bits, (owner[kept], spot >> 3), (1 << (spot & 7)).astype(np.uint8))
-    bits = bits.view(np.uint64)
+    return bits.view(np.uint64)
+
+
+def link_sets(
+    sets: list[np.ndarray], percent: int, copies: np.ndarray, met: list[np.ndarray], tiles: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Component of each set, as the index of one of its sets, and the number of texts that each set links with.
+
+    `copies` holds the texts of each set and `met` the earlier pivots at which it is compared: two sets that share
+    one are left to it. With sets of two tiles, only pairs across them are compared.
+    """
+    n = len(sets)
+    sizes = np.array([len(s) for s in sets], np.int64)
+    bits, earlier = _bit_rows(sets), _bit_rows(met)
+    across = len(np.unique(tiles)) > 1
     component = np.arange(n)
-    links = []
+    linked = np.zeros(n, np.int64)
     for i in range(n - 1):
-        rest = i + 1 + np.flatnonzero(component[i + 1 :] != component[i])
+        rest = i + 1 + np.flatnonzero(~(earlier[i + 1 :] & earlier[i]).any(axis=1))
+        if across:
+            rest = rest[tiles[rest] != tiles[i]]
         low, high = np.minimum(sizes[rest], sizes[i]), np.maximum(sizes[rest], sizes[i])
         rest = rest[100 * low >= percent * high]
         if not len(rest):
             continue
         common = np.bitwise_count(bits[rest] & bits[i]).sum(axis=1, dtype=np.int64)
-        for j in rest[100 * common >= percent * (sizes[rest] + sizes[i] - common)]:
-            if component[j] != component[i]:
-                component[component == component[j]] = component[i]
-                links.append((i, int(j)))
-    return links
+        rest = rest[100 * common >= percent * (sizes[rest] + sizes[i] - common)]
+        linked[i] += copies[rest].sum()
+        linked[rest] += copies[i]
+        for other in np.unique(component[rest]):
+            component[component == other] = component[i]
+    return component, linked
 
 
 def _compare(percent: int):
-    """Sorted batches of (pivot, low_tile, high_tile, rep, hashes) to the links within each group."""
+    """Sorted batches of sets to each linked set of a group, with one of its component there and its number of links."""
 
     def run(batches):
         for group in sorted_groups(batches, ["pivot", "low_tile", "high_tile"]):
-            group = group.drop_duplicates("rep")
-            if len(group) < 2:
+            group = group.drop_duplicates("set_key")
+            # The tiles of a pair meet here; one of them may be empty.
+            if len(group) < 2 or group["low_tile"].iloc[0] != group["high_tile"].iloc[0] and group["own"].nunique() < 2:
                 continue
-            reps = group["rep"].to_numpy()
-            links = link_sets([np.frombuffer(h, np.uint64) for h in group["hashes"]], percent)
-            if links:
-                yield pd.DataFrame({"u": [reps[i] for i, _ in links], "v": [reps[j] for _, j in links]})
+            pivot = group["pivot"].iloc[0]
+            met = [np.asarray(p, np.int64) for p in group["pivots"]]
+            component, linked = link_sets(
+                [np.frombuffer(h, np.uint64) for h in group["hashes"]], percent, group["copies"].to_numpy(),
+                [p[p < pivot] for p in met], group["own"].to_numpy(),
+            )
+            some = np.flatnonzero(linked)
+            if len(some):
+                reps = group["rep"].to_numpy()
+                yield pd.DataFrame(
+                    {"set_key": group["set_key"].to_numpy()[some], "u": reps[some], "v": reps[component[some]], "n": linked[some]}
+                )
 
     return run
 
 
 def shingle_components(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
-    """(doc_id, n_shingles, component_id) of every row of `docs` (doc_id, text).
+    """(doc_id, n_shingles, component_id, n_links) of every row of `docs` (doc_id, text).
 
-    component_id is the smallest doc_id that links lead to, the row's own included. Rows that
+    n_links is the number of other rows with a doc_id whose texts are similar, exact copies included. component_id is the smallest doc_id that links lead to, the row's own included. Rows that
     repeat a doc_id keep a row each; equal texts are always in one component. Rows without a
     doc_id link nothing and get the component of their exact copies, or NULL.
     """
@@ -285,7 +306,7 @@ def shingle_components(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFr
     classes = stage(
         described.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy("set_key", "set_check")
-        .agg(F.min("doc_id").alias("rep"), F.max("n_shingles").alias("n_shingles")),
+        .agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("copies")),
         f"{work}/classes",
     )
     # Each set meets the first set that has the same signature.
@@ -299,23 +320,35 @@ def shingle_components(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFr
     members = met.unionByName(groups.select(F.col("pivot").alias("set_key"), "pivot")).join(groups, "pivot")
     own = F.pmod(F.xxhash64("set_key"), "tiles").cast("int")
     placed = members.withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0, tiles - 1)"))).select(
-        "pivot", "set_key", F.least("own", "other").alias("low_tile"), F.greatest("own", "other").alias("high_tile")
+        "pivot", "set_key", "own", F.least("own", "other").alias("low_tile"), F.greatest("own", "other").alias("high_tile")
     )
-    wanted = classes.join(members.select("set_key").distinct(), "set_key", "left_semi").select("rep", "set_key")
-    sets = wanted.join(texts, F.col("rep") == F.col("doc_id")).select("rep", "set_key", "text")
-    hashed = sets.mapInArrow(_sets(k), "rep long, set_key long, hashes binary")
-    links = (
+    # At most as many pivots as the set has signatures.
+    pivots = members.groupBy("set_key").agg(F.collect_list("pivot").alias("pivots"))
+    wanted = classes.join(pivots, "set_key", "left_semi").select("rep", "set_key", "copies")
+    sets = wanted.join(texts, F.col("rep") == F.col("doc_id")).select("rep", "set_key", "copies", "text")
+    hashed = sets.mapInArrow(_sets(k), "rep long, set_key long, copies long, hashes binary").join(pivots, "set_key")
+    links = stage(
         placed.join(hashed, "set_key")
         .repartition("pivot", "low_tile", "high_tile")
         .sortWithinPartitions("pivot", "low_tile", "high_tile", "rep")
-        .mapInPandas(_compare(percent), "u long, v long")
+        .mapInPandas(_compare(percent), "set_key long, u long, v long, n long"),
+        f"{work}/links",
     )
+    linked = links.groupBy("set_key").agg(F.sum("n").alias("linked"))
     labels = connected_components(classes.select(F.col("rep").alias("id")), links, f"{work}/components")
-    of_class = classes.join(labels, F.col("rep") == F.col("id")).select("set_key", "set_check", "component")
+    of_class = (
+        classes.join(labels, F.col("rep") == F.col("id")).join(linked, "set_key", "left")
+        .select("set_key", "set_check", "component", (F.col("copies") + F.coalesce("linked", F.lit(0))).alias("alike"))
+    )
+    # The row itself is among its copies.
+    others = F.col("alike") - F.col("doc_id").isNotNull().cast("int")
     return (
         described.select("doc_id", "n_shingles", "set_key", "set_check")
         .join(of_class, ["set_key", "set_check"], "left")
-        .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+        .select(
+            "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
+            F.coalesce(others, F.lit(0)).cast("bigint").alias("n_links"),
+        )
     )
 
 
