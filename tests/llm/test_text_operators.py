@@ -179,6 +179,12 @@ def test_languages_of_held_out_sentences(spark):
     assert model.predict([None, "", "12 !?"]) == (["und"] * 3, [0.0] * 3)
 
 
+def test_unlabelled_documents_stay(spark, odd):
+    unlabelled = odd.withColumn("lang", F.lit(None).cast("string"))
+    kept = language_id.keep_identified(unlabelled).collect()
+    assert sorted(r.doc_id for r in kept) == [4, 5, 5, 6, 7, 8] and all(r.lang is None for r in kept)
+
+
 def test_stretches_equal_plain_search():
     rng = random.Random(2)
     sample = "".join(rng.choices("abc ", k=300))

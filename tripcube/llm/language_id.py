@@ -36,6 +36,8 @@ UNDETERMINED = "und"
 FOLDS = 5
 
 _LETTER = re.compile(r"[^\W\d_]")
+# The same characters in Spark's notation.
+LETTER = r"[\p{L}\p{Nl}\p{No}]"
 OTHER, BLANK = 0, 1
 
 
@@ -225,8 +227,10 @@ def keep_identified(docs: DataFrame) -> DataFrame:
     """Rows of `docs` (doc_id, text, lang, ...) whose text has a language, with the predicted one as lang.
 
     Learns from the rows' own labels, so a wrong label is put right. Rows whose text is NULL or has no
-    letter go.
+    letter go. Where no label teaches a language, the others keep their own lang.
     """
     model = learn_languages(docs.where(~held_out(F.col("doc_id"), FOLDS)))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(LETTER))
     found = identify_languages(docs, model, ("_language", "_confidence")).where(F.col("_language") != UNDETERMINED)
     return found.select(*(F.col("_language").alias("lang") if c == "lang" else F.col(c) for c in docs.columns))
