@@ -185,6 +185,15 @@ def test_unlabelled_documents_stay(spark, odd):
     assert sorted(r.doc_id for r in kept) == [4, 5, 5, 6, 7, 8] and all(r.lang is None for r in kept)
 
 
+def test_languages_are_learned_behind_a_shared_opening(spark):
+    # Made up: the same opening in all texts, then words of one of two languages.
+    words = {"en": "the of and to in is that for it was", "de": "der die und das ist nicht ein mit von auf"}
+    rng = random.Random(4)
+    rows = [(i, "copyright notice " * 20 + " ".join(rng.choices(words[l].split(), k=600)), l) for i, l in enumerate(list(words) * 30)]
+    model = language_id.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.predict([" ".join(w.split()[::-1]) for w in words.values()])[0] == list(words)
+
+
 def test_stretches_equal_plain_search():
     rng = random.Random(2)
     sample = "".join(rng.choices("abc ", k=300))

@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 
 from tripcube.llm.common import held_out, read_table
 
-# Bounds of the sample: documents of each language, and characters of their texts together.
+# Bounds of the sample of each language: documents drawn, and characters of their texts together. A document
+# gives one stretch of at most 240 characters, so about 100 documents with longer texts fill the sample.
 SAMPLE_DOCUMENTS = 400
 SAMPLE_CHARACTERS = 24_000
+STRETCH = 4 * SAMPLE_CHARACTERS // SAMPLE_DOCUMENTS
 # Letters with a code of their own; rarer ones end a stretch.
 LETTERS = 62
 # Characters parsed in a row; a new stretch starts at each window.
@@ -178,7 +180,8 @@ class LanguageModel:
 def learn_languages(labelled: DataFrame) -> LanguageModel:
     """Model of the languages in `labelled` (doc_id, text, lang), from a bounded sample of each.
 
-    Rows without text or lang teach nothing. The sample is the same on every run.
+    Rows without text or lang teach nothing. Each document drawn gives a stretch from anywhere in its text, as
+    many texts may open alike. The sample is the same on every run.
     """
     usable = labelled.where("text IS NOT NULL AND lang IS NOT NULL AND doc_id IS NOT NULL")
     shuffled = W.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -187,7 +190,9 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
         .where(F.col("place") <= SAMPLE_DOCUMENTS)
     )
     # Bounded by the number of languages times SAMPLE_DOCUMENTS.
-    share = F.substring("text", 1, 4 * SAMPLE_CHARACTERS // SAMPLE_DOCUMENTS)
+    places = F.greatest(F.length("text") - STRETCH + 1, F.lit(1))
+    first = F.pmod(F.xxhash64("doc_id", F.lit("stretch")), places).cast("int") + 1
+    share = F.substring("text", first, F.lit(STRETCH))
     rows = (
         usable.select("doc_id", F.col("lang").alias("of"), share.alias("text"))
         .join(F.broadcast(chosen), ["doc_id"]).where("lang = of").select("lang", "place", "text").collect()
