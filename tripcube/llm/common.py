@@ -59,3 +59,15 @@ def sorted_groups(batches: Iterator, key: list[str]) -> Iterator:
             held.append(part)
     if held:
         yield held[0] if len(held) == 1 else pd.concat(held, ignore_index=True)
+
+
+def row_blocks(sizes: list[int], most: int) -> Iterator[tuple[int, int]]:
+    """Ranges of rows, in order, whose sizes add up to at most `most`; a larger row has a range of its own."""
+    start = held = 0
+    for i, size in enumerate(sizes):
+        if i > start and held + size > most:
+            yield start, i
+            start, held = i, 0
+        held += size
+    if start < len(sizes):
+        yield start, len(sizes)
