@@ -80,3 +80,18 @@ def test_strict_inputs_fail_after_the_report(spark):
         enforce_strict_inputs(bad, report)
     assert spark.read.parquet(report).count() == 1
     assert enforce_strict_inputs(bad.where("false"), report + "-none").count() == 0
+
+
+def test_merges_into_tables_without_rows(spark):
+    """A load whose files are all late, and one without any line."""
+    build = CubeBuild(spark, golden.trip_lines(spark), golden.weather_lines(spark))
+    none = build.trip_lines.where("false")
+    table = incremental.MergedTable(spark, f"{new_work_dir(spark, 'test')}/cube")
+    merge = lambda lines: incremental.merge_files_into_cube(table, lines, build.hourly, build.hourly_rows, build.grid)
+    assert merge(none).count() == 0
+    assert {tuple(r[c] for c in CUBE_KEY): r.n for r in merge(build.trip_lines).collect()} == golden.EXPECTED_CUBE
+    folder = new_work_dir(spark, "test")
+    none.write.parquet(f"{folder}/trip_lines.parquet")
+    golden.weather_lines(spark).where("false").write.parquet(f"{folder}/weather_lines.parquet")
+    for job in (incremental.hourly_weather_by_delivery, incremental.cube_by_file_merges, incremental.enriched_with_backfill):
+        assert job(spark, folder).count() == 0

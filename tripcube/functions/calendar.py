@@ -60,6 +60,12 @@ def key_timestamp(year: Column, month: Column, day: Column, hour: Column) -> Col
     return F.make_timestamp_ntz(year, month, day, hour, F.lit(0), F.lit(0))
 
 
+def clock_seconds(t: Column) -> Column:
+    """Seconds of a wall-clock timestamp since the start of 1970 on the same clock."""
+    day = F.unix_date(t.cast("date")).cast("bigint")
+    return day * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.floor(F.second(t))
+
+
 def in_dst_gap(local: Column, tz: str = TIME_ZONE) -> Column:
     """True when a wall-clock time does not exist in the zone (clocks jump forward over it)."""
     return utc_to_local(local_to_utc(local, tz), tz) != local

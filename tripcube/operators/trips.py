@@ -15,6 +15,7 @@ from tripcube.sources.trips import (
     decoded_trip_columns,
     is_header,
     pickup_hour_key,
+    tip_amount,
     with_trip_fields,
 )
 
@@ -39,6 +40,7 @@ FACT_COLUMNS = (
     "source_file", "line_no", "loaded_at", "outcome", "pickup_ts",
     "year", "month", "day", "hour", "weekday", "hour_band",
     "trip_distance", "pickup_lat", "pickup_lon", "dropoff_lat", "dropoff_lon",
+    "dropoff_ts", "payment_type", "fare_amount", "tip_amount",
     "obs_source_file", "obs_line_no", "weather", "temp_f", "temp_band", "reject_line",
 )
 
@@ -84,11 +86,13 @@ def classify_trip_lines(
     The hourly weather side is broadcast when its row count (one per local hour, so about
     8,800 a year) is small enough; the trip side is then never shuffled.
     """
+    # A header line has no values, even if some of its fields would pass for them.
+    values = F.when(~is_header(F.col("line")), F.col("_fields"))
     decoded = with_trip_fields(lines).select(
         "source_file", "line_no", "loaded_at", "line",
         F.size("_fields").alias("n_fields"),
-        # A header line has no values, even if some of its fields would pass for them.
-        *decoded_trip_columns(F.when(~is_header(F.col("line")), F.col("_fields"))),
+        *decoded_trip_columns(values),
+        tip_amount(values).alias("tip_amount"),
     )
     keyed = decoded.select("*", *pickup_hour_key(F.col("pickup_ts")))
     weather = hourly.select(
@@ -105,7 +109,7 @@ def classify_trip_lines(
         *KEY,
         weekday_of(F.col("year"), F.col("month"), F.col("day")).alias("weekday"),
         hour_band(F.col("hour")).alias("hour_band"),
-        "trip_distance", *COORDINATES,
+        "trip_distance", *COORDINATES, "dropoff_ts", "payment_type", "fare_amount", "tip_amount",
         "obs_source_file", "obs_line_no", "weather", "temp_f", "temp_band",
         F.when(rejected, F.col("line")).alias("reject_line"),
     )

@@ -105,6 +105,11 @@ class CubeBuild:
     def clean(self) -> DataFrame:
         return clean_points(self.facts)
 
+    @cached_property
+    def clean_trips(self) -> DataFrame:
+        """Clean trips with all that is known of them: hour key, times, fares and weather."""
+        return self.facts.where(F.col("outcome") == "clean")
+
     @cached_property
     def enriched(self) -> DataFrame:
         return enriched_trips(self.facts)

@@ -35,11 +35,11 @@ class MergedTable:
         ledger = read_if_written(self.spark, f"{self.path}/ledger")
         return 0 if ledger is None else ledger.agg(F.max("v")).first()[0] or 0
 
-    def read(self) -> DataFrame | None:
-        """All rows that committed merges have added."""
+    def read(self, like: DataFrame) -> DataFrame:
+        """All rows that committed merges have added; before the first merge none, with the columns of `like`."""
         version = self.version()
         if not version:
-            return None
+            return like.where(F.lit(False))
         return self.spark.read.parquet(f"{self.path}/parts").where(F.col("v") <= version).drop("v")
 
     def new_lines(self, lines: DataFrame) -> DataFrame:
@@ -65,9 +65,8 @@ def upsert_hourly_weather(table: MergedTable, weather_lines: DataFrame, tz: str
     """
     fresh = table.new_lines(weather_lines)
     hours = hourly_weather(decode_weather_lines(fresh), tz).select(*HOURLY_COLUMNS)
-    current = table.read()
-    table.add(hours if current is None else hours.join(current.select(*KEY), list(KEY), "left_anti"), fresh)
-    return table.read().select(*HOURLY_COLUMNS)
+    table.add(hours.join(table.read(hours).select(*KEY), list(KEY), "left_anti"), fresh)
+    return table.read(hours).select(*HOURLY_COLUMNS)
 
 
 def merge_files_into_cube(
@@ -76,8 +75,9 @@ def merge_files_into_cube(
     """Adds the counts of trip files not yet merged; a cell's count is the sum over all merges."""
     fresh = table.new_lines(trip_lines)
     facts = classify_trip_lines(fresh, hourly, hourly_rows, box)
-    table.add(build_cube(clean_points(facts), grid).select(*CUBE_COLUMNS), fresh)
-    return table.read().groupBy(*CUBE_KEY).agg(F.sum("n").cast("bigint").alias("n")).select(*CUBE_COLUMNS)
+    counts = build_cube(clean_points(facts), grid).select(*CUBE_COLUMNS)
+    table.add(counts, fresh)
+    return table.read(counts).groupBy(*CUBE_KEY).agg(F.sum("n").cast("bigint").alias("n")).select(*CUBE_COLUMNS)
 
 
 def write_enriched_table(
@@ -95,7 +95,9 @@ def backfill_enriched(spark: SparkSession, path: str, hourly: DataFrame) -> Data
     """Appends the waiting trips whose hour has an observation by now; no trip is written twice."""
     observed = hourly.select(*KEY, F.col("source_file").alias("obs_source_file"), F.col("line_no").alias("obs_line_no"))
     gained = spark.read.parquet(f"{path}/waiting").join(observed, list(KEY))
-    present = spark.read.parquet(f"{path}/enriched").select("source_file", "line_no")
+    # Only trips of the hours that gained weather can be there already.
+    hours = F.broadcast(gained.select(*KEY).distinct())
+    present = spark.read.parquet(f"{path}/enriched").join(hours, list(KEY), "left_semi").select("source_file", "line_no")
     fresh = gained.join(present, ["source_file", "line_no"], "left_anti").select(*ENRICHED_COLUMNS)
     fresh.write.mode("append").parquet(f"{path}/enriched")
     return spark.read.parquet(f"{path}/enriched")
@@ -117,9 +119,9 @@ def hourly_weather_by_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly table built from the first weather file, then filled up by the later ones."""
     lines = landed.weather_lines(spark, folder)
     table = MergedTable(spark, build_for(spark, folder).new_path("hourly_by_delivery"))
-    for delivered in (first_delivery(lines), lines, lines):
+    for delivered in (first_delivery(lines), lines):
         upsert_hourly_weather(table, delivered)
-    return table.read().select(*HOURLY_COLUMNS)
+    return upsert_hourly_weather(table, lines)
 
 
 def cube_by_file_merges(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,12 +5,28 @@ Jobs that need the cube share one staged build per folder and session (``build_f
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcube.operators import analysis, demand, regions
-from tripcube.operators import quality
+from tripcube.config import Box
+from tripcube.operators import (
+    analysis,
+    demand,
+    forecast,
+    point_store,
+    quality,
+    regions,
+    rides,
+    storms,
+    temperature,
+    tiles,
+    weather_gaps,
+)
+from tripcube.operators import weather_hotspots as hotspots
 from tripcube.operators import selection as sel_ops
+from tripcube.functions.calendar import KEY
 from tripcube.operators.cube import CUBE_COLUMNS
 from tripcube.operators.hourly import OBSERVATION_CLASS_COLUMNS
 from tripcube.operators.trips import CLEAN_COLUMNS, ENRICHED_COLUMNS
@@ -22,6 +38,14 @@ from tripcube.sources.weather import parse_weather_lines as parse_weather
 
 RAIN_DROPOFFS = {"endpoint": "dropoff", "weather": "Rain"}
 
+# Where the dashboard's map opens.
+MAP_VIEW = Box(min_latitude=40.70, max_latitude=40.73, min_longitude=-74.02, max_longitude=-73.99)
+
+# Months that the demand forecast learns from, its trial months at their end, and those it forecasts.
+LEARNED_DAYS = dt.date(2015, 1, 1), dt.date(2015, 9, 30)
+TRIED_FROM = dt.date(2015, 7, 1)
+FORECAST_DAYS = dt.date(2015, 10, 1), dt.date(2015, 12, 31)
+
 
 def parse_trip_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Typed trip rows from the landed trip CSV lines."""
@@ -214,6 +238,37 @@ def weather_transition_demand(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.weather_transition_demand(hourly_trip_weather_series(spark, folder))
 
 
+def storm_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """What each spell of precipitation did to the number of trips, against comparable dry hours."""
+    codes = build_for(spark, folder).hourly.select(*KEY, "weather_code")
+    return storms.storm_impact(hourly_trip_weather_series(spark, folder).join(codes, list(KEY)))
+
+
+def trip_times_and_fares_by_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Duration, speed, fare and tips of trips per weather class and time of day."""
+    return rides.times_and_fares(build_for(spark, folder).clean_trips)
+
+
+def route_delay_by_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """How much longer the same ride takes in rain or snow."""
+    build = build_for(spark, folder)
+    return rides.route_delays(build.clean_trips, build.fixed_grid())
+
+
+def forecast_area_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickups per city area and time of day in the last quarter, beside a forecast that has not seen them."""
+    build = build_for(spark, folder)
+    return forecast.forecast_areas(
+        build.clean_trips, build.hourly, build.fixed_grid(), build.new_path("forecast"), LEARNED_DAYS, FORECAST_DAYS, TRIED_FROM
+    )
+
+
+def fill_weather_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips without weather in their hour, with the nearest station report."""
+    build = build_for(spark, folder)
+    return weather_gaps.fill_weather_gaps(build.facts, build.observation_classes)
+
+
 def weekday_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.weekday_hour_profile(build_for(spark, folder).facts)
 
@@ -253,6 +308,39 @@ def wet_dry_cell_shift(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.wet_dry_cell_shift(cube, grid)
 
 
+def cell_recovery_after_rain(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours after rain until a cell's pickups are back at their dry level."""
+    build = build_for(spark, folder)
+    return storms.recovery_after_rain(build.clean_trips, build.hourly, build.hourly_rows, build.cell_grid)
+
+
+def cell_demand_by_temperature(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickups per hour of each cell in each temperature band, against what the season alone would give."""
+    build = build_for(spark, folder)
+    path = build.new_path("cells_by_temperature")
+    return temperature.demand_by_temperature(build.clean_trips, build.hourly, build.cell_grid, path)
+
+
+def weather_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Places that draw more pickups or dropoffs in some weather than chance explains."""
+    build = build_for(spark, folder)
+    return hotspots.weather_hotspots(build.fixed_grid_cube, build.fixed_grid(), build.new_path("weather_hotspots"))
+
+
+def heatmap_tiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Points per web-map square, endpoint and weather for every zoom level of the map."""
+    build = build_for(spark, folder)
+    return tiles.write_tiles(build.clean, build.new_path("tiles"))
+
+
+def trips_in_map_rectangle(spark: SparkSession, folder: str, box: Box = MAP_VIEW) -> DataFrame:
+    """Pickups and dropoffs inside a rectangle, read from a table of all points."""
+    build = build_for(spark, folder)
+    path = build.new_path("points")
+    point_store.write_points(build.clean_trips, build.n_clean, path)
+    return point_store.points_in(spark, path, box)
+
+
 def approx_heavy_cells(spark: SparkSession, folder: str) -> DataFrame:
     _, cube, grid = _cube_and_grid(spark, folder)
     return analysis.heavy_cells(cube, grid)

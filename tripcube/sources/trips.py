@@ -61,6 +61,10 @@ def decoded_trip_columns(fields: Column) -> list[Column]:
     ]
 
 
+def tip_amount(fields: Column) -> Column:
+    return decimal_text(F.get(fields, 15), "decimal(10,2)")
+
+
 def with_trip_fields(lines: DataFrame) -> DataFrame:
     """Adds the split field array as ``_fields`` (split once, read many times)."""
     return lines.withColumn("_fields", trip_fields(F.col("line")))

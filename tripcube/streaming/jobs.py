@@ -14,7 +14,7 @@ from tripcube.operators.trips import ENRICHED_COLUMNS
 from tripcube.plans.build import build_for
 from tripcube.session import new_work_dir
 from tripcube.sources import landed
-from tripcube.streaming import selections, trips
+from tripcube.streaming import rollups, selections, trips
 
 FILES_PER_BATCH = 1000
 
@@ -46,6 +46,16 @@ def stream_cube_counts(spark: SparkSession, folder: str) -> DataFrame:
     return trips.read_counts(spark, f"{out}/table", list(CUBE_KEY)).select(*CUBE_COLUMNS)
 
 
+def stream_dashboard_rollups(spark: SparkSession, folder: str) -> DataFrame:
+    """The heatmap of every single-filter question, kept ready as trip files land."""
+    build, out = build_for(spark, folder), new_work_dir(spark, "stream-rollups")
+    lines = landed_stream(spark, folder, landed.TRIP_LINES)
+    rollups.rollup_stream(
+        lines, build.hourly, build.hourly_rows, build.fixed_grid(), f"{out}/table", f"{out}/checkpoint"
+    ).awaitTermination()
+    return rollups.read_heatmaps(spark, f"{out}/table")
+
+
 def stream_hourly_pickup_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Trips per local pickup hour, late ones counted in their own hour."""
     out = new_work_dir(spark, "stream-pickup-hours")
