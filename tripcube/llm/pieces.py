@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -34,8 +35,8 @@ UNKNOWN_TEXT = " ⁇ "
 # Rank of a pair that the vocabulary doesn't merge.
 NEVER = np.iinfo(np.int32).max
 # Characters of text that are encoded together, and distinct chunks that a worker remembers.
-BLOCK_CHARACTERS = 1 << 21
-REMEMBERED = 1_000_000
+BLOCK_CHARACTERS = 1 << 19
+REMEMBERED = 500_000
 
 
 def _replace_each_byte(error: UnicodeError) -> tuple[str, int]:
@@ -239,9 +240,9 @@ def _encode(path: str):
     def run(batches):
         codec = load_codec(path)
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for a, b in row_blocks([len(t or "") for t in texts], BLOCK_CHARACTERS):
-                ids, counts = codec.encode(texts[a:b])
+            texts = batch.column(1)
+            for a, b in row_blocks(pc.binary_length(texts).fill_null(0).to_pylist(), BLOCK_CHARACTERS):
+                ids, counts = codec.encode(texts.slice(a, b - a).to_pylist())
                 offsets = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids, pa.int32()))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), lists], names=["doc_id", "ids"])
@@ -252,14 +253,16 @@ def _encode(path: str):
 def _decode(path: str):
     def run(batches):
         codec = load_codec(path)
-        for batch in batches:
-            lists = batch.column(batch.schema.get_field_index("ids"))
-            counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            texts = codec.decode(lists.flatten().to_numpy(zero_copy_only=False), counts)
-            others = [(n, batch.column(i)) for i, n in enumerate(batch.schema.names) if n not in ("ids", "text")]
-            yield pa.RecordBatch.from_arrays(
-                [*[c for _, c in others], pa.array(texts, pa.string())], names=[*[n for n, _ in others], "text"]
-            )
+        for whole in batches:
+            lengths = whole.column(whole.schema.get_field_index("ids")).value_lengths().fill_null(0).to_pylist()
+            for a, b in row_blocks(lengths, BLOCK_CHARACTERS):
+                batch = whole.slice(a, b - a)
+                ids = batch.column(batch.schema.get_field_index("ids")).flatten().to_numpy(zero_copy_only=False)
+                texts = codec.decode(ids, np.array(lengths[a:b], np.int64))
+                others = [(n, batch.column(i)) for i, n in enumerate(batch.schema.names) if n not in ("ids", "text")]
+                yield pa.RecordBatch.from_arrays(
+                    [*[c for _, c in others], pa.array(texts, pa.string())], names=[*[n for n, _ in others], "text"]
+                )
 
     return run
 

@@ -17,8 +17,10 @@ Kaushik, "Efficient Exact Set-Similarity Joins", VLDB 2006):
   groups repeat the scheme with another partition of the domain.
 
 Sets with a common signature are not paired with each other. Each signature's smallest set is its
-pivot, and all sets that meet a pivot are compared together in one task, by exact intersection
-sizes. Two sets that share several pivots are compared at the smallest, so every link counts once.
+pivot, and all sets that meet a pivot are compared together in one task. First they meet as short
+sketches: the numbers of shingles in each part of the hash range, which bound the intersection of two sets from
+above. Only sets that can be similar to another one there are then sent whole and compared by exact
+intersection sizes. Two sets that share several pivots are compared at the smallest, so every link counts once.
 What leaves the task is a row for each set, with its number of links and its component there. A pivot
 with very many sets is cut into tiles, and each pair of tiles is compared in a task of its own.
 
@@ -48,6 +50,8 @@ PARTS, SPARE = 2, 1
 LEVELS = 6
 # Sets that are compared in one task; pivots with more are cut into tiles of this size.
 TILE_SETS = 2048
+# Shingles in each part of a sketch, on average, and the fewest parts.
+SKETCH_LOAD, LEAST_PARTS = 4, 16
 # Words hashed at a time: bounds the memory that a very long text takes.
 BLOCK_WORDS = 1 << 18
 
@@ -155,24 +159,78 @@ def _key(hashes: np.ndarray) -> int:
     return int(hashes.sum(dtype=np.uint64))
 
 
+def sketch(hashes: np.ndarray) -> np.ndarray:
+    """Number of hashes in each of equal parts of their range; the number of parts, a power of two, grows with the set."""
+    bits = max(LEAST_PARTS, len(hashes) // SKETCH_LOAD).bit_length() - 1
+    return np.bincount((hashes >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits).astype(np.uint16)
+
+
+def possible_partners(sizes: np.ndarray, sketches: list[np.ndarray], percent: int, tiles: np.ndarray) -> np.ndarray:
+    """Whether each set can be similar to another one, by the most that their sketches let them have in common.
+
+    With sets of two tiles, only pairs across them count. Sizes of similar sets differ so little that the larger
+    one's sketch has as many parts or twice as many.
+    """
+    found = np.zeros(len(sizes), bool)
+    across = len(np.unique(tiles)) > 1
+    widths = np.array([len(s) for s in sketches])
+    whole = {w: np.stack([sketches[i] for i in np.flatnonzero(widths == w)]) for w in np.unique(widths)}
+    place = np.zeros(len(sizes), np.int64)
+    for w in whole:
+        place[widths == w] = np.arange(len(whole[w]))
+    halved = {w: counts[:, ::2] + counts[:, 1::2] for w, counts in whole.items()}
+    for i in range(len(sizes)):
+        for width, counts in ((widths[i], whole), (2 * widths[i], halved)):
+            near = (widths == width) & (sizes >= sizes[i]) & (100 * sizes[i] >= percent * sizes)
+            near[i] = False
+            if found[i]:
+                near &= ~found
+            if across:
+                near &= tiles != tiles[i]
+            near = np.flatnonzero(near)
+            if len(near):
+                common = np.minimum(counts[width][place[near]], sketches[i]).sum(axis=1, dtype=np.int64)
+                near = near[100 * common >= percent * (sizes[near] + sizes[i] - common)]
+                found[near] = True
+                found[i] |= len(near) > 0
+    return found
+
+
+def _sift(percent: int):
+    """Sorted batches of sketches to the sets of each group that can be similar to another one there."""
+
+    def run(batches):
+        for group in sorted_groups(batches, ["pivot", "low_tile", "high_tile"]):
+            group = group.drop_duplicates("set_key")
+            if len(group) < 2 or group["low_tile"].iloc[0] != group["high_tile"].iloc[0] and group["own"].nunique() < 2:
+                continue
+            sketches = [np.frombuffer(s, np.uint16) for s in group["sketch"]]
+            kept = possible_partners(group["n_shingles"].to_numpy(), sketches, percent, group["own"].to_numpy())
+            if kept.any():
+                yield group.loc[kept, ["pivot", "set_key", "own", "low_tile", "high_tile"]]
+
+    return run
+
+
 def _describe(k: int):
-    """Arrow batches of (doc_id, text) to set size and two set keys."""
+    """Arrow batches of (doc_id, text) to set size, two set keys and the sketch."""
 
     def run(batches):
         for batch in batches:
-            sizes, keys, checks = [], [], []
+            sizes, keys, checks, sketches = [], [], [], []
             for text in batch.column(1).cast(pa.binary()).to_pylist():
                 hashes = shingle_hashes(text, k)
                 sizes.append(len(hashes))
                 keys.append(_key(hashes))
                 checks.append(_key(mix64(hashes ^ np.uint64(0x9E3779B97F4A7C15))))
+                sketches.append(sketch(hashes).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0), pa.array(sizes, pa.int64()),
                     pa.array(np.array(keys, np.uint64).view(np.int64)),
-                    pa.array(np.array(checks, np.uint64).view(np.int64)),
+                    pa.array(np.array(checks, np.uint64).view(np.int64)), pa.array(sketches, pa.binary()),
                 ],
-                names=["doc_id", "n_shingles", "set_key", "set_check"],
+                names=["doc_id", "n_shingles", "set_key", "set_check", "sketch"],
             )
 
     return run
@@ -299,7 +357,7 @@ def shingle_components(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFr
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     described = stage(
         texts.mapInArrow(
-            _describe(k), "doc_id long, n_shingles long, set_key long, set_check long"
+            _describe(k), "doc_id long, n_shingles long, set_key long, set_check long, sketch binary"
         ),
         f"{work}/sets",
     )
@@ -322,13 +380,24 @@ def shingle_components(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFr
     placed = members.withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0, tiles - 1)"))).select(
         "pivot", "set_key", "own", F.least("own", "other").alias("low_tile"), F.greatest("own", "other").alias("high_tile")
     )
+    # Rows of a set all have the same size and sketch.
+    sketched = described.where("doc_id IS NOT NULL").join(
+        classes.select(F.col("rep").alias("doc_id"), "set_key"), ["doc_id", "set_key"]
+    ).select("set_key", "n_shingles", "sketch")
+    near = stage(
+        placed.join(sketched, "set_key")
+        .repartition("pivot", "low_tile", "high_tile")
+        .sortWithinPartitions("pivot", "low_tile", "high_tile")
+        .mapInPandas(_sift(percent), placed.schema),
+        f"{work}/near",
+    )
     # At most as many pivots as the set has signatures.
-    pivots = members.groupBy("set_key").agg(F.collect_list("pivot").alias("pivots"))
+    pivots = near.select("set_key", "pivot").distinct().groupBy("set_key").agg(F.collect_list("pivot").alias("pivots"))
     wanted = classes.join(pivots, "set_key", "left_semi").select("rep", "set_key", "copies")
     sets = wanted.join(texts, F.col("rep") == F.col("doc_id")).select("rep", "set_key", "copies", "text")
     hashed = sets.mapInArrow(_sets(k), "rep long, set_key long, copies long, hashes binary").join(pivots, "set_key")
     links = stage(
-        placed.join(hashed, "set_key")
+        near.join(hashed, "set_key")
         .repartition("pivot", "low_tile", "high_tile")
         .sortWithinPartitions("pivot", "low_tile", "high_tile", "rep")
         .mapInPandas(_compare(percent), "set_key long, u long, v long, n long"),
