@@ -13,6 +13,8 @@ the Spark driver sees. Every text is parsed whole.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from tripcube.llm.common import held_out, read_table
+from tripcube.llm.common import free_name, held_out, read_table
 
 # Bounds of the sample of each language: documents drawn, and characters of their texts together. A document
 # gives one stretch of at most 240 characters, so about 100 documents with longer texts fill the sample.
@@ -37,19 +39,22 @@ UNDETERMINED = "und"
 # One fold of the labelled documents is held out.
 FOLDS = 5
 
+# Letters, and some signs for numbers such as fractions, which `letters_of` leaves out.
 _LETTER = re.compile(r"[^\W\d_]")
-# The same characters in Spark's notation.
-LETTER = r"[\p{L}\p{Nl}\p{No}]"
+LETTER = r"\p{L}"
 OTHER, BLANK = 0, 1
 
 
+def letters_of(text: str) -> Iterator[str]:
+    return (found[0] for found in _LETTER.finditer(text) if found[0].isalpha())
+
+
 class Alphabet:
     """Codes for the letters of a sample: lower-cased, with every run of other characters as one blank."""
 
     def __init__(self, texts: list[str]):
-        letters, times = np.unique(np.array(_LETTER.findall("".join(texts).lower()), dtype=object), return_counts=True) \
-            if any(map(_LETTER.search, texts)) else ([], [])
-        common = sorted(zip(-np.asarray(times), letters))[:LETTERS]
+        times = Counter(letters_of("".join(texts).lower()))
+        common = sorted((-n, letter) for letter, n in times.items())[:LETTERS]
         self.table = np.full(0x110000, BLANK, np.uint8)
         self.common = {letter: i + 2 for i, (_, letter) in enumerate(common)}
         self.size = len(self.common) + 2
@@ -158,7 +163,7 @@ class LanguageModel:
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """Language and confidence (0 to 1) of each text; `und` and 0 for texts without letters."""
         names, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
-        spoken = [i for i, text in enumerate(texts) if text and _LETTER.search(text)] if self.languages else []
+        spoken = [i for i, text in enumerate(texts) if text and any(letters_of(text))] if self.languages else []
         at = 0
         while at < len(spoken):
             end, size = at, 0
@@ -237,5 +242,6 @@ def keep_identified(docs: DataFrame) -> DataFrame:
     model = learn_languages(docs.where(~held_out(F.col("doc_id"), FOLDS)))
     if not model.languages:
         return docs.where(F.col("text").rlike(LETTER))
-    found = identify_languages(docs, model, ("_language", "_confidence")).where(F.col("_language") != UNDETERMINED)
-    return found.select(*(F.col("_language").alias("lang") if c == "lang" else F.col(c) for c in docs.columns))
+    name = free_name(docs, "language")
+    found = identify_languages(docs, model, (name, free_name(docs, "confidence"))).where(F.col(name) != UNDETERMINED)
+    return found.select(*(F.col(name).alias("lang") if c == "lang" else F.col(c) for c in docs.columns))

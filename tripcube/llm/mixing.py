@@ -3,11 +3,12 @@
 Each source plays its documents in a shuffled order, again and again if its target asks for it,
 at most `PASSES` times. A document that ends after c words of its source's stream has the virtual
 finish time c / target: every source reaches time 1 when it has given its target. Sorted by
-virtual finish time, any stretch of the mix holds the sources in the target proportions. As the
-targets add up to the budget, the budget ends at time 1 for all sources alike; the document
-that lies across that point counts with the words before it.
+virtual finish time, any stretch of the mix holds the sources in the target proportions. The mix ends where
+its running total reaches the budget. The whole budget ends at time 1 for all sources alike; a document that
+lies across that point counts with the words before it.
 
-Running totals are taken in blocks of each source, so a source may be of any size.
+Running totals are taken in blocks of each source and in ranges of the sorted mix, so neither a source nor the
+mix is ever in one task. The order follows from the ids of the documents, not from how their files are split.
 """
 
 from __future__ import annotations
@@ -61,11 +62,12 @@ def _taken(start: Column, size: Column, target: Column) -> Column:
 def virtual_times(docs: DataFrame, seed: int = 7) -> DataFrame:
     """A row for each document and pass of its source: start in the source's stream and virtual finish time.
 
-    `docs` has row_id (unique), source and size. NULL is a source like any other.
+    `docs` has doc_id, source, size and a unique row_id, which only tells rows of equal doc_id and size apart. NULL is a
+    source like any other.
     """
-    order = F.xxhash64("row_id", F.lit(seed))
+    order = F.struct(F.xxhash64("doc_id", F.lit(seed)).alias("shuffled"), "doc_id", "size")
     placed = docs.select("row_id", "source", "size", order.alias("order")).withColumn(
-        "block", F.pmod("order", F.lit(BLOCKS)).cast("int")
+        "block", F.pmod("order.shuffled", F.lit(BLOCKS)).cast("int")
     )
     blocks = placed.groupBy("source", "block").agg(F.sum("size").alias("words"))
     targets = source_targets(blocks.groupBy("source").agg(F.sum("words").alias("source_size")))
@@ -86,17 +88,35 @@ def virtual_times(docs: DataFrame, seed: int = 7) -> DataFrame:
         positioned.withColumn("pass", F.explode(F.sequence(F.lit(0), F.coalesce(last_pass, F.lit(1)) - 1)))
         .withColumn("start", start)
         .select(
-            "row_id", "source", "size", "source_size", "target", "pass", "start",
+            "row_id", "order", "source", "size", "source_size", "target", "pass", "start",
             F.coalesce(F.try_divide(F.col("start") + F.col("size"), "target"), F.lit(0.0)).alias("finish"),
             _taken(F.col("start"), F.col("size"), F.col("target")).alias("taken"),
         )
     )
 
 
-def mix_sources(docs: DataFrame, seed: int = 7) -> DataFrame:
-    """The mix in its order: rows of virtual_times, sorted by virtual finish time, that the budget reaches."""
-    times = virtual_times(docs, seed)
-    return times.where((F.col("taken") > 0) | (F.col("size") == 0) & (F.col("pass") == 0)).orderBy("finish", "row_id", "pass")
+def mix_sources(docs: DataFrame, path: str, seed: int = 7, budget_share: float = 1.0) -> DataFrame:
+    """The mix in its order: rows of virtual_times, sorted by virtual finish time, up to the total budget.
+
+    `place` numbers them in that order. The budget is a share of all words of `docs`; the document in which it ends counts with
+    the words before the end. Documents without words are in the mix once.
+    """
+    times = virtual_times(docs, seed).where((F.col("taken") > 0) | (F.col("size") == 0) & (F.col("pass") == 0))
+    # What lies before its source's target is done by time 1.
+    order = [F.least("finish", F.lit(1.0)), F.col("order"), F.col("pass"), F.col("row_id")]
+    ordered = times.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = stage(ordered.withColumn("place", F.monotonically_increasing_id()), path)
+    # The upper bits of the place number the range.
+    placed = placed.withColumn("range", F.shiftright("place", 33))
+    ranges = placed.groupBy("range").agg(F.sum("taken").alias("words"))
+    # As many rows as the sort has tasks.
+    earlier = W.orderBy("range").rowsBetween(W.unboundedPreceding, -1)
+    starts = ranges.select("range", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("range_start"))
+    within = W.partitionBy("range").orderBy("place").rowsBetween(W.unboundedPreceding, -1)
+    budget = int((docs.agg(F.sum("size")).first()[0] or 0) * budget_share)
+    left = F.lit(budget) - F.col("range_start") - F.coalesce(F.sum("taken").over(within), F.lit(0))
+    cut = placed.join(starts, "range").withColumn("left", left)
+    return cut.where((F.col("left") > 0) | (F.col("size") == 0)).withColumn("taken", F.least("taken", "left")).drop("left", "range", "range_start")
 
 
 def _sized(docs: DataFrame, work: str) -> DataFrame:
@@ -109,7 +129,7 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the mix takes of every document, with its source's size and target."""
     work = new_work_dir(spark, "mix")
     docs = _sized(read_table(spark, folder, "documents"), work)
-    taken = stage(mix_sources(docs), f"{work}/mix").groupBy("row_id").agg(F.sum("taken").alias("mixed"))
+    taken = mix_sources(docs, f"{work}/mix").groupBy("row_id").agg(F.sum("taken").alias("mixed"))
     sources = source_targets(docs.groupBy("source").agg(F.sum("size").alias("source_size")))
     return (
         docs.join(taken, "row_id", "left")
@@ -119,7 +139,7 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeat_to_targets(docs: DataFrame) -> DataFrame:
-    """Rows of `docs` (doc_id, text, source, ...) as often as the mix takes them, at most PASSES times.
+    """Rows of `docs` (doc_id, text, source, ...) as often as the mix takes them, at most PASSES times, in the mix's order.
 
     Documents stay whole: one that the budget ends in counts if at least half of it is taken. Rows that
     repeat a doc_id count as one document. Documents without words stay once.
@@ -127,16 +147,14 @@ def repeat_to_targets(docs: DataFrame) -> DataFrame:
     work = new_work_dir(docs.sparkSession, "mix")
     sized = docs.groupBy("doc_id").agg(F.min("source").alias("source"), F.sum(word_count(F.col("text"))).alias("size"))
     listed = stage(sized.withColumn("row_id", F.monotonically_increasing_id()), f"{work}/sized")
-    mixed = stage(mix_sources(listed), f"{work}/mix")
+    mixed = stage(mix_sources(listed, f"{work}/order"), f"{work}/mix")
     times = (
         mixed.groupBy("row_id")
-        .agg(F.sum("taken").alias("taken"), F.max("size").alias("size"))
-        .select("row_id", F.coalesce(F.round(F.try_divide("taken", "size")), F.lit(1)).cast("int").alias("_times"))
-        .where("_times > 0")
+        .agg(F.sum("taken").alias("taken"), F.max("size").alias("size"), F.sort_array(F.collect_list("place")).alias("places"))
+        .withColumn("times", F.coalesce(F.round(F.try_divide("taken", "size")), F.lit(1)).cast("int"))
     )
-    wanted = listed.join(times, "row_id").select(F.col("doc_id").alias("_of"), "_times")
-    return (
-        docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_of")))
-        .withColumn("_pass", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-        .select(*docs.columns)
+    wanted = listed.join(times, "row_id").select(
+        F.col("doc_id").alias("of"), F.explode(F.slice("places", F.lit(1), F.col("times"))).alias("place")
     )
+    found = docs.alias("docs").join(wanted.alias("mix"), F.col("docs.doc_id").eqNullSafe(F.col("mix.of")))
+    return found.orderBy("mix.place").select("docs.*")
