@@ -13,17 +13,18 @@ from __future__ import annotations
 import base64
 import os
 import re
+import zlib
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripcube.llm.common import sorted_groups
+from tripcube.llm.common import read_table, sorted_groups
 from tripcube.session import new_work_dir, stage
 
 WINDOW = 2048
@@ -34,6 +35,7 @@ END_ID = 1
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # Runs of blanks from this length on exceed the regex stack of the fast tokenizer; the texts that hold
 # one go through the slower library, which reads the same vocabulary from the .json file beside it.
+END_TEXT = "<|endoftext|>"
 BLANK_RUN = re.compile(r"\s{500000}")
 # How the vocabulary's tokenizer splits a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -41,24 +43,23 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 @lru_cache(maxsize=4)
 def load_vocabulary(path: str) -> tiktoken.Encoding:
-    """Byte-level tokenizer from a rank file; strings of special tokens are ordinary text to it."""
+    """Byte-level tokenizer from a rank file. The end token's string is that token to it, also inside texts."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_TEXT: len(ranks)})
 
 
 @lru_cache(maxsize=4)
 def load_tokenizer(path: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(path)
 
 
 def token_ids(path: str, text: str) -> list[int]:
     """Ids of a whole text by the vocabulary whose rank file is at `path`."""
     if len(text) >= 500_000 and BLANK_RUN.search(text):
         return load_tokenizer(f"{os.path.splitext(path)[0]}.json").encode(text, add_special_tokens=False).ids
-    return load_vocabulary(path).encode_ordinary(text)
+    vocabulary = load_vocabulary(path)
+    return vocabulary.encode(text, allowed_special="all") if END_TEXT in text else vocabulary.encode_ordinary(text)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -181,3 +182,23 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, window: int =
     return pieces.join(placed, F.col("piece_id") == F.col("of")).select(
         "doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"
     )
+
+
+CHECKED_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def _checksums(batches):
+    for batch in batches:
+        flat = batch.column("ids").flatten().to_numpy(zero_copy_only=False).astype("<u4")
+        ends = np.cumsum(batch.column("length").to_numpy())
+        sums = [zlib.crc32(flat[a:b].tobytes()) for a, b in zip([0, *ends[:-1]], ends)]
+        own = {"ids_crc32": pa.array(sums, pa.int64())}
+        yield pa.RecordBatch.from_arrays(
+            [own[c] if c in own else batch.column(c) for c in CHECKED_COLUMNS], names=list(CHECKED_COLUMNS)
+        )
+
+
+def packed_checksums(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of all documents' pieces in the training sequences, with a checksum of each piece's ids."""
+    packed = pack_documents(read_table(spark, folder, "documents"))
+    return packed.mapInArrow(_checksums, ", ".join(f"{c} long" for c in CHECKED_COLUMNS))
