@@ -23,6 +23,7 @@ from tripcube.llm import (
     token_counts,
     vector_search,
 )
+from tripcube.session import new_work_dir
 
 DOCS = "doc_id long, text string, lang string, source string, score double"
 # Made up: NULLs, blanks, a repeated row, a very long text and one with control strings.
@@ -155,15 +156,53 @@ def test_targets_share_the_budget_by_weight(spark):
 def test_mix_takes_each_source_to_its_target(spark):
     rows = [(i, " w" * (i % 9 + 1), None, "abc"[i % 3], None) for i in range(600)]
     docs = spark.createDataFrame(rows, DOCS)
-    sized = docs.select(F.col("doc_id").alias("row_id"), "source", mixing.word_count(F.col("text")).alias("size"))
-    mix = mixing.mix_sources(sized).collect()
-    assert [r.finish for r in mix] == sorted(r.finish for r in mix)
+    sized = docs.select("doc_id", F.col("doc_id").alias("row_id"), "source", mixing.word_count(F.col("text")).alias("size"))
+    mix = sorted(mixing.mix_sources(sized, f"{new_work_dir(spark, 'test')}/mix").collect(), key=lambda r: r.place)
+    times = [min(1.0, r.finish) for r in mix]
+    assert times == sorted(times)
     taken, target = defaultdict(int), {}
     for r in mix:
         taken[r.source] += r.taken
         target[r.source] = r.target
     assert all(abs(taken[s] - target[s]) <= 1 for s in target)
-    assert mixing.repeat_to_targets(docs).columns == docs.columns
+    # A tenth of the budget holds the start of the same mix, with the sources in the same proportions.
+    share = mixing.mix_sources(sized, f"{new_work_dir(spark, 'test')}/share", budget_share=0.1).collect()
+    words = sum(r.size for r in sized.collect()) // 10
+    assert sum(r.taken for r in share) == words
+    assert {(r.row_id, r["pass"]) for r in share} == {(r.row_id, r["pass"]) for r in mix[: len(share)]}
+    for s in target:
+        assert abs(sum(r.taken for r in share if r.source == s) - target[s] / 10) <= 9
+
+
+def test_mix_does_not_depend_on_files_or_column_names(spark, tmp_path):
+    rows = [(i, " w" * (i % 7 + 1), None, "ab"[i % 4 // 3], None) for i in range(400)]
+    docs = spark.createDataFrame(rows, DOCS)
+    docs.repartition(7).write.parquet(f"{tmp_path}/a/documents.parquet")
+    docs.coalesce(1).write.parquet(f"{tmp_path}/b/documents.parquet")
+    a, b = (sorted(map(tuple, mixing.mix_documents(spark, f"{tmp_path}/{f}").collect())) for f in "ab")
+    assert a == b
+    # Names that the operators use themselves, in columns of the documents.
+    named = docs.selectExpr("doc_id", "text", "lang", "source", "1 AS place", "2 AS _times", "3 AS language", "4 AS `of`", "5 AS size")
+    mixed = mixing.repeat_to_targets(named)
+    assert mixed.columns == named.columns and mixed.count() > 300
+    assert {tuple(r)[4:] for r in mixed.collect()} == {(1, 2, 3, 4, 5)}
+    labelled = named.withColumn("lang", F.lit("en"))
+    assert language_id.keep_identified(labelled).columns == named.columns
+
+
+def test_numbers_are_no_letters(spark):
+    labelled = spark.createDataFrame([(i, "the cat and the dog", "en") for i in range(9)], "doc_id long, text string, lang string")
+    model = language_id.learn_languages(labelled)
+    assert model.predict(["½ ²", "٣ _ 12", "Ⅷ", "é"])[0] == ["und", "und", "und", "en"]
+
+
+def test_tasks_of_one_worker_start_from_the_same_model(spark):
+    rows = [(i, f"the cat {i % 3} sat on the mat and the dog {i % 5} ran " * 8, None, None, None) for i in range(64)]
+    docs = spark.createDataFrame(rows, DOCS)
+    lexicon = language_model.build_lexicon(language_model.count_words(docs))
+    # More tasks than workers: some train one after the other in the same process.
+    first, second = (language_model.train_model(docs.repartition(24, "doc_id"), lexicon).flat for _ in range(2))
+    assert np.allclose(first, second, atol=1e-6)
 
 
 def test_languages_of_held_out_sentences(spark):

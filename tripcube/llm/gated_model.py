@@ -9,7 +9,7 @@ HIDDEN = 32
 STEPS = 32
 # Texts that run in step, and those that do in training: fewer, for more updates from the same text.
 LANES = 512
-TRAIN_LANES = 32
+TRAIN_LANES = 128
 LEARNING_RATE = 0.02
 
 

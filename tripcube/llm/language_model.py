@@ -137,9 +137,10 @@ def train_model(docs: DataFrame, lexicon: Lexicon) -> GatedModel:
         start = spark.sparkContext.broadcast(model)
 
         def learn(batches):
+            # Tasks of one Python worker share the broadcast model: each trains a copy and puts the start back.
             own = start.value
-            own.flat = own.flat.copy()
             begun = own.flat
+            own.flat = begun.copy()
             seen = 0
             for batch in batches:
                 texts = [words.value.encode(text_words(t))[0] for t in batch.column(0).cast(pa.binary()).to_pylist()]
