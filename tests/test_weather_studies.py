@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 from collections import Counter, defaultdict
 from statistics import mean, median
 
 import pytest
 
 from tripcube.config import DRY_CLASS
+from tripcube.operators import rides
 from tripcube.plans import queries
 from tripcube.plans.build import build_for
 
@@ -149,6 +151,28 @@ def test_route_delays_are_medians_against_dry_rides(spark, sf001, load):
         assert got[key] == (len(own), len(delays), median(delays) if delays else None)
 
 
+def metres(lat1, lon1, lat2, lon2):
+    p, q = math.radians(lat1), math.radians(lat2)
+    h = math.sin((q - p) / 2) ** 2 + math.cos(p) * math.cos(q) * math.sin(math.radians(lon2 - lon1) / 2) ** 2
+    return 2 * 6371000 * math.asin(min(1, math.sqrt(h)))
+
+
+def test_shareable_trips_equal_a_search_of_all_pairs(spark):
+    """Made up: trips of one evening between two small areas, some of them twice."""
+    rng = random.Random(2)
+    trips = [("t.csv", i, dt.datetime(2015, 5, 1, 18) + dt.timedelta(seconds=rng.randrange(14_000)), rng.choice(["Rain", DRY_CLASS]), 4,
+              40.75 + rng.random() / 50, -73.98 + rng.random() / 50, 40.64 + rng.random() / 50, -73.79 + rng.random() / 50, str(i))
+             for i in range(400)]
+    copies = [("u.csv", *t[1:]) for t in trips[:50]]
+    schema = ("source_file string, line_no long, pickup_ts timestamp_ntz, weather string, hour_band int, pickup_lat double, "
+              "pickup_lon double, dropoff_lat double, dropoff_lon double, line_key string")
+    near = lambda a, b: abs((a[2] - b[2]).total_seconds()) <= 600 and metres(*a[5:7], *b[5:7]) <= 500 and metres(*a[7:9], *b[7:9]) <= 500
+    shared = Counter(a[3] for a in trips if any(a is not b and near(a, b) for b in trips))
+    got = {r.weather: r for r in rides.shareable_trips(spark.createDataFrame(trips + copies, schema)).collect()}
+    for weather, n in Counter(t[3] for t in trips).items():
+        assert (got[weather].n_trips, got[weather].n_shareable) == (n, shared[weather]) and 0 < shared[weather] < n
+
+
 def test_forecast_beats_the_plain_one_on_unseen_months(spark, sf001, load):
     build, _, trips = load
     grid = build.fixed_grid()

@@ -255,6 +255,12 @@ def route_delay_by_weather(spark: SparkSession, folder: str) -> DataFrame:
     return rides.route_delays(build.clean_trips, build.fixed_grid())
 
 
+def shareable_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips that could have shared a cab with another one, per weather class and time of day."""
+    keys = landed.trip_lines(spark, folder).select("source_file", "line_no", F.md5("line").alias("line_key"))
+    return rides.shareable_trips(build_for(spark, folder).clean_trips.join(keys, ["source_file", "line_no"]))
+
+
 def forecast_area_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Pickups per city area and time of day in the last quarter, beside a forecast that has not seen them."""
     build = build_for(spark, folder)
