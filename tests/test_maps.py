@@ -126,3 +126,15 @@ def test_streamed_heatmaps_survive_restarts_and_replays(spark):
     # The second file has no trip in rain: the heatmaps of rain stay where the first batch left them.
     touched = spark.read.parquet(f"{work}/table/touched").where("value = 'Rain'").select("batch").distinct().collect()
     assert len(touched) == 1
+
+
+def test_map_tables_and_studies_of_a_load_without_trips(spark):
+    folder = new_work_dir(spark, "test")
+    golden.trip_lines(spark).where("line_no = 0").write.parquet(f"{folder}/trip_lines.parquet")
+    golden.weather_lines(spark).write.parquet(f"{folder}/weather_lines.parquet")
+    for job in (
+        queries.heatmap_tiles, queries.weather_hotspots, queries.trips_in_map_rectangle, queries.forecast_area_demand,
+        queries.cell_recovery_after_rain, queries.cell_demand_by_temperature, queries.shareable_trips,
+    ):
+        assert job(spark, folder).count() == 0
+    assert sum(r.n_hours for r in queries.storm_impact(spark, folder).collect()) == 3

@@ -159,6 +159,9 @@ class CubeBuild:
         """The cube on the grid fixed by the study box, written with that grid's row."""
         grid = self.fixed_grid()
         grid.to_frame(self.spark).write.mode("overwrite").parquet(f"{self.work_dir}/fixed_grid")
+        # A partitioned table without rows has no files to read a schema from.
+        if not self.n_clean:
+            return self.spark.createDataFrame([], cube_schema())
         counted = cube_ops.build_cube(self.clean, grid)
         return stage(counted, f"{self.work_dir}/fixed_grid_cube", partition_by=["endpoint", "month"])
 
