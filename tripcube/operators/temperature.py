@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripcube.functions.calendar import KEY
 from tripcube.operators.grid import Grid
 from tripcube.session import stage
 
