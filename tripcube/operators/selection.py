@@ -130,13 +130,21 @@ def roll_up_cells(cube: DataFrame) -> DataFrame:
 
 
 def distinct_filters(selections: DataFrame, domains: dict[str, list]) -> DataFrame:
-    """(selection_id, answered_by): the smallest selection_id that asks for the same."""
-    admitted = [
-        F.when(_restricts(d), F.sort_array(_chosen(d, domains))).alias(d) for d in DIMENSIONS
-    ]
-    return selections.select(
-        "selection_id", F.min("selection_id").over(Window.partitionBy(*admitted)).alias("answered_by")
-    )
+    """(selection_id, answered_by): the smallest selection_id that asks for the same.
+
+    The filters are grouped before they meet the selections again, so a very common one (no filter at all,
+    say) is no task's burden alone.
+    """
+    # JSON leaves NULL fields out, so an open dimension differs from one whose choices are all invalid.
+    admitted = F.to_json(F.struct(*[F.when(_restricts(d), F.sort_array(_chosen(d, domains))).alias(d) for d in DIMENSIONS]))
+    asked = selections.select("selection_id", admitted.alias("filter"))
+    first = asked.groupBy("filter").agg(F.min("selection_id").alias("answered_by"))
+    return asked.join(first, "filter").select("selection_id", "answered_by")
+
+
+def _asked_once(selections: DataFrame, filters: DataFrame) -> DataFrame:
+    """The selections that answer for all that ask for the same."""
+    return selections.join(filters.where("selection_id = answered_by"), "selection_id", "left_semi")
 
 
 def selection_cells(
@@ -147,8 +155,7 @@ def selection_cells(
     Each distinct filter is answered once; selections that repeat it get a copy of the answer.
     """
     filters = distinct_filters(selections, domains)
-    asked = selections.join(filters.where("selection_id = answered_by"), "selection_id", "left_semi")
-    joined = expand_open(asked, domains).join(place_cells(rollups, grid, placement), ["pattern", *DIMENSIONS])
+    joined = expand_open(_asked_once(selections, filters), domains).join(place_cells(rollups, grid, placement), ["pattern", *DIMENSIONS])
     answers = joined.groupBy(F.col("selection_id").alias("answered_by"), "bin_lat", "bin_lon").agg(
         F.sum("n").cast("bigint").alias("weight")
     )
@@ -200,15 +207,18 @@ def selection_heatmaps(
 def selection_totals(
     selections: DataFrame, slices: DataFrame, domains: dict[str, list]
 ) -> DataFrame:
-    """Selected trip points per selection (0 when nothing matches), with display text."""
+    """Selected trip points per selection (0 when nothing matches), with display text.
+
+    Each distinct filter is answered once.
+    """
     distinct = distinct_selections(selections)
-    matches = slice_matches(distinct, slices, domains)
-    per_sel = matches.groupBy("selection_id").agg(
+    filters = distinct_filters(distinct, domains)
+    matches = slice_matches(_asked_once(distinct, filters), slices, domains)
+    answers = matches.groupBy(F.col("selection_id").alias("answered_by")).agg(
         F.sum("n_points").cast("bigint").alias("total"),
         F.sum("n_slices").cast("bigint").alias("n_slices"),
     )
-    distinct = distinct.select("selection_id")
-    joined = distinct.join(per_sel, "selection_id", "left")
+    joined = filters.join(answers, "answered_by", "left")
     total = F.coalesce(F.col("total"), F.lit(0).cast("bigint"))
     return joined.select(
         "selection_id",
@@ -225,11 +235,14 @@ def selection_facets(
 
     Values the selection itself excludes stay, with their counts; values no passing slice has
     get zeros. The six facet expansions (each with its own dimension spread over its values)
-    are unioned and answered by one roll-up of the slice table and one join.
+    are unioned and answered by one roll-up of the slice table and one join. Each distinct filter is
+    answered once.
     """
     distinct = distinct_selections(selections)
+    filters = distinct_filters(distinct, domains)
+    asked = _asked_once(distinct, filters)
     expansions = [
-        expand_open(distinct, domains, split=(d,)).withColumn("dimension", F.lit(d))
+        expand_open(asked, domains, split=(d,)).withColumn("dimension", F.lit(d))
         .withColumn("value", F.col(d).cast("string"))
         for d in DIMENSIONS
     ]
@@ -246,13 +259,13 @@ def selection_facets(
         F.struct(F.lit(d).alias("dimension"), F.lit(str(v)).alias("value"))
         for d in DIMENSIONS for v in domains[d]
     ]).cast("array<struct<dimension:string,value:string>>")
-    base = distinct.select("selection_id", F.inline(pairs))
     zero = F.lit(0).cast("bigint")
-    return base.join(counts, ["selection_id", "dimension", "value"], "left").select(
-        "selection_id", "dimension", "value",
+    answers = asked.select("selection_id", F.inline(pairs)).join(counts, ["selection_id", "dimension", "value"], "left").select(
+        F.col("selection_id").alias("answered_by"), "dimension", "value",
         F.coalesce("n_slices", zero).alias("n_slices"),
         F.coalesce("n_points", zero).alias("n_points"),
     )
+    return filters.join(answers, "answered_by").select("selection_id", "dimension", "value", "n_slices", "n_points")
 
 
 def latest_panels(selections: DataFrame) -> DataFrame:

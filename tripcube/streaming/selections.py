@@ -1,8 +1,9 @@
 """Structured Streaming jobs over the dashboard's selection log.
 
-An entry may be repeated at any time, so each micro-batch is held against what earlier batches have
-written: an entry counts once, however late it or its repetition lands. Each batch writes a folder of
-its own (``batch=<id>``), which a replay overwrites.
+An entry may be repeated at any time, so the stream keeps the ids that it has seen as keyed state, without
+a time limit: an entry counts once, however late it or its repetition lands. The state lies on disk (RocksDB)
+and in the stream's checkpoint, so a batch costs what it brings, not what came before. Each batch writes a
+folder of its own (``batch=<id>``), which a replay overwrites.
 """
 
 from __future__ import annotations
@@ -10,11 +11,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripcube.operators.selection import selection_totals
-from tripcube.session import read_if_written
+from tripcube.session import new_work_dir, stage
 
 SELECTION_COLUMNS = (
     "selection_id", "session_id", "panel", "requested_at", "endpoint",
@@ -22,34 +22,34 @@ SELECTION_COLUMNS = (
 )
 
 
-def new_entries(batch: DataFrame, written_dir: str, batch_id: int) -> DataFrame:
-    """Rows of a batch, one for each selection_id, that no other batch has written."""
-    once = batch.dropDuplicates(["selection_id"])
-    written = read_if_written(batch.sparkSession, written_dir)
-    if written is None:
-        return once
-    return once.join(written.where(F.col("batch") != batch_id).select("selection_id"), "selection_id", "left_anti")
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _write_batches(
-    stream: DataFrame, make: Callable[[DataFrame], DataFrame], output_dir: str, checkpoint_dir: str, available_now: bool
+    stream: DataFrame, make: Callable[[DataFrame, int], DataFrame], output_dir: str, checkpoint_dir: str, available_now: bool
 ) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
-        entries = new_entries(batch, output_dir, batch_id).persist()
-        make(entries).write.mode("overwrite").parquet(f"{output_dir}/batch={batch_id}")
-        entries.unpersist()
+        make(batch, batch_id).write.mode("overwrite").parquet(f"{output_dir}/batch={batch_id}")
 
-    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+    writer = stream.dropDuplicates(["selection_id"]).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    # A query keeps the settings that it starts with, so the session gets its own back.
+    conf = stream.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, STATE_ON_DISK)
+    try:
+        return writer.start()
+    finally:
+        conf.set(STATE_STORE, before)
 
 
 def dedupe_selection_stream(
     stream: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
     """Appends each request once to a clean log table."""
-    return _write_batches(stream, lambda rows: rows.select(*SELECTION_COLUMNS), output_dir, checkpoint_dir, available_now)
+    return _write_batches(stream, lambda rows, _: rows.select(*SELECTION_COLUMNS), output_dir, checkpoint_dir, available_now)
 
 
 def selection_total_stream(
@@ -57,6 +57,10 @@ def selection_total_stream(
     results_dir: str, checkpoint_dir: str, available_now: bool = True,
 ) -> StreamingQuery:
     """Answers each new request with its selected total against a fixed cube."""
-    return _write_batches(
-        stream, lambda rows: selection_totals(rows, slices, domains), results_dir, checkpoint_dir, available_now
-    )
+    work = new_work_dir(stream.sparkSession, "selection-batches")
+
+    def answer(rows: DataFrame, batch_id: int) -> DataFrame:
+        # The answer reads the batch several times; the state behind it is to be read once.
+        return selection_totals(stage(rows, f"{work}/{batch_id}"), slices, domains)
+
+    return _write_batches(stream, answer, results_dir, checkpoint_dir, available_now)
