@@ -350,3 +350,23 @@ def test_chats_read_back(spark):
     for r in rows:
         if r.ids is not None:
             assert r.position == sum(a.end - a.start for a in r.ancestors)
+
+
+def test_chats_share_every_common_start(spark):
+    # Made up: starts of one long conversation, each left by another one, and random short ones.
+    rng = np.random.default_rng(5)
+    long = [("user", f"turn {i}") for i in range(400)]
+    chats = [long, long[:40], long] + [long[:i] + [("assistant", "bye")] for i in range(0, 40, 3)]
+    chats += [[("user", "ab"[x]) for x in rng.integers(0, 2, rng.integers(1, 7))] for _ in range(60)]
+    turns = [(c, t, *turn) for c, chat in enumerate(chats) for t, turn in enumerate(chat)]
+    trees = chat_trees.build_trees(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    assert sorted((r.conv_id, r.place) for r in trees) == sorted((c, t) for c, t, *_ in turns)
+    starts = {(r.range_id, hash(tuple(chats[r.conv_id][: r.place + 1]))) for r in trees}
+    nodes = {(r.range_id, r.node_id): r for r in trees if r.ids is not None}
+    assert len(nodes) == sum(r.ids is not None for r in trees) == len(starts)
+    above = {(r.conv_id, r.place): nodes[r.range_id, r.node_id] for r in trees}
+    for r in trees:
+        if r.ids is not None and r.place % 50 < 45:
+            own = [t for a in r.ancestors for t in range(a.start, a.end)]
+            path = [above[r.conv_id, p] for p in range(r.place)]
+            assert own == [t for n in path for t in range(n.start, n.start + len(n.ids))] and r.position == len(own)
