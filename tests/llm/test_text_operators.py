@@ -249,16 +249,24 @@ def test_stretches_equal_plain_search():
         assert model.stretches([np.frombuffer(coded, np.uint8)])[0, column] == n
 
 
-def test_top_scores_equal_full_sort():
-    rng = np.random.default_rng(4)
-    vectors = rng.integers(-20, 20, (700, 5))
-    vectors[100:160] = vectors[99]
-    ids = rng.permutation(700)
-    q, c, score = vector_search.top_scores(vectors[:30], vectors, ids, ids[:30], 7)
-    for i in range(30):
-        full = vectors @ vectors[i]
-        want = [j for j in np.lexsort((ids, -full)) if j != i][:7]
-        assert c[q == i].tolist() == want and score[q == i].tolist() == full[want].tolist()
+def test_top_k_over_blocks_equals_full_sort(spark, monkeypatch):
+    # Small blocks; wide ranges, so that cells are coarse; ties, copies, repeated ids, unusable and short vectors.
+    monkeypatch.setattr(vector_search, "QUERY_BLOCK", 15)
+    monkeypatch.setattr(vector_search, "CANDIDATE_BLOCK", 90)
+    rng = np.random.default_rng(3)
+    rows = [(i, (rng.normal(size=8) * (1 if i % 3 else 400)).tolist()) for i in range(300)]
+    rows += [(300 + i, rows[7][1]) for i in range(40)] + [(400 + i, [float(i % 2)] * 3) for i in range(30)]
+    rows += [(500, None), (501, [1.0, None]), (502, [float("nan")]), (503, [float("inf")] * 8), (504, []), (None, [1.0]), rows[1]]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = vector_search.search_top_k(frame.where("vec_id % 10 = 0"), frame, 7).collect()
+    usable = {(n, i): np.floor(64 * np.array(v)) for n, (i, v) in enumerate(rows) if i is not None and v is not None
+              and None not in v and np.isfinite(v).all()}
+    want = set()
+    for (_, query), q in usable.items():
+        if query % 10 == 0:
+            scores = sorted((-int(sum(x * y for x, y in zip(q, v))), i) for (_, i), v in usable.items() if i != query)
+            want |= {(query, rank, i, -score) for rank, (score, i) in enumerate(scores[:7], 1)}
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
 
 
 def test_token_counts_equal_the_library():
