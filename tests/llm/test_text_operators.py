@@ -128,15 +128,49 @@ def test_training_carries_the_state_through_a_text(monkeypatch):
     states = []
     through_time = model._through_time
 
-    def watch(p, grad, steps, backs):
-        states.append(steps[0][1].copy())
-        through_time(p, grad, steps, backs)
+    def watch(p, grad, before, carries, cuts, steps, back):
+        states.append(steps[0][0].copy())
+        through_time(p, grad, before, carries, cuts, steps, back)
 
     monkeypatch.setattr(model, "_through_time", watch)
     model.train([np.arange(400) % 12])
     assert len(states) == -(-400 // gated_model.STEPS) and not states[0].any() and all(s.any() for s in states[1:])
 
 
+def test_texts_in_one_lane_do_not_meet(monkeypatch):
+    rng = np.random.default_rng(2)
+    model = gated_model.GatedModel(np.arange(12, 0, -1.0), 9, 3, 3)
+    texts = [rng.integers(0, 12, n) for n in (90, 1, 33, 0, 200, 32, 64, 7)]
+    apart = [model.run([t])[0] for t in texts]
+    monkeypatch.setattr(gated_model, "LANES", 2)
+    assert model.run(texts) == pytest.approx(apart, abs=1e-3) and apart[3] == 0
+
+
+def test_gradient_of_a_window_equals_differences():
+    rng = np.random.default_rng(3)
+    model = gated_model.GatedModel(np.arange(12, 0, -1.0), 9, 3, 3)
+    before, target = rng.integers(0, 12, 12), rng.integers(0, 12, 12)
+    # Two lanes of six words; in the second, another text starts at the fourth.
+    carries, cuts = np.ones(12, np.float32), list(range(0, 13, 2))
+    carries[[0, 1, 7]] = 0
+
+    def loss(flat, grad=None):
+        p = model.views(flat)
+        steps = model._read(p, before, carries, cuts, np.zeros((gated_model.HIDDEN, 2), flat.dtype))
+        log_p, back = model._predict(p, steps, target, grad)
+        if grad is not None:
+            model._through_time(p, grad, before, carries, cuts, steps, back)
+        return -log_p.sum()
+
+    found = np.zeros_like(model.flat)
+    loss(model.flat, model.views(found))
+    exact = model.flat.astype(np.float64)
+    for i in rng.choice(len(exact), 300, replace=False):
+        step = np.zeros_like(exact)
+        step[i] = 1e-5
+        assert found[i] == pytest.approx((loss(exact + step) - loss(exact - step)) / 2e-5, abs=2e-4, rel=2e-3)
+
+
 def test_document_scores_count_like_plain_python(spark, tmp_path, odd):
     odd.write.parquet(f"{tmp_path}/documents.parquet")
     rows = language_model.document_scores(spark, str(tmp_path)).collect()

@@ -1,13 +1,18 @@
-"""A gated recurrent language model in numpy: many texts in step, state carried from window to window."""
+"""A gated recurrent language model in numpy: many texts in step, state carried from window to window.
+
+Arrays of a step have one column for each text, so that numpy works along the texts.
+"""
 
 from __future__ import annotations
 
+import heapq
+
 import numpy as np
 
 HIDDEN = 32
 # Steps of a window; the gradient doesn't reach further back.
 STEPS = 32
-# Texts that run in step, and those that do in training: fewer, for more updates from the same text.
+# Lanes of texts that run in step, each one text after another; fewer in training, for more updates from the same text.
 LANES = 512
 TRAIN_LANES = 128
 LEARNING_RATE = 0.02
@@ -51,45 +56,33 @@ class GatedModel:
             at += size
         return out
 
-    def _predict(self, p, hidden, target, grad=None):
-        """Log-probability of each target, and the gradient of their negative sum by `hidden`."""
-        rows = np.arange(len(target))
-        own = self.class_of[target]
-        logits = hidden @ p["class_out"] + p["class_bias"]
-        logits -= logits.max(axis=1, keepdims=True)
-        log_p = logits[rows, own]
-        np.exp(logits, out=logits)
-        total = logits.sum(axis=1)
-        log_p = log_p - np.log(total)
+    def _predict(self, p, steps, target, grad=None):
+        """Log-probability of each target, and the gradient of their negative sum by the states, one row each."""
+        # Words of one class lie together.
+        order = np.argsort(self.class_of[target], kind="stable")
+        target, hidden = target[order], np.concatenate([step[-1].T for step in steps])[order].T
+        own, at = self.class_of[target], np.arange(len(target))
+        logits = p["class_out"].T @ hidden + p["class_bias"][:, None]
+        log_p = _log_softmax(logits, own, at, grad is not None)
         back = None
         if grad is not None:
-            logits /= total[:, None]
-            logits[rows, own] -= 1
-            grad["class_out"] += hidden.T @ logits
-            grad["class_bias"] += logits.sum(axis=0)
-            back = logits @ p["class_out"].T
-        order = np.argsort(own, kind="stable")
-        cuts = np.searchsorted(own[order], np.arange(self.classes + 1))
-        for c in range(self.classes):
-            at = order[cuts[c] : cuts[c + 1]]
-            if not len(at):
+            grad["class_out"] += hidden @ logits.T
+            grad["class_bias"] += logits.sum(axis=1)
+            back = logits.T @ p["class_out"].T
+        cuts = np.searchsorted(own, np.arange(self.classes + 1)).tolist()
+        for c, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])):
+            if i == j:
                 continue
             a, b = self.first[c], self.first[c + 1]
-            inner, some = hidden[at], np.arange(len(at))
-            within = inner @ p["word_out"][a:b].T + p["word_bias"][a:b]
-            within -= within.max(axis=1, keepdims=True)
-            place = target[at] - a
-            chosen = within[some, place]
-            np.exp(within, out=within)
-            total = within.sum(axis=1)
-            log_p[at] += chosen - np.log(total)
+            within = p["word_out"][a:b] @ hidden[:, i:j] + p["word_bias"][a:b, None]
+            log_p[i:j] += _log_softmax(within, target[i:j] - a, at[: j - i], grad is not None)
             if grad is not None:
-                within /= total[:, None]
-                within[some, place] -= 1
-                grad["word_out"][a:b] += within.T @ inner
-                grad["word_bias"][a:b] += within.sum(axis=0)
-                back[at] += within @ p["word_out"][a:b]
-        return log_p, back
+                grad["word_out"][a:b] += within @ hidden[:, i:j].T
+                grad["word_bias"][a:b] += within.sum(axis=1)
+                back[i:j] += within.T @ p["word_out"][a:b]
+        given = np.empty_like(order)
+        given[order] = at
+        return log_p[given], None if back is None else back[given]
 
     def train(self, texts: list[np.ndarray]) -> None:
         """Learns from the whole texts, window by window; each text keeps its state to its end."""
@@ -98,84 +91,140 @@ class GatedModel:
     def run(self, texts: list[np.ndarray], train: bool = False) -> np.ndarray:
         """Natural log-probability of each whole text; with `train`, learns from each window after scoring it."""
         width = TRAIN_LANES if train else LANES
-        result = np.zeros(len(texts))
-        sizes = np.array([len(t) for t in texts], np.int64)
-        order = np.argsort(-sizes, kind="stable")
+        lanes, length = _fill_lanes([len(t) for t in texts], width)
+        order = np.array([i for lane in lanes for i in lane], np.int64)
+        sizes = np.array([len(texts[i]) for i in order], np.int64)
+        flat = np.concatenate([texts[i] for i in order] or [np.zeros(0, np.int64)])
+        # A text starts from an empty state, with id 0 before its first word.
+        opens = (np.cumsum(sizes) - sizes)[sizes > 0]
+        before = np.roll(flat, 1)
+        before[opens] = 0
+        carries = np.ones(len(flat), np.float32)
+        carries[opens] = 0
+        found = np.zeros(len(flat), np.float32)
+        start = np.cumsum(length) - length
+        state = np.zeros((HIDDEN, len(lanes)), np.float32)
         moments = np.zeros((2, len(self.flat)), np.float32) if train else None
-        updates = 0
-        starts = np.arange(0, len(order), width)
-        if train:
-            # Long and short texts take turns, so that the last updates don't come from short ones alone.
-            np.random.default_rng(len(order)).shuffle(starts)
-        for at in starts.tolist():
-            lanes = order[at : at + width]
-            length = sizes[lanes]
-            flat = np.concatenate([texts[i] for i in lanes] or [np.zeros(0, np.int64)])
-            start = np.cumsum(length) - length
-            state = np.zeros((len(lanes), HIDDEN), np.float32)
-            seen = np.zeros(len(lanes), np.int64)
-            p = self.views(self.flat)
-            table = None if train else p["embed"] @ p["input"] + p["gate_bias"]
-            for begin in range(0, int(length.max(initial=0)), STEPS):
-                # Texts still running at each step; the longest come first.
-                running = np.searchsorted(-length, -np.arange(begin, min(begin + STEPS, int(length[0]))), side="left")
-                if train:
-                    grad_flat = np.zeros_like(self.flat)
-                    grad = self.views(grad_flat)
-                steps, ids, targets, hidden = [], [], [], []
-                for i, n in enumerate(running):
-                    before, target = seen[:n], flat[start[:n] + begin + i]
-                    x = p["embed"][before] @ p["input"] + p["gate_bias"] if train else table[before]
-                    old = state[:n]
-                    u = old @ p["recur"]
-                    gates = 1 / (1 + np.exp(-(x[:, : 2 * HIDDEN] + u[:, : 2 * HIDDEN])))
-                    keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-                    new = np.tanh(x[:, 2 * HIDDEN :] + reset * u[:, 2 * HIDDEN :])
-                    # The state before a word predicts it; then the state takes the word in.
-                    mixed = new + keep * (old - new)
-                    if train:
-                        steps.append((before.copy(), old.copy(), u[:, 2 * HIDDEN :], keep, reset, new))
-                    state[:n] = mixed
-                    hidden.append(mixed)
-                    targets.append(target)
-                    seen[:n] = target
-                log_p, back = self._predict(p, np.concatenate(hidden), np.concatenate(targets), grad if train else None)
-                cuts = np.cumsum([0, *running])
-                for i, n in enumerate(running):
-                    result[lanes[:n]] += log_p[cuts[i] : cuts[i + 1]]
-                if train:
-                    self._through_time(p, grad, steps, [back[a:b] for a, b in zip(cuts[:-1], cuts[1:])])
-                    updates += 1
-                    # Each word weighs the same, however few texts are still running.
-                    self._update(grad_flat / len(log_p), moments, updates, len(log_p) / (TRAIN_LANES * STEPS))
-        return result
-
-    def _through_time(self, p, grad, steps, backs) -> None:
-        carried = np.zeros((0, HIDDEN), np.float32)
+        p = self.views(self.flat)
+        for window, begin in enumerate(range(0, int(length.max(initial=0)), STEPS)):
+            # Lanes still running at each step; the longest come first.
+            running = np.searchsorted(-length, -np.arange(begin, min(begin + STEPS, int(length[0]))), side="left")
+            step, lane = np.nonzero(np.arange(len(lanes)) < running[:, None])
+            cuts = np.cumsum([0, *running]).tolist()
+            at = start[lane] + begin + step
+            steps = self._read(p, before[at], carries[at], cuts, state)
+            grad_flat = np.zeros_like(self.flat) if train else None
+            grad = self.views(grad_flat) if train else None
+            found[at], back = self._predict(p, steps, flat[at], grad)
+            if train:
+                self._through_time(p, grad, before[at], carries[at], cuts, steps, back)
+                # Each word weighs the same, however few lanes are still running.
+                grad_flat /= len(at)
+                self._update(grad_flat, moments, window + 1, len(at) / (TRAIN_LANES * STEPS))
+        return np.bincount(np.repeat(order, sizes), found, len(texts))
+
+    def _read(self, p, before, carries, cuts, state) -> list[tuple[np.ndarray, ...]]:
+        """Takes the words `before` into `state`, step by step; what each step saw and made of it.
+
+        The state after a word predicts the next one. `carries` is 0 where a text starts, else 1.
+        """
+        h = HIDDEN
+        x = p["input"].T @ p["embed"][before].T + p["gate_bias"][:, None]
+        steps = []
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            old = state[:, : b - a] * carries[a:b]
+            u = p["recur"].T @ old
+            # The logistic function, as a hyperbolic tangent that can't overflow.
+            gates = x[: 2 * h, a:b] + u[: 2 * h]
+            gates *= 0.5
+            np.tanh(gates, out=gates)
+            gates += 1
+            gates *= 0.5
+            keep, reset, recalled = gates[:h], gates[h:], u[2 * h :]
+            new = reset * recalled
+            new += x[2 * h :, a:b]
+            np.tanh(new, out=new)
+            hidden = old - new
+            hidden *= keep
+            hidden += new
+            state[:, : b - a] = hidden
+            steps.append((old, keep, reset, recalled, new, hidden))
+        return steps
+
+    def _through_time(self, p, grad, before, carries, cuts, steps, back) -> None:
+        """Adds the gradient of a window's steps, given that by their states, `back`."""
+        h = HIDDEN
         into_x, into_u = [], []
-        for (before, old, u_new, keep, reset, new), back in zip(reversed(steps), reversed(backs)):
-            d = back.astype(np.float32)
-            d[: len(carried)] += carried
-            d_new = d * (1 - keep) * (1 - new * new)
-            d_gates = np.concatenate(
-                (d * (old - new) * keep * (1 - keep), d_new * u_new * reset * (1 - reset)), axis=1
-            )
-            d_x = np.concatenate((d_gates, d_new), axis=1)
-            d_u = np.concatenate((d_gates, d_new * reset), axis=1)
-            into_x.append(d_x)
+        carried = np.zeros((h, 0), np.float32)
+        for (old, keep, reset, recalled, new, _), a, b in zip(steps[::-1], cuts[-2::-1], cuts[:0:-1]):
+            d = back[a:b].T.copy(order="C")
+            d[:, : carried.shape[1]] += carried
+            d_u = np.empty((3 * h, b - a), np.float32)
+            by_keep, by_reset, by_recalled = d_u[:h], d_u[h : 2 * h], d_u[2 * h :]
+            d_new = 1 - keep
+            d_new *= d
+            np.subtract(old, new, out=by_keep)
+            by_keep *= keep
+            by_keep *= d_new
+            d_new *= 1 - new * new
+            np.multiply(d_new, reset, out=by_recalled)
+            np.subtract(1, reset, out=by_reset)
+            by_reset *= by_recalled
+            by_reset *= recalled
+            carried = p["recur"] @ d_u
+            d *= keep
+            carried += d
+            carried *= carries[a:b]
+            into_x.append(d_new)
             into_u.append(d_u)
-            carried = d * keep + d_u @ p["recur"].T
-        before, old = (np.concatenate([step[i] for step in reversed(steps)]) for i in (0, 1))
-        d_x = np.concatenate(into_x)
-        grad["recur"] += old.T @ np.concatenate(into_u)
-        grad["input"] += p["embed"][before].T @ d_x
-        grad["gate_bias"] += d_x.sum(axis=0)
-        np.add.at(grad["embed"], before, d_x @ p["input"].T)
+        d_u = np.concatenate(into_u[::-1], axis=1)
+        d_x = np.concatenate((d_u[: 2 * h], np.concatenate(into_x[::-1], axis=1)))
+        grad["recur"] += np.concatenate([step[0] for step in steps], axis=1) @ d_u.T
+        grad["input"] += p["embed"][before].T @ d_x.T
+        grad["gate_bias"] += d_x.sum(axis=1)
+        # Equal words lie together, so that each adds up at once.
+        order = np.argsort(before, kind="stable")
+        words, first = np.unique(before[order], return_index=True)
+        grad["embed"][words] += np.add.reduceat((d_x.T @ p["input"].T)[order], first, axis=0)
 
     def _update(self, gradient, moments, updates: int, share: float) -> None:
         """One step of Adam, shortened to `share`."""
         first, second = moments
-        first += 0.1 * (gradient - first)
-        second += 0.01 * (gradient * gradient - second)
+        first *= 0.9
+        first += 0.1 * gradient
+        gradient *= gradient
+        gradient *= 0.01
+        second *= 0.99
+        second += gradient
         scale = share * LEARNING_RATE * (1 - 0.99**updates) ** 0.5 / (1 - 0.9**updates)
-        self.flat -= scale * first / (np.sqrt(second) + 1e-8)
+        root = np.sqrt(second, out=gradient)
+        root += 1e-8
+        np.divide(first, root, out=root)
+        root *= scale
+        self.flat -= root
+
+
+def _fill_lanes(sizes: list[int], width: int) -> tuple[list[list[int]], np.ndarray]:
+    """Shares texts among at most `width` lanes of nearly equal length; the lanes, longest first, and their lengths."""
+    free = [(0, lane) for lane in range(min(width, len(sizes)))]
+    lanes: list[list[int]] = [[] for _ in free]
+    for i in np.argsort(-np.array(sizes), kind="stable").tolist():
+        held, lane = free[0]
+        lanes[lane].append(i)
+        heapq.heapreplace(free, (held + sizes[i], lane))
+    free.sort(key=lambda lane: -lane[0])
+    # Long and short texts mix, so that the last updates don't come from short ones alone.
+    rng = np.random.default_rng(len(sizes))
+    return [rng.permutation(lanes[lane]).tolist() for _, lane in free], np.array([held for held, _ in free], np.int64)
+
+
+def _log_softmax(logits: np.ndarray, row: np.ndarray, column: np.ndarray, slope: bool) -> np.ndarray:
+    """Log-probability of one row in each column; with `slope`, `logits` become the gradient of the negative sum."""
+    logits -= logits.max(axis=0)
+    chosen = logits[row, column]
+    np.exp(logits, out=logits)
+    total = logits.sum(axis=0)
+    if slope:
+        logits /= total
+        logits[row, column] -= 1
+    return chosen - np.log(total)
