@@ -188,7 +188,9 @@ def score_documents(docs: DataFrame, lexicon: Lexicon, model: GatedModel, counts
     def score(batches):
         lexicon, model = shared.value
         for batch in batches:
-            coded, known, base, own, rest = [], [], [], [], []
+            coded, known, base, own = [], [], [], []
+            # Words that aren't listed, and how often each text has them.
+            rarer, times, ends = [], [], [0]
             for text in batch.column(1).cast(pa.binary()).to_pylist():
                 ids, listed, others = lexicon.encode(text_words(text))
                 share = float(lexicon.log_count[listed].sum())
@@ -197,12 +199,15 @@ def score_documents(docs: DataFrame, lexicon: Lexicon, model: GatedModel, counts
                 known.append(len(listed))
                 base.append(share - len(ids) * lexicon.log_total)
                 own.append(float(lexicon.log_count[grouped].sum() - lexicon.log_group[ids].sum()))
-                rest.append(list(Counter(others).items()))
+                counted = Counter(others)
+                rarer += counted
+                times += counted.values()
+                ends.append(len(rarer))
             network = model.run(coded) / np.log(10)
+            rest = pa.StructArray.from_arrays([pa.array(rarer, pa.binary()), pa.array(times, pa.int64())], ["word", "times"])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(map(len, coded), pa.int64()), pa.array(known, pa.int64()), pa.array(base),
-                 pa.array(network + own), pa.array([[{"word": w, "times": n} for w, n in r] for r in rest],
-                                                   pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())])))],
+                 pa.array(network + own), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rest)],
                 names=["doc_id", "n_tokens", "n_known", "base_score", "score", "rest"],
             )
 
