@@ -135,6 +135,7 @@ def test_map_tables_and_studies_of_a_load_without_trips(spark):
     for job in (
         queries.heatmap_tiles, queries.weather_hotspots, queries.trips_in_map_rectangle, queries.forecast_area_demand,
         queries.cell_recovery_after_rain, queries.cell_demand_by_temperature, queries.shareable_trips,
+        queries.stand_queue_after_rain,
     ):
         assert job(spark, folder).count() == 0
     assert sum(r.n_hours for r in queries.storm_impact(spark, folder).collect()) == 3

@@ -12,6 +12,7 @@ import pytest
 
 from tripcube.config import DRY_CLASS
 from tripcube.operators import rides
+from tripcube.operators.storms import BUSY_SHARE, NEAR_HOURS
 from tripcube.plans import queries
 from tripcube.plans.build import build_for
 
@@ -65,6 +66,39 @@ def test_storms_are_runs_of_wet_hours(spark, sf001, load):
         assert close(row.expected_trips, expected) and close(row.lift, n / expected if expected else None)
 
 
+def test_gaps_at_busy_stands_equal_those_of_sorted_pickups(spark, sf001, load):
+    build, hours, trips = load
+    grid = build.fixed_grid()
+    wet = {t for t, r in hours.items() if r.weather != DRY_CLASS}
+
+    def from_rain(t):
+        near = [d for k in range(NEAR_HOURS + 1) for d in (k, -k) if t - d * HOUR in wet]
+        return near[0] if near else None
+
+    stands = defaultdict(list)
+    for r in trips:
+        stands[cell(grid, r.pickup_lat, r.pickup_lon)].append(r.pickup_ts)
+    busy = {c: sorted(times) for c, times in stands.items() if len(times) > BUSY_SHARE * len(trips)}
+    expected = {}
+    for c, times in busy.items():
+        gaps = defaultdict(list)
+        for a, b in zip(times, times[1:]):
+            gaps[from_rain(b.replace(minute=0, second=0)), b.hour // 4].append((b - a).total_seconds())
+        pickups = Counter(from_rain(t.replace(minute=0, second=0)) for t in times)
+        for distance in pickups.keys() - {None}:
+            found = {band: g for (d, band), g in gaps.items() if d == distance}
+            n = sum(map(len, found.values()))
+            usual = None
+            if n and all((None, band) in gaps for band in found):
+                usual = sum(mean(gaps[None, band]) * len(g) for band, g in found.items()) / n
+            expected[*c, distance] = pickups[distance], sum(map(sum, found.values())) / n if n else None, usual
+    got = {(r.bin_lat, r.bin_lon, r.hours_from_rain): r for r in queries.stand_queue_after_rain(spark, sf001).collect()}
+    assert got.keys() == expected.keys() and {0, 1, -1} <= {k[2] for k in got}
+    for key, (n, gap, usual) in expected.items():
+        row = got[key]
+        assert row.n_pickups == n and close(row.mean_gap_seconds, gap) and close(row.usual_gap_seconds, usual)
+
+
 def test_cells_recover_in_the_first_hour_at_the_dry_level(spark, sf001, load):
     build, hours, trips = load
     since, latest = {}, None

@@ -1,4 +1,4 @@
-"""What spells of precipitation do to demand: while they last, and in each grid cell after they end.
+"""What spells of precipitation do to demand: while they last, in each grid cell after they end, and at busy stands.
 
 Hours are rows of the hourly weather. There are 8,760 a year whatever the number of trips, so one task
 puts them in order; trips are counted by hour or by cell before they meet them.
@@ -9,10 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripcube.functions.calendar import KEY, clock_seconds, key_timestamp, weekday_of
+from tripcube.functions.calendar import KEY, clock_seconds, hour_band, key_timestamp, weekday_of
 from tripcube.functions.weather import is_wet, weather_class
 from tripcube.operators.grid import Grid
-from tripcube.session import maybe_broadcast
+from tripcube.session import maybe_broadcast, stage
+
+# A cell is a busy stand if more than this share of all pickups lies in it; so there are fewer than 100.
+BUSY_SHARE = 0.01
+# Hours before and after rain that are told apart; those further away are usual ones.
+NEAR_HOURS = 3
 
 
 def _in_order():
@@ -98,3 +103,65 @@ def recovery_after_rain(trips: DataFrame, hourly: DataFrame, hourly_rows: int, g
         .when(F.col("wet_rate") == F.col("dry_rate"), F.lit(0))
     )
     return cells.select("bin_lat", "bin_lon", "wet_rate", "dry_rate", recovery.cast("int").alias("recovery_hours"))
+
+
+def hours_from_rain(hourly: DataFrame) -> DataFrame:
+    """(hour key, hours_from_rain): 0 in a wet hour, 1 to `NEAR_HOURS` after one, the same below 0 ahead of one.
+
+    The nearer rain counts, of two equally near the past one. Further away it is NULL.
+    """
+    wet_hour = F.when(is_wet(F.col("weather")), F.col("clock_hour"))
+    ahead = _in_order().rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    since = F.col("clock_hour") - F.last(wet_hour, ignorenulls=True).over(_in_order())
+    until = F.first(wet_hour, ignorenulls=True).over(ahead) - F.col("clock_hour")
+    placed = _clocked(hourly).select(*KEY, since.alias("since"), until.alias("until"))
+    nearest = F.when(F.col("until") < F.coalesce("since", F.col("until") + 1), -F.col("until")).otherwise(F.col("since"))
+    return placed.select(*KEY, F.when(F.abs(nearest) <= NEAR_HOURS, nearest).cast("int").alias("hours_from_rain"))
+
+
+def stand_gaps_around_rain(trips: DataFrame, hourly: DataFrame, hourly_rows: int, grid: Grid, work: str) -> DataFrame:
+    """Seconds between one pickup and the next at busy stands, in the hours before, in and after rain.
+
+    The time since the pickup before belongs to the hour of the later one. `usual_gap_seconds` is what the same pickups
+    would have waited at the pace of hours far from rain in the same band of the day; it is NULL if a band has none.
+    `trips` are clean trips with their hour key; a repeated trip counts again, with no time between.
+
+    The times between an hour's pickups add up to the time from the last pickup before that hour to the last one in it,
+    so a stand needs one row an hour, however many pickups it has. These rows are written to `work`, a new folder.
+    """
+    cell = ["bin_lat", "bin_lon"]
+    clock = clock_seconds(F.col("pickup_ts"))
+    counted = trips.groupBy(
+        grid.clamp_lat(grid.bin_lat(F.col("pickup_lat"))).alias("bin_lat"),
+        grid.clamp_lon(grid.bin_lon(F.col("pickup_lon"))).alias("bin_lon"),
+        *KEY,
+    ).agg(F.count(F.lit(1)).alias("n"), F.min(clock).alias("first"), F.max(clock).alias("last"))
+    counted = stage(counted, work)
+    cells = counted.groupBy(*cell).agg(F.sum("n").alias("pickups"))
+    all_pickups = cells.agg(F.sum("pickups")).first()[0] or 0
+    busy = cells.where(F.col("pickups") > BUSY_SHARE * all_pickups).select(*cell)
+
+    before = F.lag("last").over(Window.partitionBy(*cell).orderBy(*KEY))
+    gaps = (
+        counted.join(F.broadcast(busy), cell)
+        .withColumn("before", before)
+        .withColumn("seconds", F.col("last") - F.coalesce("before", "first"))
+        .withColumn("gaps", F.col("n") - F.col("before").isNull().cast("int"))
+        .join(maybe_broadcast(hours_from_rain(hourly), hourly_rows), list(KEY))
+        .groupBy(*cell, "hours_from_rain", hour_band(F.col("hour")).alias("hour_band"))
+        .agg(F.sum("n").alias("n"), F.sum("gaps").alias("gaps"), F.sum("seconds").alias("seconds"))
+    )
+    pace = F.when(F.col("hours_from_rain").isNull(), F.try_divide("seconds", "gaps"))
+    usual = F.max(pace).over(Window.partitionBy(*cell, "hour_band"))
+    known = F.count(F.when((F.col("gaps") == 0) | F.col("usual").isNotNull(), 1)) == F.count(F.lit(1))
+    return (
+        gaps.withColumn("usual", usual)
+        .where("hours_from_rain IS NOT NULL")
+        .groupBy(*cell, "hours_from_rain")
+        .agg(
+            F.sum("n").alias("n_pickups"),
+            F.try_divide(F.sum("seconds"), F.sum("gaps")).alias("mean_gap_seconds"),
+            F.when(known, F.try_divide(F.sum(F.col("usual") * F.col("gaps")), F.sum("gaps"))).alias("usual_gap_seconds"),
+        )
+        .withColumn("change", F.try_divide("mean_gap_seconds", "usual_gap_seconds") - 1)
+    )

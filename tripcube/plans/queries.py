@@ -244,6 +244,14 @@ def storm_impact(spark: SparkSession, folder: str) -> DataFrame:
     return storms.storm_impact(hourly_trip_weather_series(spark, folder).join(codes, list(KEY)))
 
 
+def stand_queue_after_rain(spark: SparkSession, folder: str) -> DataFrame:
+    """How the time between two pickups at busy stands changes in the hours around rain."""
+    build = build_for(spark, folder)
+    return storms.stand_gaps_around_rain(
+        build.clean_trips, build.hourly, build.hourly_rows, build.fixed_grid(), build.new_path("stands")
+    )
+
+
 def trip_times_and_fares_by_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Duration, speed, fare and tips of trips per weather class and time of day."""
     return rides.times_and_fares(build_for(spark, folder).clean_trips)
